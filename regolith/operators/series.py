@@ -65,9 +65,9 @@ def cumulative_flux(flux_rows: DataFrame) -> DataFrame:
     sel = flux.lines(flux_rows, "flx_gas", ["pco2"])
     out = flux.explode_terms(sel).select(
         "run_dir", "flx_type", "row_no", "time", "term",
-        (F.col("value") * F.lit(K_CO2_T_HA) * integral_factor()).alias("value_t_ha"),
-        units_label(F.col("flx_type")).alias("units"))
-    return out.dropDuplicates(["run_dir", "flx_type", "row_no", "term"])
+        (F.col("value") * F.lit(K_CO2_T_HA) * integral_factor()).alias("value_t_ha"))
+    return out.dropDuplicates(["run_dir", "flx_type", "row_no", "term"]) \
+        .withColumn("units", units_label(F.col("flx_type")))
 
 
 def first_per_time(flux_rows: DataFrame) -> DataFrame:
@@ -145,17 +145,27 @@ def interpolate(x: F.Column, below: F.Column, above: F.Column, value: str) -> F.
             .otherwise(inner))
 
 
-def align_dust_to_flux(dust: DataFrame, flux_rows: DataFrame, block_years: float = 1.0) -> DataFrame:
-    """Cumulative dust (t/ha) on the time grid of each run's rock flux file.
+def align_dust_slots(dust: DataFrame, flux_rows: DataFrame, block_years: float = 1.0) -> DataFrame:
+    """Cumulative dust of both feedstock slots (t/ha) on each run's rock flux times.
 
     ``dust`` is the output of :func:`dust_application`.  The first dust row
     per time is kept, then each target time takes the linear interpolation
-    of its neighbours found by a blocked as-of search.
+    of its neighbours found by a blocked as-of search: NULL before the first
+    dust time, the last value after the last one.
     """
-    pts = dust.groupBy("run_dir", "time").agg(F.min_by("int_dust1_g_m2", "row_no").alias("y")) \
+    pts = dust.groupBy("run_dir", "time").agg(
+        F.min_by("int_dust1_g_m2", "row_no").alias("y1"), F.min_by("int_dust2_g_m2", "row_no").alias("y2")) \
         .withColumnRenamed("time", "__x")
     sld = flux.lines(flux_rows, "flx_sld", None, ["int_flx"]).select("run_dir", "time").distinct()
     with_pts = sld.join(pts.select("run_dir").distinct(), "run_dir", "left_semi").withColumnRenamed("time", "__x")
-    nb = blocks.asof_neighbors(with_pts, pts, ["run_dir"], "__x", ["y"], block_years)
-    val = interpolate(F.col("__x"), F.col("below"), F.col("above"), "y")
-    return nb.select("run_dir", F.col("__x").alias("time"), (val / 100.0).alias("int_dust_t_ha"))
+    nb = blocks.asof_neighbors(with_pts, pts, ["run_dir"], "__x", ["y1", "y2"], block_years)
+    x, lo, hi = F.col("__x"), F.col("below"), F.col("above")
+    return nb.select("run_dir", x.alias("time"),
+                     (interpolate(x, lo, hi, "y1") / 100.0).alias("int_dust1_t_ha"),
+                     (interpolate(x, lo, hi, "y2") / 100.0).alias("int_dust2_t_ha"))
+
+
+def align_dust_to_flux(dust: DataFrame, flux_rows: DataFrame, block_years: float = 1.0) -> DataFrame:
+    """Cumulative dust of the first feedstock slot (t/ha) on each run's rock flux times."""
+    return align_dust_slots(dust, flux_rows, block_years) \
+        .select("run_dir", "time", F.col("int_dust1_t_ha").alias("int_dust_t_ha"))

@@ -78,6 +78,16 @@ def rock_dissolution(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def rock_dissolution_dust(spark: SparkSession, folder: str) -> DataFrame:
+    """Rock budgets with the applied dust of each run's dust file where it has one, rain otherwise."""
+    rows = _t(spark, folder, "flux_rows")
+    manifest = _manifest(spark, folder)
+    applied = series.dust_application(_t(spark, folder, "dust_series"), manifest)
+    aligned = series.align_dust_slots(applied, rows)
+    slots = series.manifest_for_runs(aligned, manifest).select("run_dir", "dustsp", "dustsp_2nd")
+    return budgets.rock_dissolution(rows, _t(spark, folder, "species_props"), aligned.join(slots, "run_dir", "left"))
+
+
 def baseline_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     return cdr.baseline_anomaly(_t(spark, folder, "flux_rows"))
 
@@ -428,16 +438,15 @@ def design_batch(spark: SparkSession, folder: str, prefix: str = "sweep", max_ro
     """
     sites = _t(spark, folder, "sites")
     d = design.add_control_runs(design.default_sweep(sites))
-    d = design.sweep_run_ids(d, prefix, F.col("site"))
-    d = d.withColumn("batch", F.lit(prefix))
-    dups = design.duplicate_run_ids(d)
-    if dups.limit(1).count():
-        raise ValueError("the design repeats run ids")
+    d = design.sweep_run_ids(d, prefix, F.col("site")).withColumn("batch", F.lit(prefix))
     chunks = design.chunk_manifest(d.select("batch", "row_no"), max_rows)
-    full = d.join(chunks, ["batch", "row_no"])
-    path = fresh_dir(spark, "design_batch")
-    sinks.write_manifests(full.drop("chunk", "n_chunks"), path)
-    return full
+    root = fresh_dir(spark, "design_batch")
+    d.join(chunks, ["batch", "row_no"]).write.mode("errorifexists").parquet(f"{root}/table")
+    stored = spark.read.parquet(f"{root}/table")
+    if design.duplicate_run_ids(stored).limit(1).count():
+        raise ValueError("the design repeats run ids")
+    sinks.write_manifests(stored.drop("chunk", "n_chunks"), f"{root}/csv")
+    return stored
 
 
 # ---------------------------------------------------------------- sources and checks

@@ -105,9 +105,8 @@ def ingest(flux_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     known pattern, with a reason.
     """
     parsed = parse_lines(flux_rows)
-    good = parsed.filter("is_valid")
-    long = explode_terms(good).dropDuplicates(["run_dir", "file_name", "row_no", "term"]) \
-        .select(*LONG_COLUMNS)
+    good = distinct_lines(parsed.filter("is_valid"))
+    long = explode_terms(good).select(*LONG_COLUMNS)
     bad = parsed.filter(~F.col("is_valid")).select(
         "run_dir", "file_name", "row_no", "time", "terms",
         F.when(F.col("flx_type").isNull(), F.lit("file_name")).otherwise(F.lit("run_dir")).alias("reason"))

@@ -232,3 +232,17 @@ def test_grid_floor_and_missing(spark):
                 F.lit(0.0).alias("lon"), F.lit(None).cast("int").alias("level"), "value")
     got = {(r.variable, r.month): r.value for r in climate.grid_derive(cells).collect()}
     assert got == {("QRUNOFF", 1): 1e-8, ("QRUNOFF", 2): 0.0, ("QRUNOFF", 3): 1e-8, ("TS", 1): None, ("TS", 2): 0.0}
+
+
+def test_rock_dissolution_uses_dust_slot(spark):
+    rows = h.flux(spark, [(RUN, "int_flx_sld-cc.txt", 1, 2.0, {"rain": -5.0, "adv": 1.0, "cc": 3.0}),
+                          (RUN, "int_flx_sld-gbas.txt", 1, 2.0, {"rain": -5.0, "adv": 1.0, "gbas": 3.0}),
+                          (BAS, "int_flx_sld-gbas.txt", 1, 2.0, {"rain": -5.0, "adv": 1.0, "gbas": 3.0})])
+    dust = spark.createDataFrame([(RUN, 2.0, 4.0, 8.0, "cc", "gbas")],
+                                 "run_dir string, time double, int_dust1_t_ha double, int_dust2_t_ha double, "
+                                 "dustsp string, dustsp_2nd string")
+    got = {(r.run_dir, r.feedstock): r for r in budgets.rock_dissolution(rows, h.species(spark), dust).collect()}
+    assert (got[(RUN, "cc")].dust_t_ha, got[(RUN, "cc")].dust_source) == (4.0, "dust")
+    assert (got[(RUN, "gbas")].dust_t_ha, got[(RUN, "gbas")].dust_source) == (8.0, "dust")
+    assert got[(BAS, "gbas")].dust_source == "rain"
+    assert got[(BAS, "gbas")].dust_t_ha == approx(5 * 2 * 120.496 * 0.01)
