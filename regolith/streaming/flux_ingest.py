@@ -5,9 +5,10 @@ micro-batch is parsed to the long layout and written to its own folder
 ``<target>/batch_id=<n>``, replacing that folder if the batch is replayed
 after a failure, so a replay never doubles lines.  Lines already written by
 an earlier batch (a file delivered twice) are dropped with an anti-join
-restricted to the hash buckets of the run directories in the batch.  The
-stream's checkpoint records which files were taken, so a restarted job
-resumes where it stopped.
+against earlier batches, read only from the hash buckets (of the run
+directory) that the batch touches, so each batch reads a small slice of the
+table however large it grows.  The stream's checkpoint records which files
+were taken, so a restarted job resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from regolith.session import exists, is_directory
 from regolith.sources import flux
 
 LONG_KEY = ["run_dir", "flx_type", "family", "species", "row_no", "term"]
-N_BUCKETS = 64
+N_BUCKETS = 256
 
 
 def _bucket() -> F.Column:
@@ -28,14 +29,20 @@ def _bucket() -> F.Column:
 
 def _batch_writer(spark: SparkSession, target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        long, _ = flux.ingest(batch)
-        long = long.withColumn("bucket", _bucket())
-        if exists(spark, target):
-            done = spark.read.parquet(target).filter(F.col("batch_id") < batch_id)
-            buckets = long.select("bucket").distinct()
-            done = done.join(buckets, "bucket", "left_semi").select("bucket", *LONG_KEY)
-            long = long.join(done, ["bucket", *LONG_KEY], "left_anti")
-        long.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        parsed, _ = flux.ingest(batch)
+        staged = parsed.withColumn("bucket", _bucket()).persist()
+        try:
+            # at most N_BUCKETS small integers: the hash buckets this batch touches
+            touched = [r.bucket for r in staged.select("bucket").distinct().collect()]
+            new = staged
+            if touched and exists(spark, target):
+                done = spark.read.parquet(target) \
+                    .filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id)) \
+                    .select("bucket", *LONG_KEY)
+                new = staged.join(done, ["bucket", *LONG_KEY], "left_anti")
+            new.write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/batch_id={batch_id}")
+        finally:
+            staged.unpersist()
     return write
 
 
