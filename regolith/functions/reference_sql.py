@@ -10,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _PACKAGE = Path(__file__).resolve().parent.parent
-_FOLDERS = ("operators", "sources")
+_FOLDERS = ("operators", "sources", "streaming")
 
 
 def reference_sql(name: str) -> str:
