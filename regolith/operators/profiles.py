@@ -7,6 +7,9 @@ family; ordered windows run only inside a snapshot, never over a whole run.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,3 +112,47 @@ def latest_profile(profile_rows: DataFrame, family: str = "prof_aq") -> DataFram
     j = p.join(last, ["run_dir", "time"])
     h = F.try_element_at("vals", F.lit("h"))
     return j.select("run_dir", "time", "depth", h.alias("h"), F.when(h > 0, -F.log10(h)).alias("ph"))
+
+
+PRODUCT_NAMES = tuple(p[0] for p in PROFILE_PRODUCTS)
+_log = logging.getLogger(__name__)
+
+
+def families_present(profile_rows: DataFrame) -> set[str]:
+    """Profile families that occur in the data (a short list of file-family names)."""
+    return {r.family for r in profile_lines(profile_rows).select("family").distinct().collect()}
+
+
+def profile_products(profile_rows: DataFrame, products: Sequence[str] = ("all",),
+                     present: set[str] | None = None) -> dict[str, DataFrame]:
+    """The chosen profile products of every run, by product name.
+
+    Each product is its family's dense depth x time grid with the unit
+    label, plus the soil-core depth mean where the product has one.
+    ``adsorbed_percCEC`` adds base saturation; ``soil_ph`` is the aqueous
+    profile at the last time with pH.  ``"all"`` selects all sixteen; an
+    unknown name is logged and skipped.  With ``present`` (see
+    :func:`families_present`), products of absent families are skipped.
+    """
+    wanted = list(PRODUCT_NAMES) if "all" in products else list(products)
+    table = {p[0]: p for p in PROFILE_PRODUCTS}
+    out: dict[str, DataFrame] = {}
+    for name in wanted:
+        if name not in table:
+            _log.warning("unknown profile product %r skipped", name)
+            continue
+        _, family, unit, with_mean = table[name]
+        if present is not None and family not in present:
+            continue
+        if name == "soil_ph":
+            out[name] = latest_profile(profile_rows, family)
+            continue
+        dense = densify(profile_lines(profile_rows, [family]))
+        unit_col = (F.when(F.col("variable").rlike(r"\[[^\]]*\]"), F.regexp_extract("variable", r"\[([^\]]*)\]", 1))
+                    .otherwise(F.lit("NA")) if unit is None else F.lit(unit))
+        out[name] = dense.withColumn("units", unit_col)
+        if with_mean:
+            out[f"{name}_depth_mean"] = depth_running_mean(dense)
+        if family == PERCENT_CEC_FAMILY:
+            out["base_saturation"] = base_saturation(profile_rows)
+    return out

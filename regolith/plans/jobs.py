@@ -122,7 +122,8 @@ def scenario_difference(spark: SparkSession, folder: str, scenario_a: str = "fie
 
 
 def flux_postprocess(spark: SparkSession, folder: str,
-                     products: tuple[str, ...] = ("co2", "alkalinity", "cation", "cation_total", "rock")) -> DataFrame:
+                     products: tuple[str, ...] = ("co2", "alkalinity", "cation", "cation_total", "rock"),
+                     feedstocks: tuple[str, ...] | None = None) -> DataFrame:
     """Any subset of the flux budgets for all runs, stored as one partitioned result table.
 
     The lines are staged once (parsed, pushed-down families only) and every
@@ -142,20 +143,11 @@ def flux_postprocess(spark: SparkSession, folder: str,
         if "cation_total" in products:
             out["cation_total"] = budgets.cation_total(per)
     if "rock" in products:
-        out["rock"] = budgets.rock_dissolution(rows, props)
+        rock = budgets.rock_dissolution(rows, props)
+        out["rock"] = rock if feedstocks is None else rock.filter(F.col("feedstock").isin(*feedstocks))
     root = fresh_dir(spark, "flux_products")
     sinks.write_results(out, root)
-    summaries = []
-    for name in out:
-        df = spark.read.parquet(f"{root}/product={name}")
-        summaries.append(df.groupBy().agg(
-            F.lit(name).alias("product"), F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("run_dir").alias("n_runs"),
-            F.lit(f"{root}/product={name}").alias("path")))
-    result = summaries[0]
-    for s in summaries[1:]:
-        result = result.unionByName(s)
-    return result
+    return _summaries(spark, root, out)
 
 
 # ---------------------------------------------------------------- series tools
@@ -236,24 +228,21 @@ def latest_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.latest_profile(_t(spark, folder, "profile_rows"))
 
 
-def profile_postprocess(spark: SparkSession, folder: str) -> DataFrame:
-    """Depth means, base saturation and the soil pH profile of every run, stored per product.
+def profile_postprocess(spark: SparkSession, folder: str, products: tuple[str, ...] = ("all",)) -> DataFrame:
+    """Any of the sixteen profile products of every run, stored per product.
 
-    Returns a summary row per product with its row and run counts.
+    Returns one summary row per stored product with its row and run counts.
     """
     rows = _t(spark, folder, "profile_rows")
-    dense = profiles.densify_profiles(rows)
-    out = {
-        "dense": dense,
-        "depth_mean": profiles.depth_running_mean(dense),
-        "base_saturation": profiles.base_saturation(rows),
-        "soil_ph": profiles.latest_profile(rows),
-        "units": profiles.profile_units(rows).withColumn("run_dir", F.lit(None).cast("string")),
-    }
+    out = profiles.profile_products(rows, products, profiles.families_present(rows))
     root = fresh_dir(spark, "profile_products")
     sinks.write_results(out, root, ("run_dir", "time", "depth"))
+    return _summaries(spark, root, out)
+
+
+def _summaries(spark: SparkSession, root: str, products: dict[str, DataFrame]) -> DataFrame:
     result = None
-    for name in out:
+    for name in products:
         df = spark.read.parquet(f"{root}/product={name}")
         s = df.groupBy().agg(F.lit(name).alias("product"), F.count(F.lit(1)).alias("n_rows"),
                              F.count_distinct("run_dir").alias("n_runs"))
@@ -357,13 +346,7 @@ def write_results(spark: SparkSession, folder: str) -> DataFrame:
            "composite": stitch.stitch_flux(rows).withColumnRenamed("base", "run_dir")}
     root = fresh_dir(spark, "results")
     sinks.write_results(out, root)
-    result = None
-    for name in out:
-        df = spark.read.parquet(f"{root}/product={name}")
-        s = df.groupBy().agg(F.lit(name).alias("product"), F.count(F.lit(1)).alias("n_rows"),
-                             F.count_distinct("run_dir").alias("n_runs"))
-        result = s if result is None else result.unionByName(s)
-    return result
+    return _summaries(spark, root, out)
 
 
 # ---------------------------------------------------------------- design
