@@ -193,6 +193,11 @@ def stitch_flux(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stitched_integrals(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-run integrals of the running-mean flux series of segmented runs."""
+    return stitch.stitched_integrals(_t(spark, folder, "flux_rows"))
+
+
 def stitch_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return stitch.stitch_profiles(_t(spark, folder, "profile_rows"))
 

@@ -246,3 +246,15 @@ def test_rock_dissolution_uses_dust_slot(spark):
     assert (got[(RUN, "gbas")].dust_t_ha, got[(RUN, "gbas")].dust_source) == (8.0, "dust")
     assert got[(BAS, "gbas")].dust_source == "rain"
     assert got[(BAS, "gbas")].dust_t_ha == approx(5 * 2 * 120.496 * 0.01)
+
+
+def test_stitched_integrals_add_earlier_segments(spark):
+    seg1, seg2 = "m_1_cc_startyear-0p0_iter-1_field", "m_1_cc_startyear-2p0_iter-2_field"
+    rows = h.flux(spark, [(seg1, "int_flx_gas-pco2.txt", 1, 1.0, {"dif": 3.0}),
+                          (seg1, "int_flx_gas-pco2.txt", 2, 2.0, {"dif": 4.0}),
+                          (seg2, "int_flx_gas-pco2.txt", 1, 1.0, {"dif": 5.0}),
+                          (seg2, "int_flx_gas-pco2.txt", 1, 1.0, {"dif": 5.0}),
+                          (seg2, "flx_gas-pco2.txt", 1, 1.0, {"dif": 9.0})])
+    from regolith.operators import stitch
+    got = sorted((r.time, r.integral) for r in stitch.stitched_integrals(rows).collect())
+    assert got == [(1.0, 3.0), (2.0, 8.0), (3.0, 13.0)]
