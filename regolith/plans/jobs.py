@@ -126,10 +126,12 @@ def flux_postprocess(spark: SparkSession, folder: str,
                      feedstocks: tuple[str, ...] | None = None) -> DataFrame:
     """Any subset of the flux budgets for all runs, stored as one partitioned result table.
 
-    The lines are staged once (parsed, pushed-down families only) and every
-    product branches from that staging.  Returns a summary row per product.
+    The lines are staged once (names parsed, repeated lines removed,
+    partitioned by family) and every product reads only its family's part of
+    that staging.  Returns a summary row per product.
     """
-    rows = _t(spark, folder, "flux_rows")
+    staged = flux.stage_lines(_t(spark, folder, "flux_rows"), fresh_dir(spark, "flux_lines"))
+    rows = spark.read.parquet(staged)
     props = _t(spark, folder, "species_props")
     out: dict[str, DataFrame] = {}
     if "co2" in products:

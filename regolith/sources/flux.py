@@ -25,6 +25,7 @@ LINE_KEY = ("run_dir", "file_name", "row_no")
 LONG_COLUMNS = ("run_dir", "domain", "start_year", "iter", "flx_type", "family", "species",
                 "row_no", "time", "term", "value")
 FLUX_ROWS_DDL = "run_dir string, file_name string, row_no bigint, time double, terms map<string,double>"
+LINE_COLUMNS = ("run_dir", "file_name", "row_no", "time", "terms")
 
 
 def flux_file_names(family: str, species: Iterable[str], flx_types: Iterable[str] = ("flx", "int_flx")) -> list[str]:
@@ -43,6 +44,9 @@ def select_files(flux_rows: DataFrame, family: str, species: Iterable[str] | Non
     Written as ``IN`` / ``STARTSWITH`` on ``file_name`` so the filter is
     pushed into the Parquet scan.
     """
+    if "family" in flux_rows.columns:
+        # a staged table partitioned by family: prune whole directories first
+        flux_rows = flux_rows.filter(F.col("family") == family)
     if species is not None:
         return flux_rows.filter(F.col("file_name").isin(flux_file_names(family, species, flx_types)))
     cond = None
@@ -57,7 +61,7 @@ def parse_lines(flux_rows: DataFrame) -> DataFrame:
     """Adds flx_type, family, species, domain, start_year, iter and is_valid."""
     ff = flux_file_fields(F.col("file_name"))
     run = F.col("run_dir")
-    out = flux_rows.select(
+    out = flux_rows.select(*LINE_COLUMNS).select(
         "run_dir", "file_name", "row_no", "time", "terms",
         flux_domain(run).alias("domain"),
         start_year_of(run).alias("start_year"),
@@ -111,3 +115,18 @@ def ingest(flux_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         "run_dir", "file_name", "row_no", "time", "terms",
         F.when(F.col("flx_type").isNull(), F.lit("file_name")).otherwise(F.lit("run_dir")).alias("reason"))
     return long, bad.dropDuplicates(list(LINE_KEY))
+
+
+def stage_lines(flux_rows: DataFrame, path: str) -> str:
+    """Write the distinct valid lines once, partitioned by family and sorted by run and file.
+
+    Jobs that compute several products read this staging instead of the
+    raw lines: each product then scans only its family's folder, and names
+    are parsed and repeated lines removed once.
+    """
+    good = parse_lines(flux_rows).filter("is_valid")
+    staged = distinct_lines(good).select(*LINE_COLUMNS, "family")
+    staged.repartitionByRange("family", "run_dir", "file_name", "row_no") \
+        .sortWithinPartitions("family", "run_dir", "file_name", "row_no") \
+        .write.mode("errorifexists").partitionBy("family").parquet(path)
+    return path
