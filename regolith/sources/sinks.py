@@ -8,6 +8,7 @@ sorted (tight Parquet min/max statistics for later pruned reads).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +27,24 @@ def write_sorted(df: DataFrame, path: str, sort_keys: Sequence[str], partition_b
 
 
 def write_results(products: dict[str, DataFrame], path: str, sort_keys: Sequence[str] = ("run_dir", "time"),
-                  mode: str = "errorifexists") -> dict[str, str]:
-    """Store each product under ``<path>/product=<name>``, sorted by run and time."""
-    out = {}
-    for name, df in products.items():
+                  mode: str = "errorifexists", max_concurrent: int = 4) -> dict[str, str]:
+    """Store each product under ``<path>/product=<name>``, sorted by run and time.
+
+    Products are independent plans, so up to ``max_concurrent`` of them are
+    submitted at once from driver threads: the scheduler then fills idle
+    executor slots with the next product's tasks instead of waiting for the
+    slowest task of each product in turn.
+    """
+    def one(item):
+        name, df = item
         keys = [k for k in sort_keys if k in df.columns]
-        target = f"{path.rstrip('/')}/product={name}"
-        out[name] = write_sorted(df, target, keys, mode=mode)
-    return out
+        return name, write_sorted(df, f"{path.rstrip('/')}/product={name}", keys, mode=mode)
+
+    items = list(products.items())
+    if max_concurrent <= 1 or len(items) <= 1:
+        return dict(one(it) for it in items)
+    with ThreadPoolExecutor(max_workers=min(max_concurrent, len(items))) as pool:
+        return dict(pool.map(one, items))
 
 
 def write_grid(derived: DataFrame, path: str, mode: str = "errorifexists") -> str:

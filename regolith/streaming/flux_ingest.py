@@ -40,7 +40,10 @@ def _batch_writer(spark: SparkSession, target: str):
                     .filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id)) \
                     .select("bucket", *LONG_KEY)
                 new = staged.join(done, ["bucket", *LONG_KEY], "left_anti")
-            new.write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/batch_id={batch_id}")
+            # one writer per bucket (split further only when a bucket is large), so a
+            # batch writes about one file per touched bucket instead of one per task and bucket
+            new.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket") \
+                .parquet(f"{target}/batch_id={batch_id}")
         finally:
             staged.unpersist()
     return write
