@@ -81,20 +81,22 @@ def flux_text_lines(flux_rows: DataFrame) -> DataFrame:
 
     A file's header is the sorted union of its lines' terms (at most a
     header's width per file); a line stored twice is written once, in
-    ``row_no`` order.  Returns ``run_dir, file_name, row_no, line`` with the
-    header at ``row_no`` 0.
+    ``row_no`` order.  Returns ``run_dir, file_name, row_no, line``; the
+    header is the first text line of the file's first row, so a file's
+    lines are one set of rows (a separate header row could be placed in
+    another task than the body and end up in another file).
     """
     d = flux_rows.dropDuplicates(["run_dir", "file_name", "row_no"])
-    heads = d.select("run_dir", "file_name", F.explode(F.map_keys("terms")).alias("k")) \
-        .groupBy("run_dir", "file_name").agg(F.array_sort(F.collect_set("k")).alias("header"))
+    heads = d.select("run_dir", "file_name", "row_no", F.explode_outer(F.map_keys("terms")).alias("k")) \
+        .groupBy("run_dir", "file_name").agg(F.min("row_no").alias("first_row"),
+                                             F.array_sort(F.collect_set("k")).alias("header"))
     j = d.join(heads, ["run_dir", "file_name"])
-    body = j.select("run_dir", "file_name", "row_no", F.concat_ws(
+    body = F.concat_ws(
         " ", number_text(F.col("time")),
         F.array_join(F.transform("header", lambda k: number_text(F.try_element_at(F.col("terms"), k))), " "))
-        .alias("line"))
-    head = heads.select("run_dir", "file_name", F.lit(0).cast("long").alias("row_no"),
-                        F.concat_ws(" ", F.lit("time"), F.array_join("header", " ")).alias("line"))
-    return head.unionByName(body)
+    head = F.concat_ws(" ", F.lit("time"), F.array_join("header", " "))
+    line = F.when(F.col("row_no") == F.col("first_row"), F.concat_ws("\n", head, body)).otherwise(body)
+    return j.select("run_dir", "file_name", "row_no", line.alias("line"))
 
 
 def write_flux_text(flux_rows: DataFrame, path: str, mode: str = "errorifexists") -> str:

@@ -80,3 +80,25 @@ def test_asof_neighbors_match_brute_force(spark, width):
         assert (r.above.x if r.above else None) == hi
         if r.below:
             assert r.below.y == lo * 10
+
+
+@pytest.mark.parametrize("block_rows", [3, 4096])
+def test_stitch_numbering_matches_brute_force(spark, block_rows):
+    from regolith.operators import stitch
+    from helpers import flux
+
+    # made-up segment directories: years 2 and 10 sort differently as text and as numbers
+    dirs = [(f"basalt_startyear-{y}_iter-{i}_field", y) for i, y in enumerate([10, 2, 0.5], start=1)]
+    rows = []
+    for d, y in dirs:
+        n = 40 if y == 2 else 5  # the year-2 segment is the hot one
+        for k in range(1, n + 1):
+            rows.append((d.replace("0.5", "0p5"), "flx_gas-pco2.txt", 2 * k, float(k), {"dif": float(k)}))
+    rows.append(rows[3])  # a line stored twice counts once
+    got = stitch.stitch_flux(flux(spark, rows), block_rows=block_rows) \
+        .select("row_no", "time", "iter").collect()
+    ordered = sorted({(y, r[2], r[3]) for (d, y), r in
+                      ((next(x for x in dirs if x[0].replace("0.5", "0p5") == r[0]), r) for r in rows)})
+    want = {(p, y + t) for p, (y, _, t) in enumerate(ordered, start=1)}
+    assert len(got) == len(want)
+    assert {(r.row_no, r.time) for r in got} == want

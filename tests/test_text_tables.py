@@ -26,3 +26,33 @@ def test_run_tree_flux_and_profiles(spark, scratch):
     prof = text_tables.as_profile_rows(rows.filter("file_name like 'prof%'")).collect()
     assert len(prof) == 1 and prof[0].file_name == "prof_aq(ads%cec)-001.txt"
     assert (prof[0].depth, prof[0].time, dict(prof[0].vals)) == (0.1, 1.0, {"ca": 2.0, "poro[-]": 0.3, "7": 5.0})
+
+
+def test_written_flux_text_reads_back_with_shuffled_plans(spark, scratch):
+    from helpers import flux as flux_df
+
+    rows = [(f"run{r}_cc_field", f"flx_aq-{s}.txt", k, 0.5 * k, {"adv": float(k), "dif": None if k % 3 else 1.5})
+            for r in range(6) for s in ("ca", "mg") for k in range(1, 30)]
+    rows.append(("run0_cc_field", "flx_aq-ca.txt", 40, 9.0, {}))  # a line without terms
+    rows.append(rows[0])  # a line stored twice is written once
+    out = os.path.join(scratch, "text")
+    # sort-merge joins and many partitions: each file must still be written by one task
+    with_broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text_tables.write_flux_text(flux_df(spark, rows), out)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_broadcast)
+    for d, _, files in os.walk(out):
+        parts = [f for f in files if f.startswith("part-")]
+        if parts:
+            assert len(parts) == 1, d
+            with open(os.path.join(d, parts[0])) as fh:
+                assert fh.readline().startswith("time adv dif")
+    back, rejects = text_tables.read_text_tables(spark, out, text_tables.PARTITIONED_LAYOUT, partitioned=True)
+    got = {(r.run_dir, r.file_name, r.row_no): (r.time, dict(r.terms))
+           for r in text_tables.as_flux_rows(back).collect()}
+    assert rejects.count() == 0
+    assert len(got) == len(rows) - 1
+    assert got[("run0_cc_field", "flx_aq-ca.txt", 3)] == (1.5, {"adv": 3.0, "dif": 1.5})
+    assert got[("run0_cc_field", "flx_aq-ca.txt", 30)] == (9.0, {"adv": None, "dif": None})
