@@ -14,6 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def one_task_per_key(df: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> DataFrame:
+    """Rows of each key in one task, for writers that make one file per key.
+
+    Repartitions on a hash expression with a fixed task count.  A plain
+    ``repartition(*keys)`` may be dropped by adaptive execution when the
+    input already looks hash-partitioned on the keys, and a skewed upstream
+    partition may then be split over several tasks, leaving two files (one
+    without the header) for one key.  The task count follows the cores,
+    since such writes cost per file rather than per byte.
+    """
+    n = n_tasks or 4 * df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, F.xxhash64(*keys))
+
+
 def write_sorted(df: DataFrame, path: str, sort_keys: Sequence[str], partition_by: Sequence[str] = (),
                  mode: str = "errorifexists", n_parts: int | None = None) -> str:
     """Range-partition on ``sort_keys``, sort inside each task, write Parquet."""
@@ -83,13 +97,13 @@ def forcing_lines(forcing: DataFrame, labels: DataFrame | None = None) -> DataFr
 def write_forcing_files(lines: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """One text file per scenario, site and variable: ``<path>/scenario=../site=../variable=../part-*``."""
     keys = ["scenario", "site", "variable"]
-    lines.repartition(*keys).sortWithinPartitions(*keys, "line_no").select(*keys, "line") \
+    one_task_per_key(lines, keys).sortWithinPartitions(*keys, "line_no").select(*keys, "line") \
         .write.mode(mode).partitionBy(*keys).text(path)
     return path
 
 
 def write_manifests(chunks: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Each chunk of a manifest as its own CSV with header; refuses to overwrite by default."""
-    chunks.repartition("batch", "label").sortWithinPartitions("batch", "label", "row_no") \
+    one_task_per_key(chunks, ["batch", "label"]).sortWithinPartitions("batch", "label", "row_no") \
         .write.mode(mode).partitionBy("batch", "label").option("header", True).csv(path)
     return path

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regolith.sources import sinks
+
 # <root>/<run_dir>/flx|prof/<file>
 RUN_TREE_LAYOUT = r"^.*/([^/]+)/(?:flx|prof)/([^/]+)$"
 # <root>/run_dir=<run_dir>/file_name=<file>/part-*, as written by write_flux_text
@@ -99,9 +101,11 @@ def flux_text_lines(flux_rows: DataFrame) -> DataFrame:
     return j.select("run_dir", "file_name", "row_no", line.alias("line"))
 
 
-def write_flux_text(flux_rows: DataFrame, path: str, mode: str = "errorifexists") -> str:
+def write_flux_text(flux_rows: DataFrame, path: str, mode: str = "errorifexists",
+                    n_tasks: int | None = None) -> str:
     """One text file per run directory and flux file, lines in file order."""
     lines = flux_text_lines(flux_rows)
-    lines.repartition("run_dir", "file_name").sortWithinPartitions("run_dir", "file_name", "row_no") \
+    sinks.one_task_per_key(lines, ["run_dir", "file_name"], n_tasks) \
+        .sortWithinPartitions("run_dir", "file_name", "row_no") \
         .select("run_dir", "file_name", "line").write.mode(mode).partitionBy("run_dir", "file_name").text(path)
     return path

@@ -24,6 +24,12 @@ def test_forcing_lines_round_trip(spark, scratch):
     text = spark.read.text(path).filter(F.col("site") == "s1").collect()
     assert [r.value for r in text] == ["# time(yr)\tT(C)", "0.0000000\t10.0000000", "0.0833333\t10.1234568",
                                        "0.2500000\t10.3703704"]
+    for d, _, files in os.walk(path):
+        parts = [f for f in files if f.startswith("part-")]
+        assert len(parts) <= 1, d
+        if parts:
+            with open(os.path.join(d, parts[0])) as fh:
+                assert fh.readline().startswith("# time(yr)\t")
 
 
 def test_manifest_chunks_refuse_overwrite(spark, scratch):
