@@ -105,18 +105,23 @@ def cdr_vs_potential(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_difference(spark: SparkSession, folder: str, scenario_a: str = "field",
-                        scenario_b: str = "lab") -> DataFrame:
+                        scenario_b: str = "lab", by: str = "domain") -> DataFrame:
     """CDR of one scenario minus another for matching site, rate and time.
 
     Runs are described by the manifest row their directory belongs to
-    (site, application rate); the scenario of a run is its domain, so the
-    default compares the field and lab twins of every design point.
+    (site, application rate).  ``by='domain'`` takes a run's domain as its
+    scenario, so the default compares the field and lab twins of every
+    design point; ``by='batch'`` takes its manifest batch, so two batches run
+    under different fertiliser settings are compared by naming them.
     """
+    if by not in ("domain", "batch"):
+        raise ValueError(f"unknown scenario column {by!r}")
     rows = _t(spark, folder, "flux_rows")
     est = cdr.cdr_estimate(rows)
+    scenario = run_dir_fields(F.col("run_dir"))["domain"] if by == "domain" else F.col("batch")
     runs = series.manifest_for_runs(est, _manifest(spark, folder)) \
         .join(_manifest(spark, folder).select("batch", "row_no", "site"), ["batch", "row_no"], "left") \
-        .withColumn("scenario", run_dir_fields(F.col("run_dir"))["domain"]) \
+        .withColumn("scenario", scenario) \
         .select("run_dir", "scenario", "site", "dustrate")
     return cdr.scenario_difference(est, runs, scenario_a, scenario_b)
 
