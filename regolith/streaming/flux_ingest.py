@@ -1,14 +1,16 @@
 """Incremental ingest of flux lines as run directories finish.
 
 New flux files are read as a Structured Streaming file source.  Each
-micro-batch is parsed to the long layout and written to its own folder
-``<target>/batch_id=<n>``, replacing that folder if the batch is replayed
-after a failure, so a replay never doubles lines.  Lines already written by
-an earlier batch (a file delivered twice) are dropped with an anti-join
-against earlier batches, read only from the hash buckets (of the run
-directory) that the batch touches, so each batch reads a small slice of the
-table however large it grows.  The stream's checkpoint records which files
-were taken, so a restarted job resumes where it stopped.
+micro-batch is parsed to the long layout and written below
+``<target>/bucket=<b>/batch_id=<n>``, where ``b`` is a 256-way hash bucket of
+the run directory.  The write replaces only the folders of that batch
+(dynamic partition overwrite), so a batch replayed after a failure never
+doubles lines.  Lines already written by an earlier batch (a file delivered
+twice) are dropped with an anti-join against earlier batches, read only
+from the buckets the batch touches: a batch lists and reads a small slice
+of the table however many batches came before.  The stream's checkpoint
+records which files were taken, so a restarted job resumes where it
+stopped.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regolith.session import exists, is_directory
+from regolith.session import child_names, is_directory
 from regolith.sources import flux
 
 LONG_KEY = ["run_dir", "flx_type", "family", "species", "row_no", "term"]
@@ -33,17 +35,19 @@ def _batch_writer(spark: SparkSession, target: str):
         staged = parsed.withColumn("bucket", _bucket()).persist()
         try:
             # at most N_BUCKETS small integers: the hash buckets this batch touches
-            touched = [r.bucket for r in staged.select("bucket").distinct().collect()]
+            touched = {r.bucket for r in staged.select("bucket").distinct().collect()}
+            present = set(child_names(spark, target))
+            stored = [f"{target}/bucket={b}" for b in sorted(touched) if f"bucket={b}" in present]
             new = staged
-            if touched and exists(spark, target):
-                done = spark.read.parquet(target) \
-                    .filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id)) \
-                    .select("bucket", *LONG_KEY)
+            if stored:
+                done = spark.read.option("basePath", target).parquet(*stored) \
+                    .filter(F.col("batch_id") < batch_id).select("bucket", *LONG_KEY)
                 new = staged.join(done, ["bucket", *LONG_KEY], "left_anti")
             # one writer per bucket (split further only when a bucket is large), so a
             # batch writes about one file per touched bucket instead of one per task and bucket
-            new.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket") \
-                .parquet(f"{target}/batch_id={batch_id}")
+            new.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "bucket").write \
+                .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("bucket", "batch_id").parquet(target)
         finally:
             staged.unpersist()
     return write

@@ -1,6 +1,5 @@
 """End-to-end jobs store the same products as the single jobs."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from regolith.plans import jobs

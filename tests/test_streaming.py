@@ -42,3 +42,16 @@ def test_restart_and_duplicates_give_the_batch_result(spark, sf001, scratch):
     long, _ = flux.ingest(rows)
     want = sorted(tuple(r) for r in long.select(*flux.LONG_COLUMNS).collect())
     assert _collect(spark, target) == want
+
+
+def test_replayed_batch_replaces_its_own_output(spark, sf001, scratch):
+    rows = spark.read.parquet(os.path.join(sf001, "flux_rows.parquet"))
+    target = os.path.join(scratch, "long")
+    write = flux_ingest._batch_writer(spark, target)
+    first = rows.filter(F.pmod(F.xxhash64("run_dir"), F.lit(2)) == 0)
+    write(first, 0)
+    write(rows, 1)
+    write(rows, 1)  # the same batch again, as after a failure before its progress was recorded
+    long, _ = flux.ingest(rows)
+    want = sorted(tuple(r) for r in long.select(*flux.LONG_COLUMNS).collect())
+    assert _collect(spark, target) == want
