@@ -96,6 +96,10 @@ def cdr_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return cdr.cdr_estimate(_t(spark, folder, "flux_rows"))
 
 
+def cdr_estimate_co2sp(spark: SparkSession, folder: str) -> DataFrame:
+    return cdr.cdr_estimate_co2sp(_t(spark, folder, "flux_rows"))
+
+
 def cdr_at_horizon(spark: SparkSession, folder: str) -> DataFrame:
     return cdr.cdr_at_horizon(_t(spark, folder, "flux_rows"))
 

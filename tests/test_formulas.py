@@ -279,3 +279,21 @@ def test_scenario_difference_matches_brute_force(spark):
             want[key] = sum(a) / len(a) - sum(b) / len(b)
     assert got == {k: approx(v) for k, v in want.items()}
     assert got[("s1", 100.0, 1.0)] == approx(2.5)
+
+
+def test_cdr_from_carbonate_species_files(spark):
+    rows = h.flux(spark, [(BAS, "flx_co2sp-co2g.txt", 1, 1.0, {"dif": 10.0}), (BAS, "flx_co2sp-co2g.txt", 2, 2.0, {"dif": 8.0}),
+                          (BAS, "flx_co2sp-DIC.txt", 1, 1.0, {"adv": 1.0}), (BAS, "flx_co2sp-DIC.txt", 2, 2.0, {"adv": 2.0}),
+                          # a repeated time: the first line wins
+                          (BAS, "flx_co2sp-DIC.txt", 3, 2.0, {"adv": 50.0}),
+                          # a time in the DIC file only
+                          (BAS, "flx_co2sp-DIC.txt", 4, 3.0, {"adv": 4.0}),
+                          (RUN, "int_flx_co2sp-co2g.txt", 1, 2.0, {"dif": 8.0}), (RUN, "int_flx_co2sp-co2g.txt", 2, 4.0, {"dif": 6.0}),
+                          (RUN, "int_flx_co2sp-DIC.txt", 1, 2.0, {"adv": 1.0}), (RUN, "int_flx_co2sp-DIC.txt", 2, 4.0, {"adv": 3.0})])
+    got = {(r.run_dir, r.time): (r.cdr, r.cdr_adv) for r in cdr.cdr_estimate_co2sp(rows).collect()}
+    assert len(got) == 5
+    assert got[(BAS, 1.0)] == (approx(0.0), approx(0.0))
+    assert got[(BAS, 2.0)] == (approx(1.3203), approx(0.4401))
+    assert got[(BAS, 3.0)] == (None, approx(3 * 0.4401))
+    # calcite halves, running means are multiplied by time
+    assert got[(RUN, 4.0)] == (approx(4.0 * 0.4401 / 2 * 4.0), approx(2.0 * 0.4401 / 2 * 4.0))
