@@ -4,7 +4,8 @@ Flux files (``<run>/flx/[int_]<family>-<species>.txt``) start with ``time``
 and one column per flux term; profile snapshots (``<run>/prof/<family>-NNN.txt``)
 hold ``z``, ``time`` and one column per variable.  Each file is read whole
 (``wholetext``), so its line order gives ``row_no``; headers stay data, as the
-keys of a map, because they differ from run to run.  Cells that do not parse
+keys of a map, because they differ from run to run; a name repeated in a
+header keeps its first column and the k-th repeat becomes ``name#k``.  Cells that do not parse
 as numbers (and 'nan') become NULL; rows whose cell count differs from the header's go to
 a rejects table instead of shifting columns.
 """
@@ -27,6 +28,18 @@ def _decode(text: F.Column) -> F.Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def unique_header(header: F.Column) -> F.Column:
+    """Header names with repeats made unique: the first keeps its name, the k-th becomes ``name#k``.
+
+    A simulator header can name a column twice (``cc`` for two phases); the
+    first is the one budgets read, later ones are kept under their own name.
+    """
+    def rename(name, i):
+        seen = F.size(F.filter(F.slice(header, 1, i), lambda other: other == name))
+        return F.when(seen == 0, name).otherwise(F.concat(name, F.lit("#"), (seen + 1).cast("string")))
+    return F.transform(header, rename)
+
+
 def read_text_tables(spark: SparkSession, paths: str | list[str], layout: str = RUN_TREE_LAYOUT,
                      partitioned: bool = False) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) of every text table under ``paths``.
@@ -45,7 +58,7 @@ def read_text_tables(spark: SparkSession, paths: str | list[str], layout: str =
                    F.regexp_extract("path", layout, 2).alias("file_name"),
                    lines.alias("lines"))
     f = f.select("run_dir", "file_name",
-                 F.split(F.trim(F.col("lines")[0]), split_ws).alias("header"),
+                 unique_header(F.split(F.trim(F.col("lines")[0]), split_ws)).alias("header"),
                  F.posexplode(F.slice("lines", 2, 1 << 30)).alias("pos", "line"))
     cells = F.split(F.regexp_replace(F.col("line"), r"^[ \t]+|[ \t]+$", ""), split_ws)
     f = f.select("run_dir", "file_name", (F.col("pos") + 1).cast("long").alias("row_no"), "header", "line",

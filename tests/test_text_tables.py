@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from regolith.sources import text_tables
 
 
@@ -56,3 +58,22 @@ def test_written_flux_text_reads_back_with_shuffled_plans(spark, scratch):
     assert len(got) == len(rows) - 1
     assert got[("run0_cc_field", "flx_aq-ca.txt", 3)] == (1.5, {"adv": 3.0, "dif": 1.5})
     assert got[("run0_cc_field", "flx_aq-ca.txt", 30)] == (9.0, {"adv": None, "dif": None})
+
+
+def test_repeated_header_names_keep_the_first_column(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from regolith.operators import budgets
+    from helpers import species
+
+    run = "x_1_gbas_field_tau15p0"
+    _write(scratch, f"{run}/flx/flx_aq-ca.txt", "time tflx adv cc gbas cc cc\n1.0 1 5 -2 -4 -100 -1000\n")
+    rows, _ = text_tables.read_text_tables(spark, os.path.join(scratch, "*", "*", "*.txt"))
+    flux = text_tables.as_flux_rows(rows)
+    got = flux.select(F.map_keys("terms").alias("k"), "terms").first()
+    assert got.k == ["tflx", "adv", "cc", "gbas", "cc#2", "cc#3"]
+    assert got.terms["cc"] == -2.0 and got.terms["cc#3"] == -1000.0
+    # the repeats stay out of the budget: the contract's example values come back
+    ca = budgets.cation_budget(flux, species(spark)).first()
+    assert (ca.noncarb_source, ca.carb_source) == (-4.0, -2.0)
+    assert ca.co2pot_tot == pytest.approx(4.401)
