@@ -60,6 +60,34 @@ def prune_terms(flux_rows: DataFrame, threshold: float = NEGLIGIBLE_FLUX) -> Dat
     return m.select(*SERIES, "term", "max_abs", kept_flag(F.col("term"), F.col("max_abs"), threshold).alias("kept"))
 
 
+NUMBER_NAME_RE = r"^[-+]?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?$"
+
+
+def plot_terms(flux_rows: DataFrame) -> DataFrame:
+    """Which terms of each series an overview plot shows, and why the others are left out.
+
+    Per series and term: ``all_null`` when no line has a value for it;
+    ``all_zero`` when every line of the series holds it and every value is
+    exactly 0 (a line without the term, or a NULL, is not zero);
+    ``number_named`` when the name reads as a number (a header cell that was
+    really data); ``repeated`` for a repeated header name (``cc#2``).
+    ``plotted`` when none applies.  Two grouped aggregations (series, then
+    series and term), both combined map-side.
+    """
+    ln = flux.distinct_lines(flux.lines(flux_rows))
+    n_series = ln.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_series_lines"))
+    per_term = flux.explode_terms(ln).groupBy(*SERIES, "term").agg(
+        F.count("value").alias("n_values"), F.count_if(F.col("value") == 0).alias("n_zero"))
+    j = per_term.join(n_series, list(SERIES))
+    all_null = F.col("n_values") == 0
+    all_zero = F.col("n_zero") == F.col("n_series_lines")
+    number_named = F.col("term").rlike(NUMBER_NAME_RE)
+    repeated = F.col("term").contains("#")
+    return j.select(*SERIES, "term", all_null.alias("all_null"), all_zero.alias("all_zero"),
+                    number_named.alias("number_named"), repeated.alias("repeated"),
+                    (~(all_null | all_zero | number_named | repeated)).alias("plotted"))
+
+
 def cumulative_flux(flux_rows: DataFrame) -> DataFrame:
     """Soil CO2 flux terms in t CO2/ha (per year for rates, cumulative for ``int_`` lines)."""
     sel = flux.lines(flux_rows, "flx_gas", ["pco2"])

@@ -171,6 +171,10 @@ def prune_terms(spark: SparkSession, folder: str) -> DataFrame:
     return series.prune_terms(_t(spark, folder, "flux_rows"))
 
 
+def plot_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return series.plot_terms(_t(spark, folder, "flux_rows"))
+
+
 def cumulative_flux(spark: SparkSession, folder: str) -> DataFrame:
     return series.cumulative_flux(_t(spark, folder, "flux_rows"))
 

@@ -297,3 +297,16 @@ def test_cdr_from_carbonate_species_files(spark):
     assert got[(BAS, 3.0)] == (None, approx(3 * 0.4401))
     # calcite halves, running means are multiplied by time
     assert got[(RUN, 4.0)] == (approx(4.0 * 0.4401 / 2 * 4.0), approx(2.0 * 0.4401 / 2 * 4.0))
+
+
+def test_plot_terms_flags(spark):
+    rows = h.flux(spark, [(BAS, "flx_aq-ca.txt", 1, 1.0, {"adv": 0.0, "dif": None, "7": 1.0, "cc#2": 1.0, "res": 0.0}),
+                          (BAS, "flx_aq-ca.txt", 2, 2.0, {"adv": 0.0, "dif": None, "7": 2.0, "cc#2": 1.0, "res": None}),
+                          (BAS, "flx_aq-ca.txt", 2, 2.0, {"adv": 0.0, "dif": None, "7": 2.0, "cc#2": 1.0, "res": None}),
+                          (BAS, "flx_aq-ca.txt", 3, 3.0, {"adv": 0.0, "tflx": 0.0})])
+    got = {r.term: (r.all_null, r.all_zero, r.number_named, r.repeated, r.plotted)
+           for r in series.plot_terms(rows).collect()}
+    assert got == {"adv": (False, True, False, False, False), "dif": (True, False, False, False, False),
+                   "7": (False, False, True, False, False), "cc#2": (False, False, False, True, False),
+                   # a NULL is not a zero, and a term missing from a line is not all zero
+                   "res": (False, False, False, False, True), "tflx": (False, False, False, False, True)}
