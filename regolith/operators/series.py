@@ -33,10 +33,28 @@ def integral_factor(flx_type: F.Column | None = None, time: F.Column | None = No
 
 
 def select_series(flux_rows: DataFrame, family: str, species: Sequence[str], flx_type: str,
-                  tmin: float, tmax: float) -> DataFrame:
-    """Lines and terms of chosen series with model time in ``(tmin, tmax]``."""
+                  tmin: float, tmax: float, manifest_clean: DataFrame | None = None,
+                  sites: Sequence[str] | None = None, control: bool | None = None) -> DataFrame:
+    """Lines and terms of chosen series with model time in ``(tmin, tmax]``.
+
+    With ``manifest_clean``, runs can also be chosen by the site of their
+    manifest row (``sites``) and by being a control run or not (``control``:
+    ``dustrate = 0``); the chosen runs are a small key set semi-joined to the
+    lines.
+    """
     sel = flux.lines(flux_rows, family, species, [flx_type]) \
         .filter((F.col("time") > tmin) & (F.col("time") <= tmax))
+    if sites is not None or control is not None:
+        if manifest_clean is None:
+            raise ValueError("choosing runs by site or control flag needs the manifest")
+        runs = manifest_for_runs(sel, manifest_clean) \
+            .join(manifest_clean.select("batch", "row_no", "site").dropDuplicates(["batch", "row_no"]),
+                  ["batch", "row_no"], "left")
+        if sites is not None:
+            runs = runs.filter(F.col("site").isin(*sites))
+        if control is not None:
+            runs = runs.filter((F.col("dustrate") == 0) == F.lit(control))
+        sel = sel.join(runs.select("run_dir"), "run_dir", "left_semi")
     out = flux.explode_terms(sel).select("run_dir", "species", "row_no", "time", "term", "value")
     return out.dropDuplicates(["run_dir", "species", "row_no", "term"])
 

@@ -310,3 +310,22 @@ def test_plot_terms_flags(spark):
                    "7": (False, False, True, False, False), "cc#2": (False, False, False, True, False),
                    # a NULL is not a zero, and a term missing from a line is not all zero
                    "res": (False, False, False, False, True), "tflx": (False, False, False, False, True)}
+
+
+def test_select_series_by_site_and_control(spark):
+    m = manifests.clean_manifest(h.manifest(spark, [
+        {"row_no": 1, "newrun_id": "a_1", "site": "site_001", "dustrate": 0.0},
+        {"row_no": 2, "newrun_id": "a_2", "site": "site_001", "dustrate": 100.0},
+        {"row_no": 3, "newrun_id": "a_3", "site": "site_002", "dustrate": 100.0}]))
+    lines = [(f"a_{i}_gbas_field_tau15p0", "flx_aq-ca.txt", k, float(k), {"adv": float(i)})
+             for i in (1, 2, 3) for k in (1, 2, 3)]
+    rows = h.flux(spark, lines + [("a_9_gbas_field_tau15p0", "flx_aq-ca.txt", 2, 2.0, {"adv": 9.0})])
+
+    def runs(**kw):
+        out = series.select_series(rows, "flx_aq", ["ca"], "flx", 1.0, 10.0, m, **kw)
+        return sorted({r.run_dir.split("_")[1] for r in out.collect()})
+    assert runs(sites=["site_001"]) == ["1", "2"]
+    assert runs(control=False) == ["2", "3"]
+    assert runs(sites=["site_001"], control=True) == ["1"]
+    all_runs = series.select_series(rows, "flx_aq", ["ca"], "flx", 1.0, 10.0)
+    assert all_runs.count() == 7 and all_runs.filter("time <= 1.0").count() == 0
