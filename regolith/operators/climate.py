@@ -190,26 +190,54 @@ def seasonal_series(sites: DataFrame, n_years: int = 10, amplitude_fraction: flo
     return s.select("site", F.col("step").cast("long").alias("step"), t.alias("time_yr"), val.alias("value"))
 
 
-def site_forcing(cells: DataFrame, sites: DataFrame, n_years: int = 100, first_year: int = 2000,
-                 last_year: int = 2020) -> DataFrame:
-    """Climatological temperature, runoff and moisture forcing per site.
+def site_cell_values(cells: DataFrame, sites: DataFrame) -> DataFrame:
+    """Monthly forcing values of each site's nearest cell: ``site, variable, year, month, value``.
 
     Grid values in forcing units; the soil-moisture layer nearest 0.2 m;
-    each site's nearest cell; monthly means over the years; tiled.
+    variables renamed to their forcing names; sites whose cell pair is not
+    stored are absent.
     """
     derived = grid_derive(cells)
     level = nearest_soil_level(cells).select("member", F.col("level").alias("__lvl"))
     g = derived.join(level, "member", "left").filter(
         (F.col("variable") != "H2OSOI") | (F.col("level") == F.col("__lvl")))
     names = F.create_map(*[x for pair in FORCING_VARIABLES for x in (F.lit(pair[0]), F.lit(pair[1]))])
-    g = g.withColumn("fvar", F.element_at(names, F.col("variable"))).filter(F.col("fvar").isNotNull())
-    g = g.filter(F.col("year").between(first_year, last_year)).withColumn("lon", wrapped_lon())
+    g = g.withColumn("fvar", F.element_at(names, F.col("variable"))).filter(F.col("fvar").isNotNull()) \
+        .withColumn("lon", wrapped_lon())
     cell = nearest_cell(sites, cells).filter("has_cell")
     j = g.join(cell, (g["lat"] == cell["cell_lat"]) & (g["lon"] == cell["cell_lon"]))
-    means = j.groupBy("site", F.col("fvar").alias("variable"), "month").agg(F.avg("value").alias("mean"))
+    return j.select("site", F.col("fvar").alias("variable"), "year", "month", "value")
+
+
+def site_forcing(cells: DataFrame, sites: DataFrame, n_years: int = 100, first_year: int = 2000,
+                 last_year: int = 2020) -> DataFrame:
+    """Climatological temperature, runoff and moisture forcing per site.
+
+    Each site's nearest-cell values, monthly means over the years, tiled
+    for ``n_years`` model years.
+    """
+    v = site_cell_values(cells, sites).filter(F.col("year").between(first_year, last_year))
+    means = v.groupBy("site", "variable", "month").agg(F.avg("value").alias("mean"))
     return tile_monthly_means(means, ["site", "variable"], n_years)
 
 
+def site_forcing_transient(cells: DataFrame, sites: DataFrame, first_year: int = 1990,
+                           last_year: int = 2029) -> DataFrame:
+    """Transient temperature, runoff and moisture forcing per site, month by month.
+
+    ``step`` counts months from January of ``first_year``; ``time_yr = step
+    Y / (n - 1)`` with ``n`` the months of the whole span and ``Y = n / 12``,
+    as on the forcing time axis.  Values of several ensemble members at one
+    month are averaged; months without a value are absent.
+    """
+    n = (last_year - first_year + 1) * 12
+    v = site_cell_values(cells, sites).filter(F.col("year").between(first_year, last_year))
+    step = ((F.col("year") - F.lit(first_year)) * 12 + F.col("month") - 1).cast("long")
+    g = v.groupBy("site", "variable", step.alias("step")).agg(F.avg("value").alias("value"))
+    return g.select("site", "variable", "step",
+                    (F.col("step") * F.lit(n / 12.0) / F.lit(float(n - 1))).alias("time_yr"), "value")
+
+
 def merge_forcing(forcing: DataFrame) -> DataFrame:
     """Temperature, runoff and moisture of a scenario and site side by side on exact time."""
     def pick(v):

@@ -314,10 +314,27 @@ def site_forcing(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "site_forcing")
     sinks.write_sorted(out, path, ["site", "variable", "step"])
     stored = spark.read.parquet(path)
-    labels = {"T_temp": "T(C)", "q_temp": "runoff(mm/month)", "Wet_temp": "moisture(mm/m)"}
-    lab = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
-    f = stored.withColumn("scenario", F.lit("climatology")).withColumn("label", F.element_at(lab, F.col("variable")))
-    sinks.write_forcing_files(sinks.forcing_lines(f), fresh_dir(spark, "site_forcing_files"))
+    _write_site_forcing_files(spark, stored, "climatology", "site_forcing_files")
+    return stored
+
+
+# header label of each forcing variable in the simulator's forcing files
+FORCING_FILE_LABELS = {"T_temp": "T(C)", "q_temp": "runoff(mm/month)", "Wet_temp": "moisture(mm/m)"}
+
+
+def _write_site_forcing_files(spark: SparkSession, stored: DataFrame, scenario: str, name: str) -> str:
+    lab = F.create_map(*[x for k, v in FORCING_FILE_LABELS.items() for x in (F.lit(k), F.lit(v))])
+    f = stored.withColumn("scenario", F.lit(scenario)).withColumn("label", F.element_at(lab, F.col("variable")))
+    return sinks.write_forcing_files(sinks.forcing_lines(f), fresh_dir(spark, name))
+
+
+def site_forcing_transient(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-by-month forcing per site over 1990-2029, also written as forcing files."""
+    out = climate.site_forcing_transient(_t(spark, folder, "climate_cells"), _t(spark, folder, "sites"))
+    path = fresh_dir(spark, "site_forcing_transient")
+    sinks.write_sorted(out, path, ["site", "variable", "step"])
+    stored = spark.read.parquet(path)
+    _write_site_forcing_files(spark, stored, "transient", "site_forcing_transient_files")
     return stored
 
 

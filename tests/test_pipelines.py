@@ -1,5 +1,6 @@
 """End-to-end jobs store the same products as the single jobs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from regolith.plans import jobs
@@ -34,3 +35,26 @@ def test_profile_products_skip_unknown_names(spark, sf001):
     assert sorted(out) == ["aqueous", "aqueous_depth_mean", "soil_ph"]
     assert out["aqueous"].filter(F.col("units") != "mol/L").count() == 0
     assert out["aqueous_depth_mean"].count() == jobs.depth_running_mean(spark, sf001).filter("family = 'prof_aq'").count()
+
+
+def test_transient_forcing_averages_to_the_climatology(spark, sf001):
+    from regolith.operators import climate
+    cells = spark.read.parquet(f"{sf001}/climate_cells.parquet")
+    sites = spark.read.parquet(f"{sf001}/sites.parquet")
+    tr = climate.site_forcing_transient(cells, sites)
+    steps = {(r.site, r.variable, r.step): (r.time_yr, r.value) for r in tr.collect()}
+    assert steps, "the stored grid gives no transient forcing"
+    # 40 years of months: the last step of the span sits at exactly 40 model years
+    assert all(abs(t - s * 40.0 / 479.0) < 1e-12 for (_, _, s), (t, _) in steps.items())
+    sums = {}
+    for (site, var, step), (_, value) in steps.items():
+        year, month = 1990 + step // 12, step % 12 + 1
+        if 2000 <= year <= 2020 and value is not None:
+            acc = sums.setdefault((site, var, month), [0.0, 0])
+            acc[0] += value
+            acc[1] += 1
+    clim = climate.site_forcing(cells, sites, n_years=1).collect()
+    got = {(r.site, r.variable, r.step % 12 + 1): r.value for r in clim}
+    assert set(got) >= set(sums)
+    for k, (total, n) in sums.items():
+        assert got[k] == pytest.approx(total / n, rel=1e-9)
