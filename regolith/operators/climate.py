@@ -175,16 +175,24 @@ def forcing_time_axis(cells: DataFrame, first_year: int = 1990, last_year: int =
 
 
 def seasonal_series(sites: DataFrame, n_years: int = 10, amplitude_fraction: float = 0.3,
-                    phase_day: float = 0.0, mean_scale: float = 1000.0) -> DataFrame:
-    """Synthetic sinusoidal soil-moisture forcing per site from its mean moisture.
-
-    ``value = mean + amplitude sin(2 pi (day - phase_day) / 365)`` with
-    ``day = (time mod 1) 365``; ``phase_day`` is the rising zero crossing.
+                    phase_day: float = 0.0, mean_scale: float = 1000.0, calendar: bool = False,
+                    start_date: str = "2000-01-01", column: str = "soilmoisture") -> DataFrame:
+    """Synthetic sinusoidal forcing per site from its mean (soil moisture by default).
+
+    ``value = mean + amplitude sin(2 pi (day - phase_day) / 365)``.  On model
+    time, ``day = (time mod 1) 365`` and ``phase_day`` is the rising zero
+    crossing.  With ``calendar``, step ``i`` is the month starting ``i``
+    months after ``start_date`` and ``day`` is its mid-month day of year
+    (``day_of_year + days_in_month / 2 - 0.5``), so leap years shift it.
     """
-    s = sites.select("site", (F.col("soilmoisture") * F.lit(mean_scale)).alias("mean"),
+    s = sites.select("site", (F.col(column) * F.lit(mean_scale)).alias("mean"),
                      F.explode(climatology_steps(n_years)).alias("step"))
     t = F.col("step") / F.lit(12.0)
-    day = F.pmod(t, F.lit(1.0)) * F.lit(365.0)
+    if calendar:
+        first = F.add_months(F.to_date(F.lit(start_date)), F.col("step"))
+        day = F.dayofyear(first) + F.dayofmonth(F.last_day(first)) / F.lit(2.0) - F.lit(0.5)
+    else:
+        day = F.pmod(t, F.lit(1.0)) * F.lit(365.0)
     val = F.col("mean") + F.lit(amplitude_fraction) * F.col("mean") * \
         F.sin(F.lit(2.0 * math.pi) * (day - F.lit(phase_day)) / F.lit(365.0))
     return s.select("site", F.col("step").cast("long").alias("step"), t.alias("time_yr"), val.alias("value"))

@@ -329,3 +329,16 @@ def test_select_series_by_site_and_control(spark):
     assert runs(sites=["site_001"], control=True) == ["1"]
     all_runs = series.select_series(rows, "flx_aq", ["ca"], "flx", 1.0, 10.0)
     assert all_runs.count() == 7 and all_runs.filter("time <= 1.0").count() == 0
+
+
+def test_seasonal_series_on_calendar_months(spark):
+    import math
+    sites = spark.createDataFrame([("s1", 0.2, 3.0)], "site string, soilmoisture double, qrun double")
+    got = {r.step: r.value for r in climate.seasonal_series(sites, n_years=5, calendar=True, phase_day=10.0).collect()}
+    mean, amp = 200.0, 60.0
+    # mid-month days: January 2000 is 1 + 15.5 - 0.5, February 2000 (a leap year) 32 + 14.5 - 0.5, March 2001 60 + 15.5 - 0.5
+    assert got[0] == approx(mean + amp * math.sin(2 * math.pi * (16.0 - 10.0) / 365.0))
+    assert got[1] == approx(mean + amp * math.sin(2 * math.pi * (46.0 - 10.0) / 365.0))
+    assert got[14] == approx(mean + amp * math.sin(2 * math.pi * (75.0 - 10.0) / 365.0))
+    runoff = climate.seasonal_series(sites, n_years=1, column="qrun", mean_scale=1.0).collect()
+    assert len(runoff) == 12 and runoff[0].value == approx(3.0)
