@@ -21,7 +21,9 @@ def build_session(app_name: str = "regolith", master: str | None = None,
 
     AQE is on so that shuffle partitions coalesce at run time and skewed
     join partitions (one long run holding a large share of all lines) are
-    split.  The web UI stays off.
+    split.  Without an explicit ``shuffle_partitions`` and with Spark's
+    default still in place, shuffles start at four partitions per core.  The
+    web UI stays off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -38,7 +40,13 @@ def build_session(app_name: str = "regolith", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not shuffle_partitions and spark.conf.get("spark.sql.shuffle.partitions") == "200":
+        # Spark's default of 200 would give partitions of hundreds of GB on a large
+        # ensemble; start from several per core and let adaptive execution coalesce
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(200, 4 * cores)))
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:

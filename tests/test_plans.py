@@ -10,7 +10,7 @@ from regolith.sources import manifests
 
 METRIC_JOBS = ["co2_budget", "alkalinity_budget", "cation_budget", "cation_total", "rock_dissolution", "cdr_estimate",
                "cdr_at_horizon", "dust_application", "align_dust_to_flux", "stitch_flux", "depth_running_mean",
-               "site_forcing", "base_saturation"]
+               "site_forcing", "base_saturation", "cdr_estimate_co2sp", "plot_terms", "series_overview"]
 
 
 def plan(df) -> str:
