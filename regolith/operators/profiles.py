@@ -28,7 +28,10 @@ def product_table(spark) -> DataFrame:
             continue
         seen.add(family)
         rows.append((family, product, unit))
-    return spark.createDataFrame(rows, "family string, product string, unit string")
+    # literal rows built in the JVM: no Python worker is started for a lookup table
+    entries = [F.struct(F.lit(f).alias("family"), F.lit(p).alias("product"), F.lit(u).cast("string").alias("unit"))
+               for f, p, u in rows]
+    return spark.range(1).select(F.inline(F.array(*entries)))
 
 
 def profile_units(profile_rows: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from regolith.sources import manifests
 
 METRIC_JOBS = ["co2_budget", "alkalinity_budget", "cation_budget", "cation_total", "rock_dissolution", "cdr_estimate",
                "cdr_at_horizon", "dust_application", "align_dust_to_flux", "stitch_flux", "depth_running_mean",
-               "site_forcing", "base_saturation", "cdr_estimate_co2sp", "plot_terms", "series_overview"]
+               "site_forcing", "base_saturation", "cdr_estimate_co2sp", "plot_terms", "series_overview",
+               "profile_units"]
 
 
 def plan(df) -> str:
@@ -21,6 +22,8 @@ def plan(df) -> str:
 def test_no_python_in_metric_jobs(spark, sf001, name):
     p = plan(getattr(jobs, name)(spark, sf001))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "FlatMapGroupsInPandas" not in p
+    # a table made from Python objects would start Python workers to decode its rows
+    assert "ExistingRDD" not in p
 
 
 def test_family_filter_is_pushed_to_the_scan(spark, sf001):
