@@ -108,11 +108,13 @@ def nearest_cell(sites: DataFrame, cells: DataFrame) -> DataFrame:
     Plain coordinate differences (no wrap-around, no great-circle
     distance).  ``has_cell`` tells whether the grid stores that pair.
     """
-    lat = _nearest_on_axis(sites, cells.select("lat"), "lat", "lat", 10.0).withColumnRenamed("cell", "cell_lat")
-    lon = _nearest_on_axis(sites, cells.select(wrapped_lon().alias("lon")), "lon", "lon", 10.0) \
-        .withColumnRenamed("cell", "cell_lon")
+    # the grid is read once into its distinct cells; both axes are derived from them
     pairs = cells.select(F.col("lat").alias("cell_lat"), wrapped_lon().alias("cell_lon")).distinct() \
         .withColumn("has_cell", F.lit(True))
+    lat = _nearest_on_axis(sites, pairs.select(F.col("cell_lat").alias("lat")), "lat", "lat", 10.0) \
+        .withColumnRenamed("cell", "cell_lat")
+    lon = _nearest_on_axis(sites, pairs.select(F.col("cell_lon").alias("lon")), "lon", "lon", 10.0) \
+        .withColumnRenamed("cell", "cell_lon")
     j = sites.select("site").join(lat, "site", "left").join(lon, "site", "left")
     return j.join(pairs, ["cell_lat", "cell_lon"], "left") \
         .select("site", "cell_lat", "cell_lon", F.coalesce("has_cell", F.lit(False)).alias("has_cell"))

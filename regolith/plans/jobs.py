@@ -28,6 +28,18 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     return manifests.clean_manifest(_t(spark, folder, "run_manifest"))
 
 
+def _stage(spark: SparkSession, df: DataFrame, name: str, sort_keys: list[str]) -> DataFrame:
+    """Write an intermediate table below the checkpoint folder and read it back.
+
+    The blocked ordered helpers read their input more than once, so chaining
+    them would re-scan and re-shuffle the source for every use; a stored
+    stage cuts that lineage (and survives the loss of executors).
+    """
+    path = fresh_dir(spark, name)
+    sinks.write_sorted(df, path, sort_keys)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- flux ingest
 
 def ingest_flux_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +94,9 @@ def rock_dissolution_dust(spark: SparkSession, folder: str) -> DataFrame:
     """Rock budgets with the applied dust of each run's dust file where it has one, rain otherwise."""
     rows = _t(spark, folder, "flux_rows")
     manifest = _manifest(spark, folder)
-    applied = series.dust_application(_t(spark, folder, "dust_series"), manifest)
-    aligned = series.align_dust_slots(applied, rows)
+    applied = _stage(spark, series.dust_application(_t(spark, folder, "dust_series"), manifest),
+                     "dust_enriched", ["run_dir", "time", "row_no"])
+    aligned = _stage(spark, series.align_dust_slots(applied, rows), "dust_aligned", ["run_dir", "time"])
     slots = series.manifest_for_runs(aligned, manifest).select("run_dir", "dustsp", "dustsp_2nd")
     return budgets.rock_dissolution(rows, _t(spark, folder, "species_props"), aligned.join(slots, "run_dir", "left"))
 
@@ -123,7 +136,9 @@ def scenario_difference(spark: SparkSession, folder: str, scenario_a: str = "fie
     rows = _t(spark, folder, "flux_rows")
     est = cdr.cdr_estimate(rows)
     scenario = run_dir_fields(F.col("run_dir"))["domain"] if by == "domain" else F.col("batch")
-    runs = series.manifest_for_runs(est, _manifest(spark, folder)) \
+    # the run list comes from a narrow scan of the soil CO2 lines, so the estimate is computed once
+    run_dirs = flux.lines(rows, "flx_gas", ["pco2"]).select("run_dir")
+    runs = series.manifest_for_runs(run_dirs, _manifest(spark, folder)) \
         .join(_manifest(spark, folder).select("batch", "row_no", "site"), ["batch", "row_no"], "left") \
         .withColumn("scenario", scenario) \
         .select("run_dir", "scenario", "site", "dustrate")
@@ -190,13 +205,12 @@ def series_overview(spark: SparkSession, folder: str) -> DataFrame:
 def dust_application(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched dust table (applied rates and cumulative totals), written for the rock budgets."""
     out = series.dust_application(_t(spark, folder, "dust_series"), _manifest(spark, folder))
-    path = fresh_dir(spark, "dust_enriched")
-    sinks.write_sorted(out, path, ["run_dir", "time", "row_no"])
-    return spark.read.parquet(path)
+    return _stage(spark, out, "dust_enriched", ["run_dir", "time", "row_no"])
 
 
 def align_dust_to_flux(spark: SparkSession, folder: str) -> DataFrame:
-    dust = series.dust_application(_t(spark, folder, "dust_series"), _manifest(spark, folder))
+    dust = _stage(spark, series.dust_application(_t(spark, folder, "dust_series"), _manifest(spark, folder)),
+                  "dust_enriched", ["run_dir", "time", "row_no"])
     return series.align_dust_to_flux(dust, _t(spark, folder, "flux_rows"))
 
 
