@@ -126,8 +126,16 @@ def families_present(profile_rows: DataFrame) -> set[str]:
     return {r.family for r in profile_lines(profile_rows).select("family").distinct().collect()}
 
 
+def has_depth_mean(product: str) -> bool:
+    """Whether a profile product has a soil-core depth mean (``<product>_depth_mean``).
+
+    ``soil_ph`` is a last-time profile, so it has none.
+    """
+    return product != "soil_ph" and any(p[0] == product and p[3] for p in PROFILE_PRODUCTS)
+
+
 def profile_products(profile_rows: DataFrame, products: Sequence[str] = ("all",),
-                     present: set[str] | None = None) -> dict[str, DataFrame]:
+                     present: set[str] | None = None, with_means: bool = True) -> dict[str, DataFrame]:
     """The chosen profile products of every run, by product name.
 
     Each product is its family's dense depth x time grid with the unit
@@ -136,6 +144,8 @@ def profile_products(profile_rows: DataFrame, products: Sequence[str] = ("all",)
     profile at the last time with pH.  ``"all"`` selects all sixteen; an
     unknown name is logged and skipped.  With ``present`` (see
     :func:`families_present`), products of absent families are skipped.
+    Without ``with_means`` the depth means are left out, for callers that
+    derive them from the stored grids (:func:`has_depth_mean`).
     """
     wanted = list(PRODUCT_NAMES) if "all" in products else list(products)
     table = {p[0]: p for p in PROFILE_PRODUCTS}
@@ -154,7 +164,7 @@ def profile_products(profile_rows: DataFrame, products: Sequence[str] = ("all",)
         unit_col = (F.when(F.col("variable").rlike(r"\[[^\]]*\]"), F.regexp_extract("variable", r"\[([^\]]*)\]", 1))
                     .otherwise(F.lit("NA")) if unit is None else F.lit(unit))
         out[name] = dense.withColumn("units", unit_col)
-        if with_mean:
+        if with_mean and with_means:
             out[f"{name}_depth_mean"] = depth_running_mean(dense)
         if family == PERCENT_CEC_FAMILY:
             out["base_saturation"] = base_saturation(profile_rows)

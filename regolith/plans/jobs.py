@@ -268,10 +268,15 @@ def profile_postprocess(spark: SparkSession, folder: str, products: tuple[str, .
     Returns one summary row per stored product with its row and run counts.
     """
     rows = _t(spark, folder, "profile_rows")
-    out = profiles.profile_products(rows, products, profiles.families_present(rows))
+    base = profiles.profile_products(rows, products, profiles.families_present(rows), with_means=False)
     root = fresh_dir(spark, "profile_products")
-    sinks.write_results(out, root, ("run_dir", "time", "depth"))
-    return _summaries(spark, root, out)
+    keys = ("run_dir", "time", "depth")
+    sinks.write_results(base, root, keys)
+    # depth means read the stored dense grids, so no grid is built twice
+    means = {f"{name}_depth_mean": profiles.depth_running_mean(spark.read.parquet(f"{root}/product={name}"))
+             for name in base if profiles.has_depth_mean(name)}
+    sinks.write_results(means, root, keys)
+    return _summaries(spark, root, {**base, **means})
 
 
 def _summaries(spark: SparkSession, root: str, products: dict[str, DataFrame]) -> DataFrame:

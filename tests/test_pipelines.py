@@ -58,3 +58,13 @@ def test_transient_forcing_averages_to_the_climatology(spark, sf001):
     assert set(got) >= set(sums)
     for k, (total, n) in sums.items():
         assert got[k] == pytest.approx(total / n, rel=1e-9)
+
+
+def test_profile_postprocess_stores_the_same_products(spark, sf001):
+    from regolith.operators import profiles
+    rows = spark.read.parquet(f"{sf001}/profile_rows.parquet")
+    direct = profiles.profile_products(rows, ["all"], profiles.families_present(rows))
+    summary = {r.product: r.n_rows for r in jobs.profile_postprocess(spark, sf001).collect()}
+    assert sorted(summary) == sorted(direct)
+    for name, df in direct.items():
+        assert summary[name] == df.count(), name
