@@ -52,3 +52,34 @@ def test_grid_written_by_variable_and_decade(spark, scratch):
     back = spark.read.parquet(path)
     assert sorted((r.decade, r.value) for r in back.collect()) == [(1990, pytest.approx(6.85)), (2000, pytest.approx(6.85))]
     assert os.path.isdir(os.path.join(path, "variable=TS", "decade=1990"))
+
+
+def test_manifest_csvs_with_their_own_headers(spark, scratch):
+    from regolith.sources import manifests
+
+    # made-up hand-edited manifests: different column orders, padding, quotes, NA, a short row
+    with open(os.path.join(scratch, "batch_a.csv"), "w") as fh:
+        fh.write("newrun_id,site,dustrate,dustsp,note\n 'r_1' ,site_001, 100.0 ,gbas,first\nr_2,site_002,NA,cc,\n")
+    with open(os.path.join(scratch, "batch_b.csv"), "w") as fh:
+        fh.write('dustsp,dustrate,newrun_id,add_secondary,site\n"cc",5e2,r_9,True,site_003\ngbas,1\n')
+    got = {(r.batch, r.row_no): r for r in manifests.read_manifest_csv(spark, os.path.join(scratch, "*.csv")).collect()}
+    assert sorted(got) == [("batch_a", 1), ("batch_a", 2), ("batch_b", 1), ("batch_b", 2)]
+    a1 = got[("batch_a", 1)]
+    assert (a1.newrun_id, a1.site, a1.dustrate, a1.dustsp, a1.extra) == ("r_1", "site_001", 100.0, "gbas", {"note": "first"})
+    assert got[("batch_a", 2)].dustrate is None and got[("batch_a", 2)].dustsp == "cc"
+    b1 = got[("batch_b", 1)]
+    assert (b1.newrun_id, b1.dustrate, b1.dustsp, b1.add_secondary, b1.site) == ("r_9", 500.0, "cc", True, "site_003")
+    b2 = got[("batch_b", 2)]
+    assert (b2.dustsp, b2.dustrate, b2.newrun_id, b2.site) == ("gbas", 1.0, None, None)
+
+
+def test_design_batch_csv_reads_back(spark, sf001):
+    from regolith.plans import jobs
+    from regolith.sources import manifests
+
+    stored = jobs.design_batch(spark, sf001)
+    # the CSV chunks sit beside the stored table of this run
+    root = stored.inputFiles()[0].split("/table/")[0]
+    back = manifests.read_manifest_csv(spark, f"{root}/csv/*/*/*.csv", r"batch=([^/]+)/")
+    assert back.count() == stored.count()
+    assert back.select("newrun_id").subtract(stored.select("newrun_id")).count() == 0
