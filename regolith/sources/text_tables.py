@@ -23,7 +23,7 @@ RUN_TREE_LAYOUT = r"^.*/([^/]+)/(?:flx|prof)/([^/]+)$"
 PARTITIONED_LAYOUT = r"^.*/run_dir=([^/]+)/file_name=([^/]+)/[^/]+$"
 
 
-def _decode(text: F.Column) -> F.Column:
+def decode_path(text: F.Column) -> F.Column:
     """Percent-decoding that keeps '+' (url_decode alone would turn it into a space)."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
@@ -49,14 +49,15 @@ def read_text_tables(spark: SparkSession, paths: str | list[str], layout: str =
     their text.
     """
     raw = spark.read.text(paths, wholetext=True) \
-        .select(_decode(F.col("_metadata.file_path")).alias("path"), "value")
-    if partitioned:
-        raw = raw.withColumn("path", _decode(F.col("path")))
+        .select(decode_path(F.col("_metadata.file_path")).alias("path"), "value")
     lines = F.filter(F.split(F.col("value"), "\n"), lambda s: F.trim(s) != "")
     split_ws = r"[ \t]+"
-    f = raw.select(F.regexp_extract("path", layout, 1).alias("run_dir"),
-                   F.regexp_extract("path", layout, 2).alias("file_name"),
-                   lines.alias("lines"))
+
+    def part(i):
+        # partition values are escaped in folder names: match first, then decode
+        v = F.regexp_extract("path", layout, i)
+        return decode_path(v) if partitioned else v
+    f = raw.select(part(1).alias("run_dir"), part(2).alias("file_name"), lines.alias("lines"))
     f = f.select("run_dir", "file_name",
                  unique_header(F.split(F.trim(F.col("lines")[0]), split_ws)).alias("header"),
                  F.posexplode(F.slice("lines", 2, 1 << 30)).alias("pos", "line"))

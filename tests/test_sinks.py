@@ -83,3 +83,31 @@ def test_design_batch_csv_reads_back(spark, sf001):
     back = manifests.read_manifest_csv(spark, f"{root}/csv/*/*/*.csv", r"batch=([^/]+)/")
     assert back.count() == stored.count()
     assert back.select("newrun_id").subtract(stored.select("newrun_id")).count() == 0
+
+
+def test_forcing_files_read_back(spark, scratch):
+    from regolith.sources import forcing
+
+    rows = spark.createDataFrame(
+        [("sc/1990-2020", "s1", "T_temp", "T(C)", i, i / 12.0, 10.0 + i * 0.123456789) for i in range(30)]
+        + [("sc/1990-2020", "s2", "q_temp", "runoff(mm/month)", 0, 0.0, -0.25)],
+        "scenario string, site string, variable string, label string, step long, time_yr double, value double")
+    path = os.path.join(scratch, "forcing")
+    sinks.write_forcing_files(sinks.forcing_lines(rows), path)
+    back = {(r.scenario, r.site, r.variable, r.step): r for r in forcing.read_forcing_files(spark, path).collect()}
+    assert len(back) == 31
+    for r in rows.collect():
+        b = back[(r.scenario, r.site, r.variable, r.step)]
+        assert b.header == f"# time(yr)\t{r.label}"
+        assert b.time_yr == pytest.approx(round(r.time_yr, 7), abs=1e-12)
+        assert b.value == pytest.approx(round(r.value, 7), abs=1e-12)
+    # the other header dialect, in a folder-per-site layout
+    os.makedirs(os.path.join(scratch, "plain", "site_9"))
+    with open(os.path.join(scratch, "plain", "site_9", "Wet_temp.in"), "w") as fh:
+        fh.write("# time(yr) / moisture(mm/m)\n0.0  250.5\n0.0833333 251\n")
+    plain = forcing.read_forcing_files(spark, os.path.join(scratch, "plain", "*", "*.in"),
+                                       r"^.*/(plain)/([^/]+)/([^/]+)\.in$", partitioned=False)
+    ok, bad = forcing.scan_forcing(plain)
+    assert bad.count() == 0
+    assert [(r.site, r.variable, r.label, r.step, r.value) for r in ok.orderBy("step").collect()] == [
+        ("site_9", "Wet_temp", "moisture_mm_m", 0, 250.5), ("site_9", "Wet_temp", "moisture_mm_m", 1, 251.0)]
