@@ -437,6 +437,11 @@ def chunk_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return chunks
 
 
+def pick_run_dirs(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten run directories of every batch in name order."""
+    return quality.pick_run_dirs(_t(spark, folder, "run_files"))
+
+
 def pick_runs(spark: SparkSession, folder: str) -> DataFrame:
     return design.pick_runs(_t(spark, folder, "run_manifest"))
 

@@ -102,3 +102,18 @@ def test_stitch_numbering_matches_brute_force(spark, block_rows):
     want = {(p, y + t) for p, (y, _, t) in enumerate(ordered, start=1)}
     assert len(got) == len(want)
     assert {(r.row_no, r.time) for r in got} == want
+
+
+def test_pick_run_dirs_by_name_order(spark):
+    from regolith.operators import quality
+
+    # made-up run tree: names sharing long prefixes, a second batch, a file and a deeper folder
+    names = [f"basalt000x1_site_{i:03d}_app-1p0_gbas_field_tau15p0" for i in random.Random(4).sample(range(500), 60)]
+    rows = [(f"runs/b1/{n}", True) for n in names] + [("runs/b2/zz_cc_lab_tau1p0", True), ("runs/b2/aa_cc_lab_tau1p0", True),
+                                                      ("runs/b1/notes.txt", False), ("runs/b1/x/flx", True)]
+    files = spark.createDataFrame(rows, "path string, is_dir boolean")
+    got = {(r.batch, r.position): r.run_dir
+           for r in quality.pick_run_dirs(files, positions=[1, 2, 7, 60], prefix_chars=18).collect()}
+    ordered = sorted(names)
+    assert got == {("b1", 1): ordered[0], ("b1", 2): ordered[1], ("b1", 7): ordered[6], ("b1", 60): ordered[59],
+                   ("b2", 1): "aa_cc_lab_tau1p0", ("b2", 2): "zz_cc_lab_tau1p0"}
