@@ -73,7 +73,7 @@ def test_repeated_header_names_keep_the_first_column(spark, scratch):
     got = flux.select(F.map_keys("terms").alias("k"), "terms").first()
     assert got.k == ["tflx", "adv", "cc", "gbas", "cc#2", "cc#3"]
     assert got.terms["cc"] == -2.0 and got.terms["cc#3"] == -1000.0
-    # the repeats stay out of the budget: the contract's example values come back
+    # the repeats stay out of the budget: the worked cation example's values come back
     ca = budgets.cation_budget(flux, species(spark)).first()
     assert (ca.noncarb_source, ca.carb_source) == (-4.0, -2.0)
     assert ca.co2pot_tot == pytest.approx(4.401)
