@@ -147,23 +147,25 @@ def scenario_difference(spark: SparkSession, folder: str, scenario_a: str = "fie
 
 def flux_postprocess(spark: SparkSession, folder: str,
                      products: tuple[str, ...] = ("co2", "alkalinity", "cation", "cation_total", "rock"),
-                     feedstocks: tuple[str, ...] | None = None) -> DataFrame:
+                     feedstocks: tuple[str, ...] | None = None, convert_units: bool = True) -> DataFrame:
     """Any subset of the flux budgets for all runs, stored as one partitioned result table.
 
     The lines are staged once (names parsed, repeated lines removed,
     partitioned by family) and every product reads only its family's part of
-    that staging.  Returns a summary row per product.
+    that staging.  Without ``convert_units`` the CO2, alkalinity and cation
+    products are in g/m2 rather than t/ha (rock budgets stay in t/ha).
+    Returns a summary row per product.
     """
     staged = flux.stage_lines(_t(spark, folder, "flux_rows"), fresh_dir(spark, "flux_lines"))
     rows = spark.read.parquet(staged)
     props = _t(spark, folder, "species_props")
     out: dict[str, DataFrame] = {}
     if "co2" in products:
-        out["co2"] = budgets.co2_budget(rows)
+        out["co2"] = budgets.co2_budget(rows, convert_units)
     if "alkalinity" in products:
-        out["alkalinity"] = budgets.alkalinity_budget(rows)
+        out["alkalinity"] = budgets.alkalinity_budget(rows, convert_units)
     if "cation" in products or "cation_total" in products:
-        per = budgets.cation_budget(rows, props)
+        per = budgets.cation_budget(rows, props, convert_units)
         if "cation" in products:
             out["cation"] = per.select(*budgets.CATION_BUDGET_COLUMNS)
         if "cation_total" in products:

@@ -342,3 +342,17 @@ def test_seasonal_series_on_calendar_months(spark):
     assert got[14] == approx(mean + amp * math.sin(2 * math.pi * (75.0 - 10.0) / 365.0))
     runoff = climate.seasonal_series(sites, n_years=1, column="qrun", mean_scale=1.0).collect()
     assert len(runoff) == 12 and runoff[0].value == approx(3.0)
+
+
+def test_budgets_without_unit_conversion(spark):
+    terms = {"dif": 8.0, "tflx": 1.0, "adv": 3.0, "g2": -10.0, "cc": -2.0}
+    rows = h.flux(spark, [(RUN, "flx_gas-pco2.txt", 1, 2.0, terms), (RUN, "int_flx_gas-pco2.txt", 1, 2.0, terms)])
+    got = {r.flx_type: r for r in budgets.co2_budget(rows, convert_units=False).collect()}
+    assert got["flx"].co2flx_dif == approx(352.08) and got["flx"].units == "g m-2 yr-1"
+    assert got["int_flx"].co2flx_dif == approx(2 * 352.08) and got["int_flx"].units == "g m-2"
+    ca = h.flux(spark, [(RUN, "flx_aq-ca.txt", 1, 1.0, {"tflx": 1.0, "adv": 5.0, "gbas": -4.0, "cc": -2.0})])
+    r = budgets.cation_budget(ca, h.species(spark), convert_units=False).first()
+    assert (r.co2pot_adv, r.co2pot_tot) == (approx(352.08), approx(440.1))
+    alk = h.flux(spark, [(RUN, "flx_co2sp-ALK.txt", 1, 1.0, {"adv": 1.0, "tflx": 0.0})])
+    a = budgets.alkalinity_budget(alk, convert_units=False).first()
+    assert (a.co2pot_adv_sil, a.co2pot_adv_cc) == (approx(88.02), approx(44.01))
