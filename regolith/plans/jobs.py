@@ -418,7 +418,9 @@ def design_site_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def add_control_runs(spark: SparkSession, folder: str) -> DataFrame:
-    d = design.default_sweep(_t(spark, folder, "sites")).select("row_no", "site", "dustrate", "dustrad")
+    # the sweep is stored once: the control placement reads it several times
+    d = _stage(spark, design.default_sweep(_t(spark, folder, "sites")).select("row_no", "site", "dustrate", "dustrad"),
+               "design_sweep", ["row_no"])
     return design.add_control_runs(d).select("row_no", "site", "dustrate", "dustrad", "is_control")
 
 
