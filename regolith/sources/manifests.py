@@ -70,7 +70,9 @@ def read_manifest_csv(spark: SparkSession, paths: str | list[str], batch_pattern
     that does not convert is NULL, and so are the missing cells of a short
     row.  Other columns stay as text in ``extra``.
     """
-    raw = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
+    # a byte-order mark left by some editors would otherwise become part of the first column's name
+    raw = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), F.regexp_replace("value", "^\ufeff", "").alias("value"))
     lines = F.filter(F.split(F.col("value"), r"\r?\n"), lambda t: F.trim(t) != "")
 
     def cells(text):

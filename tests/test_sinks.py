@@ -60,7 +60,7 @@ def test_manifest_csvs_with_their_own_headers(spark, scratch):
     # made-up hand-edited manifests: different column orders, padding, quotes, NA, a short row
     with open(os.path.join(scratch, "batch_a.csv"), "w") as fh:
         fh.write("newrun_id,site,dustrate,dustsp,note\n 'r_1' ,site_001, 100.0 ,gbas,first\nr_2,site_002,NA,cc,\n")
-    with open(os.path.join(scratch, "batch_b.csv"), "w") as fh:
+    with open(os.path.join(scratch, "batch_b.csv"), "w", encoding="utf-8-sig") as fh:  # with a byte-order mark
         fh.write('dustsp,dustrate,newrun_id,add_secondary,site\n"cc",5e2,r_9,True,site_003\ngbas,1\n')
     got = {(r.batch, r.row_no): r for r in manifests.read_manifest_csv(spark, os.path.join(scratch, "*.csv")).collect()}
     assert sorted(got) == [("batch_a", 1), ("batch_a", 2), ("batch_b", 1), ("batch_b", 2)]
