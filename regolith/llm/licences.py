@@ -8,6 +8,7 @@ length alone rules a template out are not compared with it.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,25 @@ def template_pairs(text: str) -> list[str]:
     return sorted({" ".join(p) for p in zip(words, words[1:])})
 
 
+def telling_words(templates: list[list[str]], min_dice: float) -> list[str]:
+    """Words of which every text that reaches ``min_dice`` with some template holds at least one.
+
+    Such a text has at least the share d / (2 - d) of the template's pairs, so
+    it cannot do without all pairs of a set that makes up more than the rest.
+    Long words shared by many templates are taken first.
+    """
+    words = [{w for pair in pairs for w in pair.split(" ")} for pairs in templates]
+    use = {w: sum(w in some for some in words) for some in words for w in some}
+    chosen: set[str] = set()
+    for pairs, some in zip(templates, words):
+        spare = len(pairs) * (1 - min_dice / (2 - min_dice)) + 1e-9
+        for word in sorted(some, key=lambda w: (w not in chosen, len(w) < 2, len(w) < 5, -use[w], w)):
+            if sum(not chosen.isdisjoint(pair.split(" ")) for pair in pairs) > spare:
+                break
+            chosen.add(word)
+    return sorted(chosen)
+
+
 def _pairs(words: Column) -> Column:
     pairs = F.transform(F.sequence(F.lit(1), F.size(words) - 1),
                         lambda i: F.concat(F.element_at(words, i), F.lit(" "), F.element_at(words, i + 1)))
@@ -81,22 +101,27 @@ def find_licences(docs: DataFrame, min_dice: float = MIN_DICE, templates: list[t
                                  for name, pairs in known])
     # words of at least one letter, so a text with few characters has few pairs
     least_length = int(min(sizes) * ratio) * 2 + 1
-    words = lambda text: F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
     longest = max(sizes) / ratio + 1
+    words = lambda text: F.array_remove(F.split(text, "[^a-z0-9]+"), "")
 
     def compare(pairs: Column) -> Column:
-        n = F.size(pairs)
-        fits = F.filter(templates_column, lambda t: (F.size(t["pairs"]) >= n * ratio) & (F.size(t["pairs"]) * ratio <= n))
-        scored = F.transform(fits, lambda t: F.struct(
-            t["licence"].alias("licence"), (2.0 * F.size(F.array_intersect(t["pairs"], pairs)) / (F.size(t["pairs"]) + n)).alias("dice")))
+        fits = F.filter(templates_column, lambda t: (F.size(t["pairs"]) >= F.size(pairs) * ratio)
+                        & (F.size(t["pairs"]) * ratio <= F.size(pairs)))
+        scored = F.transform(fits, lambda t: F.struct(t["licence"].alias("licence"), (
+            2.0 * F.size(F.array_intersect(t["pairs"], pairs)) / (F.size(t["pairs"]) + F.size(pairs))).alias("dice")))
         return F.filter(scored, lambda s: s["dice"] >= min_dice)
 
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), r"\r?\n|\r"), lambda line: F.length(line) >= least_length)
-    listed = F.transform(lines, words)
+    def telling(text: Column) -> Column:
+        return reduce(lambda a, b: a | b, [F.contains(text, F.lit(w)) for w in telling_words([p for _, p in known], min_dice)])
+
+    lowered = docs.select("doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+    lines = F.filter(F.split("text", r"[\r\n]+"), lambda line: (F.length(line) >= least_length) & telling(line))
     # the whole text counts beside its lines, since a licence may run over several
-    listed = F.concat(listed, F.array(words(F.coalesce("text", F.lit("")))))
+    listed = F.concat(F.transform(lines, words), F.array(words(F.col("text"))))
     near = F.filter(listed, lambda w: (F.size(w) > min(sizes) * ratio) & (F.size(w) <= 2 * longest))
-    found = docs.select("doc_id", F.flatten(F.transform(near, lambda w: compare(_pairs(w)))).alias("found"))
+    # pairs are made once per text, as an array that the comparison then only refers to
+    matches = F.flatten(F.transform(F.transform(near, _pairs), compare))
+    found = lowered.select("doc_id", F.when(telling(F.col("text")), matches).otherwise(F.array().cast(kind)).alias("found"))
     names = F.array_sort(F.array_distinct(F.transform("found", lambda s: s["licence"])))
     best = F.transform(names, lambda name: F.struct(name.alias("licence"), F.array_max(F.transform(
         F.filter("found", lambda s: s["licence"] == name), lambda s: s["dice"])).alias("dice")))
