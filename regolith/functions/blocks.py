@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regolith.session import fresh_dir
+
 UNBOUNDED = Window.unboundedPreceding
 
 
@@ -125,14 +127,19 @@ def asof_neighbors(targets: DataFrame, points: DataFrame, keys: Sequence[str], x
 def global_position(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:
     """1-based position of each row of ``df`` in ``order`` over the whole table.
 
-    Rows are range-partitioned on the order, numbered within each partition,
-    and shifted by the row counts of the earlier partitions (one small row
-    per partition).  ``order`` should identify rows uniquely.
+    Rows are range-partitioned on the order and stored once with their
+    partition number; each partition is then numbered and shifted by the row
+    counts of the earlier ones (one small row per partition).  Both steps read
+    the stored rows: range bounds come from a sample, so computing the
+    partitions twice could place rows differently.  ``order`` should identify
+    rows uniquely.
     """
-    ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
+    path = fresh_dir(df.sparkSession, "ordered")
+    df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     w = Window.partitionBy("__pid").orderBy(*order)
     local = ranged.withColumn("__lpos", F.row_number().over(w))
-    counts = local.groupBy("__pid").agg(F.max("__lpos").alias("__n"))
+    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     w_parts = Window.orderBy("__pid").rowsBetween(UNBOUNDED, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(w_parts), F.lit(0)).alias("__off"))
     joined = local.join(offsets, "__pid")

@@ -10,7 +10,7 @@ e AS (SELECT run_dir, flx_type, row_no, time,
         (-d_dif + d_adv * (1.0 - 0.0)) * half * (CAST(44.01 AS DOUBLE) * CAST(0.01 AS DOUBLE)) AS m_cdr, d_adv * (1.0 - 0.0) * half * (CAST(44.01 AS DOUBLE) * CAST(0.01 AS DOUBLE)) AS m_cdr_adv FROM c),
 p AS (SELECT run_dir, time, arg_min(m_cdr, row_no) AS m FROM e WHERE flx_type = 'int_flx' GROUP BY run_dir, time),
 q AS (SELECT run_dir, time, m * time AS total FROM p WHERE m IS NOT NULL),
-h AS (SELECT run_dir, horizon FROM (SELECT DISTINCT run_dir FROM q), (VALUES (1.0), (5.0), (10.0), (15.0)) t(horizon)),
+h AS (SELECT run_dir, horizon FROM (SELECT DISTINCT run_dir FROM p), (VALUES (1.0), (5.0), (10.0), (15.0)) t(horizon)),
 nb AS (SELECT h.run_dir, h.horizon,
          (SELECT max_by({'t': time, 'v': total}, time) FROM q WHERE q.run_dir = h.run_dir AND q.time <= h.horizon) AS lo,
          (SELECT min_by({'t': time, 'v': total}, time) FROM q WHERE q.run_dir = h.run_dir AND q.time >= h.horizon) AS hi,

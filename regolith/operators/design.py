@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regolith.functions import blocks
 from regolith.functions.constants import CO2_G_PER_MOL_ROCK
-from regolith.functions.names import decimal_text, p_text
+from regolith.functions.names import p_text
 
 POTENTIAL_CATIONS = ("ca", "mg", "na", "k")
 
@@ -249,7 +249,7 @@ def resolve_params(manifest_clean: DataFrame, defaults: Mapping[str, str] | None
     """Every run's parameters: manifest overrides on the defaults, typed.
 
     ``defaults`` maps each parameter to its default text; manifest columns
-    without a default are dropped.  A value ``True``/``False`` is a boolean,
+    without a default are dropped.  A value ``True``/``False`` in any case is a boolean,
     one that reads as a number (``2.`` included) a number, anything else
     text.  One row per run and parameter: ``batch, row_no, key, value,
     kind, is_override, as_bool, as_number``.  Built by one explode per
@@ -264,14 +264,11 @@ def resolve_params(manifest_clean: DataFrame, defaults: Mapping[str, str] | None
     e = manifest_clean.select("batch", "row_no", F.explode(F.array(*entries)).alias("kv"))
     given, default = F.col("kv.given"), F.col("kv.default")
     v = F.coalesce(given, default)
-    is_bool = v.isin("True", "False")
+    # a manifest's boolean columns read as true and false, parameter files write True and False
+    is_bool = F.lower(v).isin("true", "false")
     is_num = v.rlike(NUMBER_TEXT_RE) | v.rlike(TRAILING_POINT_RE)
     kind = F.when(is_bool, F.lit("bool")).when(is_num, F.lit("number")).otherwise(F.lit("text"))
     return e.select("batch", "row_no", F.col("kv.key").alias("key"), v.alias("value"), kind.alias("kind"),
                     given.isNotNull().alias("is_override"),
-                    F.when(is_bool, v == "True").alias("as_bool"),
+                    F.when(is_bool, F.lower(v) == "true").alias("as_bool"),
                     F.when(is_num, v.try_cast("double")).alias("as_number"))
-
-
-def format_duration(duration: F.Column) -> F.Column:
-    return decimal_text(duration)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from regolith.functions.names import run_dir_fields
 from regolith.operators import budgets, cdr, climate, design, profiles, quality, series, stitch
-from regolith.session import fresh_dir
+from regolith.session import fresh_dir, lasting_dir
 from regolith.sources import catalog, flux, forcing, manifests, records, sinks
 from regolith.sources import profiles as profile_source
 from regolith.sources.tables import read_table, table_path
@@ -51,10 +51,15 @@ def ingest_flux_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def incremental_flux_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the stored flux files into the long table and return it once drained."""
-    target = fresh_dir(spark, "flux_stream")
-    q = flux_ingest.start_ingest(spark, table_path(folder, "flux_rows"), target, f"{target}_checkpoint")
+def incremental_flux_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stream the stored flux files into the long table and return it once drained.
+
+    Table and progress stay in ``out``, by default one folder per source, so
+    a later call takes only files that have arrived since.
+    """
+    source = table_path(folder, "flux_rows")
+    target = out or lasting_dir(spark, "flux_stream", source)
+    q = flux_ingest.start_ingest(spark, source, target, f"{target}_checkpoint")
     q.awaitTermination()
     return flux_ingest.read_ingested(spark, target)
 
@@ -121,28 +126,16 @@ def cdr_vs_potential(spark: SparkSession, folder: str) -> DataFrame:
     return cdr.cdr_vs_potential(_t(spark, folder, "flux_rows"), _manifest(spark, folder))
 
 
-def scenario_difference(spark: SparkSession, folder: str, scenario_a: str = "field",
-                        scenario_b: str = "lab", by: str = "domain") -> DataFrame:
-    """CDR of one scenario minus another for matching site, rate and time.
-
-    Runs are described by the manifest row their directory belongs to
-    (site, application rate).  ``by='domain'`` takes a run's domain as its
-    scenario, so the default compares the field and lab twins of every
-    design point; ``by='batch'`` takes its manifest batch, so two batches run
-    under different fertiliser settings are compared by naming them.
-    """
-    if by not in ("domain", "batch"):
-        raise ValueError(f"unknown scenario column {by!r}")
-    rows = _t(spark, folder, "flux_rows")
-    est = cdr.cdr_estimate(rows)
-    scenario = run_dir_fields(F.col("run_dir"))["domain"] if by == "domain" else F.col("batch")
+def scenario_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """CDR under each fertiliser rate minus CDR under the lowest, for otherwise equal runs."""
+    rows, manifest = _t(spark, folder, "flux_rows"), _manifest(spark, folder)
     # the run list comes from a narrow scan of the soil CO2 lines, so the estimate is computed once
     run_dirs = flux.lines(rows, "flx_gas", ["pco2"]).select("run_dir")
-    runs = series.manifest_for_runs(run_dirs, _manifest(spark, folder)) \
-        .join(_manifest(spark, folder).select("batch", "row_no", "site"), ["batch", "row_no"], "left") \
-        .withColumn("scenario", scenario) \
-        .select("run_dir", "scenario", "site", "dustrate")
-    return cdr.scenario_difference(est, runs, scenario_a, scenario_b)
+    runs = series.manifest_for_runs(run_dirs, manifest).select(
+        "run_dir", "batch", "row_no", "dustrate", "dustsp", F.col("dustrate_2nd").alias("fert_rate")) \
+        .join(manifest.select("batch", "row_no", "site", "dustrad").dropDuplicates(["batch", "row_no"]), ["batch", "row_no"]) \
+        .withColumn("domain", run_dir_fields(F.col("run_dir"))["domain"])
+    return cdr.scenario_difference(_stage(spark, cdr.cdr_estimate(rows), "cdr", ["run_dir", "time"]), runs)
 
 
 def flux_postprocess(spark: SparkSession, folder: str,
@@ -432,12 +425,15 @@ def duplicate_run_ids(spark: SparkSession, folder: str) -> DataFrame:
     return design.duplicate_run_ids(_manifest(spark, folder))
 
 
-def chunk_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Chunk labels of every manifest row; each chunk is written as its own manifest CSV."""
+def chunk_manifest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Chunk labels of every manifest row; each chunk is written as its own manifest CSV.
+
+    The files go to ``out``, which must not exist yet, by default to a new folder.
+    """
     m = _t(spark, folder, "run_manifest")
     chunks = design.chunk_manifest(m)
     full = manifests.clean_manifest(m).join(chunks, ["batch", "row_no"])
-    sinks.write_manifests(full.drop("chunk", "n_chunks"), fresh_dir(spark, "manifest_chunks"))
+    sinks.write_manifests(full.drop("chunk", "n_chunks"), out or fresh_dir(spark, "manifest_chunks"))
     return chunks
 
 

@@ -9,6 +9,7 @@ other and nothing ever has to be deleted.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -76,21 +77,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/regolith/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python code."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder where a job keeps what it derives from ``source``; the same on every call.
 
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked through Hadoop so any file system works."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    For jobs that continue where an earlier run stopped.
+    """
+    digest = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/regolith/{name}/{digest}"
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

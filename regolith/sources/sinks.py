@@ -75,7 +75,7 @@ def forcing_lines(forcing: DataFrame, labels: DataFrame | None = None) -> DataFr
 
     ``forcing`` has ``scenario, site, variable, step, time_yr, value`` and a
     raw ``label`` per series (or ``labels`` supplies it).  Lines follow step
-    order; numbers are rounded half away from zero.
+    order; numbers are rounded half away from zero and a missing one is ``NaN``.
     """
     from regolith.functions import blocks
 
@@ -85,7 +85,8 @@ def forcing_lines(forcing: DataFrame, labels: DataFrame | None = None) -> DataFr
     body = blocks.position(body, keys, ["step"], "__blk", "line_no")
 
     def fmt(c):
-        return F.format_string("%.7f", F.round(c, 7))
+        # a missing number stays numeric for readers that expect two number columns
+        return F.when(c.isNull(), F.lit("NaN")).otherwise(F.format_string("%.7f", F.round(c, 7)))
     lines = body.select(*keys, F.col("line_no").cast("long"),
                         F.concat_ws("\t", fmt(F.col("time_yr")), fmt(F.col("value"))).alias("line"))
     lab = labels if labels is not None else forcing.select(*keys, "label").distinct()

@@ -10,7 +10,8 @@ twice) are dropped with an anti-join against earlier batches, read only
 from the buckets the batch touches: a batch lists and reads a small slice
 of the table however many batches came before.  The stream's checkpoint
 records which files were taken, so a restarted job resumes where it
-stopped.
+stopped.  Lines whose file or directory name fits no pattern are kept in
+``<target>_rejects`` with the reason.
 """
 
 from __future__ import annotations
@@ -31,7 +32,10 @@ def _bucket() -> F.Column:
 
 def _batch_writer(spark: SparkSession, target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed, _ = flux.ingest(batch)
+        parsed, rejects = flux.ingest(batch)
+        # a replayed batch replaces its own rejects, like its lines below
+        rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{target}_rejects")
         staged = parsed.withColumn("bucket", _bucket()).persist()
         try:
             # at most N_BUCKETS small integers: the hash buckets this batch touches

@@ -117,3 +117,17 @@ def test_pick_run_dirs_by_name_order(spark):
     ordered = sorted(names)
     assert got == {("b1", 1): ordered[0], ("b1", 2): ordered[1], ("b1", 7): ordered[6], ("b1", 60): ordered[59],
                    ("b2", 1): "aa_cc_lab_tau1p0", ("b2", 2): "zz_cc_lab_tau1p0"}
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_global_position_of_many_rows_with_other_columns(spark, coalesce):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, coalesce)
+    try:
+        n = 300_000
+        df = spark.range(n).select(((F.col("id") * 7919) % n).alias("site"), F.rand(1).alias("x"), F.uuid().alias("y"))
+        got = blocks.global_position(df, ["site"], "pos")
+        assert got.agg(F.count("*"), F.count_if(F.col("pos") == F.col("site") + 1)).first()[:] == (n, n)
+    finally:
+        spark.conf.set(key, before)

@@ -260,25 +260,24 @@ def test_stitched_integrals_add_earlier_segments(spark):
     assert got == [(1.0, 3.0), (2.0, 8.0), (3.0, 13.0)]
 
 
-def test_scenario_difference_matches_brute_force(spark):
-    # made-up CDR rows of runs in two scenarios; r3 is a second run of the same design point in A
-    est = [("r1", "int_flx", 1.0, 2.0), ("r1", "int_flx", 2.0, 5.0), ("r3", "int_flx", 1.0, 4.0),
-           ("r2", "int_flx", 1.0, 0.5), ("r2", "int_flx", 2.0, 1.0), ("r2", "int_flx", 3.0, 9.0),
-           ("c1", "int_flx", 1.0, 7.0), ("c2", "int_flx", 1.0, 1.0), ("r4", "int_flx", 1.0, 3.0)]
-    runs = [("r1", "A", "s1", 100.0), ("r3", "A", "s1", 100.0), ("r2", "B", "s1", 100.0),
-            ("c1", "A", "s1", 0.0), ("c2", "B", "s1", 0.0), ("r4", "B", "s2", 100.0)]
-    e = spark.createDataFrame(est, "run_dir string, flx_type string, time double, cdr double")
-    r = spark.createDataFrame(runs, "run_dir string, scenario string, site string, dustrate double")
-    got = {(x.site, x.dustrate, x.time): x.difference for x in cdr.scenario_difference(e, r, "A", "B").collect()}
-    want = {}
-    info = {run: (sc, site, rate) for run, sc, site, rate in runs}
-    for key in {(info[run][1], info[run][2], t) for run, _, t, _ in est if info[run][2] != 0}:
-        a = [v for run, _, t, v in est if (info[run][1], info[run][2], t) == key and info[run][0] == "A"]
-        b = [v for run, _, t, v in est if (info[run][1], info[run][2], t) == key and info[run][0] == "B"]
-        if a and b:
-            want[key] = sum(a) / len(a) - sum(b) / len(b)
-    assert got == {k: approx(v) for k, v in want.items()}
-    assert got[("s1", 100.0, 1.0)] == approx(2.5)
+def test_scenario_difference_interpolates_and_never_mixes_runs(spark):
+    e = spark.createDataFrame(
+        [("low", "int_flx", 1, 1.0, 10.0), ("low", "int_flx", 2, 3.0, 30.0), ("high", "int_flx", 1, 2.0, 50.0),
+         ("high", "int_flx", 2, 4.0, 90.0), ("coarse", "int_flx", 1, 2.0, 7.0), ("lab", "int_flx", 1, 2.0, 8.0)],
+        "run_dir string, flx_type string, row_no bigint, time double, cdr double")
+    r = spark.createDataFrame(
+        [("low", "s", 100.0, "gbas", 10, "field", 0.0), ("high", "s", 100.0, "gbas", 10, "field", 5.0),
+         ("coarse", "s", 100.0, "gbas", 99, "field", 5.0), ("lab", "s", 100.0, "gbas", 10, "lab", 5.0)],
+        "run_dir string, site string, dustrate double, dustsp string, dustrad bigint, domain string, fert_rate double")
+    got = [(x.time, x.value_a, x.value_b, x.difference) for x in cdr.scenario_difference(e, r).collect()]
+    # 20 lies half way between the lower run's 10 and 30; year 4 is outside its range
+    assert got == [(2.0, 50.0, 20.0, 30.0)]
+
+
+def test_manifest_booleans_resolve_to_booleans(spark):
+    m = spark.createDataFrame([("b", 1, True)], "batch string, row_no bigint, add_secondary boolean")
+    row = design.resolve_params(m, {"add_secondary": "False"}).first()
+    assert (row.kind, row.as_bool, row.is_override) == ("bool", True, True)
 
 
 def test_cdr_from_carbonate_species_files(spark):

@@ -2,8 +2,11 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from regolith.plans import jobs
 from regolith.sources import flux
 from regolith.streaming import flux_ingest
 
@@ -55,3 +58,16 @@ def test_replayed_batch_replaces_its_own_output(spark, sf001, scratch):
     long, _ = flux.ingest(rows)
     want = sorted(tuple(r) for r in long.select(*flux.LONG_COLUMNS).collect())
     assert _collect(spark, target) == want
+
+
+def test_ingest_job_resumes_and_chunks_refuse_to_overwrite(spark, sf001, scratch):
+    out = f"{scratch}/flux"
+    first = jobs.incremental_flux_ingest(spark, sf001, out).count()
+    assert first > 0
+    assert jobs.incremental_flux_ingest(spark, sf001, out).count() == first
+    with open(f"{out}_checkpoint/commits/0"):
+        assert not os.path.exists(f"{out}_checkpoint/commits/1")  # the second call found nothing new
+    assert os.path.isdir(f"{out}_rejects")
+    jobs.chunk_manifest(spark, sf001, f"{scratch}/chunks")
+    with pytest.raises(AnalysisException):
+        jobs.chunk_manifest(spark, sf001, f"{scratch}/chunks")
