@@ -81,22 +81,43 @@ def _slices(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, names, (_smallest_in_windows(ranked, HALF + 1) & low).astype(np.int64) + first
 
 
+def _shared_slices(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first position, names, picks, positions, surroundings) of the slices, alike positions joined.
+
+    Positions of a slice with the same name and the same surroundings meet the
+    same fate, so the first of them is picked in place of the others.  A text
+    that repeats one line thousands of times then adds one row to the line's
+    name.  ``positions`` are those still picked, ``surroundings`` the names of
+    the HALF bytes on either side of each.
+    """
+    for first, names, picks in _slices(text):
+        new = np.r_[True, picks[1:] != picks[:-1]]
+        at = picks[new]
+        i = at - first
+        # zeros stand for missing bytes, so the number of real ones is part of the name
+        edge = np.minimum(at, HALF) * SPAN + np.minimum(len(text) - at - HALF, HALF)
+        name, around = names[i + HALF], _mix(_mix(names[i] + edge.astype(np.uint64)) + names[i + SPAN])
+        order = np.argsort(name, kind="stable")
+        if (name[order[1:]] == name[order[:-1]]).any():
+            order = np.lexsort((around, name))
+            name, beside = name[order], around[order]
+            leads = np.r_[True, (name[1:] != name[:-1]) | (beside[1:] != beside[:-1])]
+            lead = np.empty_like(order)
+            lead[order] = order[leads][np.cumsum(leads) - 1]
+            picks = at[lead][np.cumsum(new) - 1]
+            kept = np.sort(order[leads])
+            at, around = at[kept], around[kept]
+        yield first, names, picks, at, around
+
+
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The picked positions of each text with their name and the name of their surroundings."""
     for batch in batches:
         out: list[list[np.ndarray]] = [[], [], [], [], []]
         held = 0
         for doc, row, text in zip(batch["doc"].to_pylist(), batch["row"].to_pylist(), batch["text"]):
-            text = text.as_py()
-            before = -1
-            for first, names, picks in _slices(text):
-                at = picks[np.r_[picks[0] != before, picks[1:] != picks[:-1]]]
-                before = picks[-1]
-                i = at - first
-                # zeros stand for missing bytes, so the number of real ones is part of the name
-                edge = np.minimum(at, HALF) * SPAN + np.minimum(len(text) - at - HALF, HALF)
-                around = _mix(_mix(names[i] + edge.astype(np.uint64)) + names[i + SPAN])
-                for o, v in zip(out, (names[i + HALF], around, np.full(len(at), doc), np.full(len(at), row), at)):
+            for first, names, _, at, around in _shared_slices(text.as_py()):
+                for o, v in zip(out, (names[at - first + HALF], around, np.full(len(at), doc), np.full(len(at), row), at)):
                     o.append(v.view(np.int64))
                 held += len(at)
             if held > 500_000:
@@ -182,7 +203,7 @@ def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             text = text.as_py()
             flags = _flags(marks, len(text))
-            for first, names, picks in _slices(text):
+            for first, names, picks, _, _ in _shared_slices(text):
                 i = np.flatnonzero(flags[picks])
                 for o, v in zip(out, (names[i + HALF], names[i + SPAN], np.full(len(i), doc), np.full(len(i), row), i + first)):
                     o.append(v.view(np.int64))
@@ -201,7 +222,7 @@ def _without(keep_text: bool):
                 if marks.is_valid:
                     found = marks.values.to_numpy()
                     flags = _flags(found[found % 2 == 0], size)
-                    for first, _, picks in _slices(text):
+                    for first, _, picks, _, _ in _shared_slices(text):
                         repeated[first:first + len(picks)] = flags[picks]
                 if strings.is_valid:
                     repeated[strings.values.to_numpy() >> 1] = True

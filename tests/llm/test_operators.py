@@ -157,6 +157,17 @@ def test_slices_pick_as_the_whole_text_does(monkeypatch):
     assert np.array_equal(np.concatenate([p for _, _, p in repeated_passages._slices(text)]), whole)
 
 
+def test_alike_positions_of_a_text_share_one_pick(monkeypatch):
+    text = ("the same line again\n" * 400 + "".join(random.Random(5).choices("abc ", k=900))).encode()
+    monkeypatch.setattr(repeated_passages, "SLICE", 2048)
+    padded, kept = bytes(25) + text + bytes(25), 0
+    for (_, _, plain), (_, _, shared, at, _) in zip(repeated_passages._slices(text), repeated_passages._shared_slices(text)):
+        assert all(padded[p:p + 75] == padded[q:q + 75] for p, q in zip(plain, shared))
+        assert np.array_equal(np.unique(shared), at)
+        kept += len(at)
+    assert kept < 150
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     bpe = byte_bpe.load(path)
