@@ -129,6 +129,22 @@ def decimal_text(x: Column, max_decimals: int = 10) -> Column:
     return F.when(x.isNotNull(), F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed))
 
 
+def plain_number(x: Column) -> Column:
+    """The shortest decimal text that reads back as the DOUBLE ``x``, with a decimal and no exponent.
+
+    100.0 -> '100.0', 1.0E-5 -> '0.00001'.
+    """
+    text = x.cast("string")
+    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign, power = F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 4).try_cast("int")
+    digits = F.concat(F.regexp_extract(text, pattern, 2), F.regexp_replace(F.regexp_extract(text, pattern, 3), "0+$", ""))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0")
+    rest = F.substring(whole, power + 2, F.length(whole))
+    large = F.concat(F.substring(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
+
+
 def p_text(x: Column, max_decimals: int = 10) -> Column:
     """``decimal_text`` with the point written ``p`` (15.0 -> '15p0')."""
     return F.translate(decimal_text(x, max_decimals), ".", "p")

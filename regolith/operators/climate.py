@@ -231,6 +231,20 @@ def site_forcing(cells: DataFrame, sites: DataFrame, n_years: int = 100, first_y
     return tile_monthly_means(means, ["site", "variable"], n_years)
 
 
+def with_seasonal_water(forcing: DataFrame, sites: DataFrame, amplitude_fraction: float = 0.3) -> DataFrame:
+    """Site forcing whose runoff and moisture follow a sine over the year around the site's own mean.
+
+    The mean runoff is ``qrun`` (m/yr, here mm/month) and the mean moisture
+    ``soilmoisture`` (here mm/m); temperature keeps its value.
+    """
+    means = sites.select("site", (F.col("qrun") * 1000.0 / 12.0).alias("q"), (F.col("soilmoisture") * 1000.0).alias("wet"))
+    mean = F.when(F.col("variable") == "q_temp", F.col("q")).when(F.col("variable") == "Wet_temp", F.col("wet"))
+    day = F.pmod(F.col("time_yr"), F.lit(1.0)) * 365.0
+    course = mean + F.lit(amplitude_fraction) * mean * F.sin(F.lit(2.0 * math.pi) * day / 365.0)
+    value = F.when(F.col("variable") == "T_temp", F.col("value")).otherwise(course)
+    return forcing.join(means, "site").select("site", "variable", "step", "time_yr", value.alias("value"))
+
+
 def site_forcing_transient(cells: DataFrame, sites: DataFrame, first_year: int = 1990,
                            last_year: int = 2029) -> DataFrame:
     """Transient temperature, runoff and moisture forcing per site, month by month.

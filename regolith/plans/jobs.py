@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regolith.functions.names import run_dir_fields
-from regolith.operators import budgets, cdr, climate, design, profiles, quality, series, stitch
+from regolith.functions.names import flux_domain, run_dir_fields, segment_fields
+from regolith.operators import budgets, cdr, climate, design, profiles, quality, series, stitch, whole_runs
 from regolith.session import fresh_dir, lasting_dir
 from regolith.sources import catalog, flux, forcing, manifests, records, sinks
 from regolith.sources import profiles as profile_source
@@ -226,6 +226,33 @@ def stitch_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return stitch.stitch_profiles(_t(spark, folder, "profile_rows"))
 
 
+def _whole_run_budgets(spark: SparkSession, folder: str, single: bool) -> DataFrame:
+    """Budgets of whole runs, stored per product and read back."""
+    lines = _stage(spark, whole_runs.run_lines(_t(spark, folder, "flux_rows"), single), "run_lines", ["family", "run_dir", "row_no"])
+    root = fresh_dir(spark, "whole_run_budgets")
+    sinks.write_results(whole_runs.whole_run_budgets(lines, _t(spark, folder, "species_props")), root)
+    return spark.read.parquet(root)
+
+
+def composite_budgets(spark: SparkSession, folder: str) -> DataFrame:
+    """Carbon, alkalinity, cation and rock budgets and removal of multi-year runs over their whole length."""
+    seg = segment_fields(F.col("run_dir"))
+    return _whole_run_budgets(spark, folder, single=False).select(
+        seg["base"].alias("base"), flux_domain(F.col("run_dir")).alias("domain"), "flx_type", "product", "species",
+        "row_no", "time", "measure", "value")
+
+
+def batch_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field run's design and what it achieved after 15 years."""
+    return whole_runs.batch_results(_whole_run_budgets(spark, folder, single=True), _t(spark, folder, "flux_rows"),
+                                    _manifest(spark, folder))
+
+
+def feedstock_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Removal by basalt beside removal by calcite under the same conditions."""
+    return whole_runs.feedstock_comparison(batch_results(spark, folder))
+
+
 # ---------------------------------------------------------------- profiles
 
 def scan_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,6 +379,15 @@ def site_forcing_transient(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def site_forcing_seasonal(spark: SparkSession, folder: str) -> DataFrame:
+    """Site forcing with a synthetic seasonal course of runoff and moisture, also written as forcing files."""
+    sites = _t(spark, folder, "sites")
+    out = climate.with_seasonal_water(climate.site_forcing(_t(spark, folder, "climate_cells"), sites), sites)
+    stored = _stage(spark, out, "site_forcing_seasonal", ["site", "variable", "step"])
+    _write_site_forcing_files(spark, stored, "seasonal", "site_forcing_seasonal_files")
+    return stored
+
+
 def merge_forcing(spark: SparkSession, folder: str) -> DataFrame:
     return climate.merge_forcing(_t(spark, folder, "forcing_rows"))
 
@@ -511,6 +547,11 @@ def param_records(spark: SparkSession, folder: str) -> DataFrame:
     return records.param_records(_t(spark, folder, "run_files"))
 
 
+def write_run_params(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One parameter file per manifest row, for the simulator; returns the settings read back."""
+    return records.read_run_params(spark, records.write_run_params(_manifest(spark, folder), out or fresh_dir(spark, "run_params")))
+
+
 def duration_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duration_check(_t(spark, folder, "run_files"), _t(spark, folder, "flux_rows"))
 

@@ -5,12 +5,16 @@ only windows inside one file (a few dozen lines) are used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regolith.functions.names import plain_number
+from regolith.sources.sinks import one_task_per_key
+
 SECTIONED_FILE = "_calc_inputs.res"
 FLAT_FILE = "vars.res"
 SPECIES_LIST_FILE = "sld_list.in"
+NUMBER_RE = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -47,6 +51,47 @@ def param_records(run_files: DataFrame) -> DataFrame:
     return kv.select("owner", "file", "line_no", "section", key.alias("key"), value.alias("value"))
 
 
+def run_settings(manifest_clean: DataFrame) -> DataFrame:
+    """Every setting of each manifest row as text: ``batch, row_no, position, key, value``.
+
+    Booleans are ``True`` or ``False``; numbers, also those in text columns,
+    are plain decimals.  A NULL has no row, so the simulator's default holds.
+    """
+    def text(field) -> F.Column:
+        c = F.col(field.name)
+        if field.dataType.simpleString() == "boolean":
+            return F.initcap(c.cast("string"))
+        if field.dataType.simpleString() in ("tinyint", "smallint", "int", "bigint"):
+            return F.concat(c.cast("string"), F.lit(".0"))
+        if field.dataType.simpleString() != "string":
+            return plain_number(c.cast("double"))
+        return F.when(c.rlike(NUMBER_RE), plain_number(c.try_cast("double"))).otherwise(c)
+
+    fields = [f for f in manifest_clean.schema.fields if f.name not in ("batch", "row_no")]
+    entries = F.array(*[F.struct(F.lit(f.name).alias("key"), text(f).alias("value")) for f in fields])
+    return manifest_clean.select("batch", "row_no", F.posexplode(entries).alias("position", "s")) \
+        .select("batch", "row_no", "position", "s.*").filter("value is not null")
+
+
+def write_run_params(manifest_clean: DataFrame, path: str) -> str:
+    """One flat parameter file per manifest row below ``path/batch=../row_no=..``; refuses to overwrite."""
+    lines = run_settings(manifest_clean).select("batch", "row_no", "position", F.concat("key", F.lit("\t"), "value").alias("line"))
+    head = manifest_clean.select("batch", "row_no", F.lit(-1).alias("position"), F.lit("# run settings").alias("line"))
+    keys = ["batch", "row_no"]
+    one_task_per_key(head.unionByName(lines), keys).sortWithinPartitions(*keys, "position").select(*keys, "line") \
+        .write.mode("errorifexists").partitionBy(*keys).text(path)
+    return path
+
+
+def read_run_params(spark: SparkSession, path: str) -> DataFrame:
+    """The settings in the files that ``write_run_params`` wrote: ``batch, row_no, key, value``."""
+    line = F.col("value")
+    return spark.read.schema("value string, batch string, row_no bigint").text(path) \
+        .filter(~line.startswith("#") & line.contains("\t")) \
+        .select("batch", "row_no", F.substring_index(line, "\t", 1).alias("key"),
+                F.expr("substring(value, instr(value, '\\t') + 1)").alias("value"))
+
+
 def distinct_species(run_files: DataFrame) -> DataFrame:
     """Distinct entries of each species list in first-seen order.
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regolith.operators import climate
-from regolith.sources import sinks
+from regolith.sources import records, sinks
 
 
 def test_forcing_lines_round_trip(spark, scratch):
@@ -111,3 +111,16 @@ def test_forcing_files_read_back(spark, scratch):
     assert bad.count() == 0
     assert [(r.site, r.variable, r.label, r.step, r.value) for r in ok.orderBy("step").collect()] == [
         ("site_9", "Wet_temp", "moisture_mm_m", 0, 250.5), ("site_9", "Wet_temp", "moisture_mm_m", 1, 251.0)]
+
+
+def test_run_settings_survive_the_parameter_files(spark, scratch):
+    m = spark.createDataFrame(
+        [("b 1", 7, 100, 2.50, True, "0.10", "CamelCase"), ("b 1", 8, None, 1.25e-5, False, "1e8", ""), ("b 1", 9, None, -1.5e10, None, None, "7x")],
+        "batch string, row_no bigint, dustrad bigint, cec double, add_secondary boolean, site string, climatedir string")
+    path = records.write_run_params(m, f"{scratch}/params")
+    got = {(r.row_no, r.key): r.value for r in records.read_run_params(spark, path).filter("batch = 'b 1'").collect()}
+    assert got == {(7, "dustrad"): "100.0", (7, "cec"): "2.5", (7, "add_secondary"): "True", (7, "site"): "0.1",
+                   (7, "climatedir"): "CamelCase", (8, "cec"): "0.0000125", (8, "add_secondary"): "False",
+                   (8, "site"): "100000000.0", (8, "climatedir"): "", (9, "cec"): "-15000000000.0", (9, "climatedir"): "7x"}
+    with pytest.raises(Exception, match="(?i)exist"):
+        records.write_run_params(m, path)
