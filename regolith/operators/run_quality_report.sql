@@ -15,8 +15,8 @@ l AS (SELECT run_dir, max(time) AS last_time FROM flux_rows WHERE file_name = 'f
 dc AS (SELECT r.run_dir, CASE WHEN last_time IS NULL THEN 'missing' WHEN abs((last_time - target) / target) * 100 < 0.1 THEN 'pass' ELSE 'fail' END AS status
        FROM r LEFT JOIN l USING (run_dir)),
 b AS (SELECT run_dir, count(*) AS n FROM (SELECT split_part(path, '/', 3) AS run_dir, path FROM run_files
-    WHERE NOT is_dir AND starts_with(path, 'runs/') AND len(string_split(path, '/')) > 3
-      AND regexp_matches(coalesce(content, ''), '^[ \t\n\r]*$') AND NOT ends_with(lower(path), '.save')) GROUP BY run_dir),
+    WHERE NOT is_dir AND starts_with(path, 'runs/') AND len(string_split(path, '/')) > 4
+      AND regexp_matches(content, '^[ \t\n\r]*$') AND NOT ends_with(lower(path), '.save')) GROUP BY run_dir),
 x AS (SELECT ed.*, coalesce(dc.status, 'skipped') AS duration_status, CAST(coalesce(b.n, 0) AS INT) AS n_blank,
         EXISTS (SELECT 1 FROM run_files f WHERE f.path = ed.run_path || '/completed.res' AND NOT f.is_dir) AS completed
       FROM ed LEFT JOIN dc USING (run_dir) LEFT JOIN b USING (run_dir))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import helpers as h
-from regolith.operators import budgets, cdr, climate, design, profiles, series
+from regolith.operators import budgets, cdr, climate, design, profiles, quality, series
 from regolith.sources import manifests
 
 RUN = "x_1_cc_field_tau15p0"
@@ -355,3 +355,11 @@ def test_budgets_without_unit_conversion(spark):
     alk = h.flux(spark, [(RUN, "flx_co2sp-ALK.txt", 1, 1.0, {"adv": 1.0, "tflx": 0.0})])
     a = budgets.alkalinity_budget(alk, convert_units=False).first()
     assert (a.co2pot_adv_sil, a.co2pot_adv_cc) == (approx(88.02), approx(44.01))
+
+
+def test_blank_files_are_outputs_only(spark):
+    f = spark.createDataFrame(
+        [("runs/b/r/completed.res", ""), ("runs/b/r/flx/a.txt", " \n\t"), ("runs/b/r/flx/deep/b.txt", ""), ("runs/b/r/flx/c.txt", None),
+         ("runs/b/r/flx/d.txt", "1"), ("runs/b/r/prof/e.SAVE", ""), ("other/b/r/flx/f.txt", "")], "path string, content string") \
+        .withColumn("is_dir", F.lit(False))
+    assert {(r.run_dir, r.path) for r in quality.blank_files(f).collect()} == {("r", "runs/b/r/flx/a.txt"), ("r", "runs/b/r/flx/deep/b.txt")}
