@@ -224,11 +224,15 @@ def site_forcing(cells: DataFrame, sites: DataFrame, n_years: int = 100, first_y
     """Climatological temperature, runoff and moisture forcing per site.
 
     Each site's nearest-cell values, monthly means over the years, tiled
-    for ``n_years`` model years.
+    for ``n_years`` model years.  A site with a cell has all three variables;
+    months without a value in those years are NULL.
     """
-    v = site_cell_values(cells, sites).filter(F.col("year").between(first_year, last_year))
-    means = v.groupBy("site", "variable", "month").agg(F.avg("value").alias("mean"))
-    return tile_monthly_means(means, ["site", "variable"], n_years)
+    inside = F.when(F.col("year").between(first_year, last_year), F.col("value"))
+    means = site_cell_values(cells, sites).groupBy("site", "variable", "month").agg(F.avg(inside).alias("mean"))
+    every = means.select("site").distinct() \
+        .select("site", F.explode(F.array(*[F.lit(name) for _, name in FORCING_VARIABLES])).alias("variable")) \
+        .select("site", "variable", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    return tile_monthly_means(every.join(means, ["site", "variable", "month"], "left"), ["site", "variable"], n_years)
 
 
 def with_seasonal_water(forcing: DataFrame, sites: DataFrame, amplitude_fraction: float = 0.3) -> DataFrame:
