@@ -14,6 +14,10 @@ SPAN bytes apart.  Two measures keep this near the size of the text:
   are repeated, and the second sort needs only the others: edges of passages.
 
 Each comparison rests on two 64-bit names, 128 bits in all.
+
+A name that very many documents share, such as part of a licence line, is
+spread over tasks by its surroundings, and of positions that also agree in
+those, each task sends on only the earliest before the sort.
 """
 
 from __future__ import annotations
@@ -33,6 +37,9 @@ SPAN = 2 * HALF
 #: Bytes of a text handled at once.
 SLICE = 1 << 20
 LAST = (1 << 63) - 1
+#: Names are frequent when more than LEAST_TEXTS texts of a sample, and one in FREQUENT of them, have them; at most FREQUENT_NAMES are.
+SAMPLE_TEXTS, LEAST_TEXTS, FREQUENT, FREQUENT_NAMES = 5_000, 10, 200, 10_000
+POSITIONS = "name long, around long, doc long, row long, at long"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -110,25 +117,61 @@ def _shared_slices(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
         yield first, names, picks, at, around
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sampled(frequent: np.ndarray):
     """The picked positions of each text with their name and the name of their surroundings."""
-    for batch in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[list[np.ndarray]] = [[], [], [], [], []]
         held = 0
-        for doc, row, text in zip(batch["doc"].to_pylist(), batch["row"].to_pylist(), batch["text"]):
-            for first, names, _, at, around in _shared_slices(text.as_py()):
-                for o, v in zip(out, (names[at - first + HALF], around, np.full(len(at), doc), np.full(len(at), row), at)):
-                    o.append(v.view(np.int64))
-                held += len(at)
-            if held > 500_000:
-                yield _batch(out)
-                out, held = [[], [], [], [], []], 0
+        for batch in batches:
+            for doc, row, text in zip(batch["doc"].to_pylist(), batch["row"].to_pylist(), batch["text"]):
+                for first, names, _, at, around in _shared_slices(text.as_py()):
+                    for o, v in zip(out, (names[at - first + HALF], around, np.full(len(at), doc), np.full(len(at), row), at)):
+                        o.append(v.view(np.int64))
+                    held += len(at)
+                if held > 500_000:
+                    yield _batch(out, frequent)
+                    out, held = [[], [], [], [], []], 0
         if held:
-            yield _batch(out)
+            yield _batch(out, frequent)
+    return run
 
 
-def _batch(columns: list[list[np.ndarray]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["name", "around", "doc", "row", "at"])
+def _batch(columns: list[list[np.ndarray]], frequent: np.ndarray | None = None) -> pa.RecordBatch:
+    """Positions as a batch; those with one of the sorted names ``frequent`` (None: all) are spread over tasks.
+
+    Their name is made anew from name and surroundings, so only positions that
+    agree in both still meet.  Of these, all but the earliest document's are
+    settled here: they are repeated, whatever other tasks hold, and travel on
+    under a name of their own.  ``at`` becomes ``~(2 * at + settled)``.
+    """
+    name, around, doc, row, at = map(np.concatenate, columns)
+    if frequent is None:
+        i = np.arange(len(name))
+    elif len(frequent):
+        i = np.flatnonzero(frequent[np.minimum(np.searchsorted(frequent, name), len(frequent) - 1)] == name)
+    else:
+        i = np.arange(0)
+    if len(i):
+        i = i[np.lexsort((doc[i], around[i], name[i]))]
+        n, a, d = name[i], around[i], doc[i]
+        new = np.r_[True, (n[1:] != n[:-1]) | (a[1:] != a[:-1])]
+        settled = d > d[new][np.cumsum(new) - 1]
+        a = np.where(settled, row[i], a)
+        n = np.where(settled, at[i], n)
+        name[i] = _mix(n.view(np.uint64) + _mix(a.view(np.uint64))).view(np.int64)
+        around[i] = a
+        at[i] = ~(2 * at[i] + settled)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (name, around, doc, row, at)], ["name", "around", "doc", "row", "at"])
+
+
+def _frequent_names(texts: DataFrame) -> np.ndarray:
+    """Sorted names that many texts share, judged by a sample; the result does not depend on them, only the load of tasks."""
+    n = texts.count()
+    parts = max(1, n // SAMPLE_TEXTS)
+    some = texts.where(F.pmod(F.xxhash64("row"), F.lit(parts)) == 0)
+    often = some.mapInArrow(_sampled(np.arange(0)), POSITIONS).groupBy("name").count() \
+        .where(F.col("count") > max(LEAST_TEXTS, n / parts / FREQUENT)).orderBy(F.desc("count")).limit(FREQUENT_NAMES)
+    return np.sort(np.array([r["name"] for r in often.collect()], np.int64))
 
 
 def _repeats(with_open: bool):
@@ -137,8 +180,8 @@ def _repeats(with_open: bool):
     mark is ``2 * at`` where an earlier document has the same name and
     surroundings.  With ``with_open``, it is ``2 * at + 1`` for the first
     document of each surrounding, if another document has the name in other
-    surroundings.  Groups of any size pass by: only the current group's
-    positions in one document are held.
+    surroundings or the position was spread.  Groups of any size pass by: only
+    the current group's positions in one document are held.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = (None, None)
@@ -152,7 +195,9 @@ def _repeats(with_open: bool):
             new_run = new_name | np.r_[around[0] != last[1], around[1:] != around[:-1]]
             starts = np.flatnonzero(new_run)
             first = np.r_[run_doc, doc[starts]][np.cumsum(new_run)]
-            repeated = doc > first
+            spread = at < 0
+            settled, at = spread & (~at % 2 == 1), np.where(spread, ~at >> 1, at)
+            repeated = (doc > first) | settled
             rows, marks = [row[repeated]], [2 * at[repeated]]
             if with_open:
                 group = np.cumsum(new_name)  # 0: continues the last batch's name
@@ -165,13 +210,13 @@ def _repeats(with_open: bool):
                     rows += [r for r, _ in waiting]
                     marks += [m for _, m in waiting]
                 opens = ~repeated
-                now = opens & shared[group]
+                now = opens & (shared[group] | spread)
                 rows.append(row[now])
                 marks.append(2 * at[now] + 1)
                 if shared[0] or group[-1]:
                     waiting = []
                 if not shared[-1]:
-                    later = opens & (group == group[-1])
+                    later = opens & (group == group[-1]) & ~spread
                     waiting.append((row[later], 2 * at[later] + 1))
                 low, high = lows[-1], highs[-1]
             last, run_doc = (name[-1], around[-1]), first[-1]
@@ -255,9 +300,8 @@ def without_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     texts = numbered(docs.select("doc_id", "text"), "row").select(
         "row", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    columns = "name long, around long, doc long, row long, at long"
-    marks = stored(_marks(texts.mapInArrow(_sampled, columns), True, "marks"), "repeat_marks")
-    strings = _marks(texts.join(marks, "row").mapInArrow(_undecided, columns), False, "strings")
+    marks = stored(_marks(texts.mapInArrow(_sampled(_frequent_names(texts)), POSITIONS), True, "marks"), "repeat_marks")
+    strings = _marks(texts.join(marks, "row").mapInArrow(_undecided, POSITIONS), False, "strings")
     joined = texts.join(marks, "row", "left").join(strings, "row", "left").select("row", "doc", "text", "marks", "strings")
     left = joined.mapInArrow(_without(keep_text), "row long, doc_id long, n_bytes long, n_removed long, n_spans long, "
                                                   "kept_sha256 string, kept binary")

@@ -131,7 +131,10 @@ def test_embedding_links(spark, monkeypatch):
     assert all(got[i][1:] == (0, i, True) for i in range(159, len(vectors)))
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("least", [0, 10_000])
+def test_repeated_passages(docs, monkeypatch, least):
+    # with 0, names in more than one text in 200 are spread over tasks; with 10,000, none are
+    monkeypatch.setattr(repeated_passages, "LEAST_TEXTS", least)
     rows = [(r.doc_id if r.doc_id is not None else 1 << 62, (r.text or "").encode()) for r in docs.collect()]
     first = {}
     for d, t in rows:
