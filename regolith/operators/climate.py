@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from regolith.functions import blocks
 from regolith.functions.constants import FORCING_VARIABLES, GRID_CONVERSIONS, GRID_FLOOR, SOIL_MOISTURE_DEPTH
+from regolith.session import stored
 
 GRID_KEY = ("member", "variable", "year", "month", "lat", "lon", "level")
 
@@ -109,8 +110,8 @@ def nearest_cell(sites: DataFrame, cells: DataFrame) -> DataFrame:
     distance).  ``has_cell`` tells whether the grid stores that pair.
     """
     # the grid is read once into its distinct cells; both axes are derived from them
-    pairs = cells.select(F.col("lat").alias("cell_lat"), wrapped_lon().alias("cell_lon")).distinct() \
-        .withColumn("has_cell", F.lit(True))
+    pairs = stored(cells.select(F.col("lat").alias("cell_lat"), wrapped_lon().alias("cell_lon")).distinct()
+                   .withColumn("has_cell", F.lit(True)), "grid_cells")
     lat = _nearest_on_axis(sites, pairs.select(F.col("cell_lat").alias("lat")), "lat", "lat", 10.0) \
         .withColumnRenamed("cell", "cell_lat")
     lon = _nearest_on_axis(sites, pairs.select(F.col("cell_lon").alias("lon")), "lon", "lon", 10.0) \
@@ -205,18 +206,18 @@ def site_cell_values(cells: DataFrame, sites: DataFrame) -> DataFrame:
 
     Grid values in forcing units; the soil-moisture layer nearest 0.2 m;
     variables renamed to their forcing names; sites whose cell pair is not
-    stored are absent.
+    stored are absent.  The two lookup tables are stored first, so Spark knows
+    their size when it chooses how to join; the grid meets the sites' cells
+    first, so never all of it moves to the few members.
     """
-    derived = grid_derive(cells)
-    level = nearest_soil_level(cells).select("member", F.col("level").alias("__lvl"))
-    g = derived.join(level, "member", "left").filter(
-        (F.col("variable") != "H2OSOI") | (F.col("level") == F.col("__lvl")))
-    names = F.create_map(*[x for pair in FORCING_VARIABLES for x in (F.lit(pair[0]), F.lit(pair[1]))])
-    g = g.withColumn("fvar", F.element_at(names, F.col("variable"))).filter(F.col("fvar").isNotNull()) \
+    level = stored(nearest_soil_level(cells).select("member", F.col("level").alias("__lvl")), "soil_levels")
+    cell = stored(nearest_cell(sites, cells).filter("has_cell"), "site_cells")
+    g = grid_derive(cells.filter(F.col("variable").isin(*[name for name, _ in FORCING_VARIABLES]))) \
         .withColumn("lon", wrapped_lon())
-    cell = nearest_cell(sites, cells).filter("has_cell")
-    j = g.join(cell, (g["lat"] == cell["cell_lat"]) & (g["lon"] == cell["cell_lon"]))
-    return j.select("site", F.col("fvar").alias("variable"), "year", "month", "value")
+    names = F.create_map(*[x for pair in FORCING_VARIABLES for x in (F.lit(pair[0]), F.lit(pair[1]))])
+    j = g.join(cell, (g["lat"] == cell["cell_lat"]) & (g["lon"] == cell["cell_lon"])).join(level, "member", "left") \
+        .filter((F.col("variable") != "H2OSOI") | (F.col("level") == F.col("__lvl")))
+    return j.select("site", F.element_at(names, F.col("variable")).alias("variable"), "year", "month", "value")
 
 
 def site_forcing(cells: DataFrame, sites: DataFrame, n_years: int = 100, first_year: int = 2000,

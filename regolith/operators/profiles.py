@@ -122,8 +122,9 @@ _log = logging.getLogger(__name__)
 
 
 def families_present(profile_rows: DataFrame) -> set[str]:
-    """Profile families that occur in the data (a short list of file-family names)."""
-    return {r.family for r in profile_lines(profile_rows).select("family").distinct().collect()}
+    """Which families of the profile products occur in the data."""
+    known = sorted({p[1] for p in PROFILE_PRODUCTS})
+    return {r.family for r in profile_lines(profile_rows, known).select("family").distinct().collect()}
 
 
 def has_depth_mean(product: str) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from regolith.functions.names import flux_domain, run_dir_fields, segment_fields
 from regolith.operators import budgets, cdr, climate, design, profiles, quality, series, stitch, whole_runs
-from regolith.session import fresh_dir, lasting_dir
+from regolith.session import current_version, fresh_dir, lasting_dir, next_version
 from regolith.sources import catalog, flux, forcing, manifests, records, sinks
 from regolith.sources import profiles as profile_source
 from regolith.sources.tables import read_table, table_path
@@ -43,12 +43,22 @@ def _stage(spark: SparkSession, df: DataFrame, name: str, sort_keys: list[str])
 # ---------------------------------------------------------------- flux ingest
 
 def ingest_flux_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse all flux lines into the shared long table; unparseable names go to a quarantine."""
-    long, rejects = flux.ingest(_t(spark, folder, "flux_rows"))
-    out = fresh_dir(spark, "flux_long")
-    sinks.write_sorted(long, out, ["run_dir", "flx_type", "family", "species", "row_no"])
-    rejects.write.mode("errorifexists").parquet(fresh_dir(spark, "flux_rejects"))
-    return spark.read.parquet(out)
+    """Parse all flux lines into the table that later jobs share; unparseable names go to a quarantine.
+
+    Lines are stored once each, by family and in order, and returned with a
+    row per term.  :func:`parsed_flux` finds them again.
+    """
+    rows, source = _t(spark, folder, "flux_rows"), table_path(folder, "flux_rows")
+    flux.rejected_lines(rows).write.parquet(next_version(spark, "flux_rejects", source))
+    return flux.long_rows(spark.read.parquet(flux.stage_lines(rows, next_version(spark, "flux_lines", source))))
+
+
+def parsed_flux(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that :func:`ingest_flux_files` stored last, in the layout budgets read; parses them if it never ran."""
+    source = table_path(folder, "flux_rows")
+    if current_version(spark, "flux_lines", source) is None:
+        ingest_flux_files(spark, folder)
+    return spark.read.parquet(current_version(spark, "flux_lines", source))
 
 
 def incremental_flux_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -90,20 +100,25 @@ def cations_present(spark: SparkSession, folder: str) -> DataFrame:
 
 def rock_dissolution(spark: SparkSession, folder: str) -> DataFrame:
     """Rock budgets; feedstocks without a molar mass are reported to a side table."""
-    out = budgets.rock_dissolution(_t(spark, folder, "flux_rows"), _t(spark, folder, "species_props"))
-    budgets.unknown_feedstock_report(out).write.mode("errorifexists").parquet(fresh_dir(spark, "unknown_feedstocks"))
-    return out
+    rows, props = _t(spark, folder, "flux_rows"), _t(spark, folder, "species_props")
+    budgets.unknown_feedstock_report(rows, props).write.mode("errorifexists").parquet(fresh_dir(spark, "unknown_feedstocks"))
+    return budgets.rock_dissolution(rows, props)
 
 
 def rock_dissolution_dust(spark: SparkSession, folder: str) -> DataFrame:
     """Rock budgets with the applied dust of each run's dust file where it has one, rain otherwise."""
     rows = _t(spark, folder, "flux_rows")
+    return budgets.rock_dissolution(rows, _t(spark, folder, "species_props"), _applied_dust(spark, folder, rows))
+
+
+def _applied_dust(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    """Applied dust of every run on the times of its rock flux file, with the run's feedstocks."""
     manifest = _manifest(spark, folder)
     applied = _stage(spark, series.dust_application(_t(spark, folder, "dust_series"), manifest),
                      "dust_enriched", ["run_dir", "time", "row_no"])
     aligned = _stage(spark, series.align_dust_slots(applied, rows), "dust_aligned", ["run_dir", "time"])
     slots = series.manifest_for_runs(aligned, manifest).select("run_dir", "dustsp", "dustsp_2nd")
-    return budgets.rock_dissolution(rows, _t(spark, folder, "species_props"), aligned.join(slots, "run_dir", "left"))
+    return aligned.join(slots, "run_dir", "left")
 
 
 def baseline_anomaly(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,17 +153,35 @@ def scenario_difference(spark: SparkSession, folder: str) -> DataFrame:
     return cdr.scenario_difference(_stage(spark, cdr.cdr_estimate(rows), "cdr", ["run_dir", "time"]), runs)
 
 
-def flux_postprocess(spark: SparkSession, folder: str,
-                     products: tuple[str, ...] = ("co2", "alkalinity", "cation", "cation_total", "rock"),
-                     feedstocks: tuple[str, ...] | None = None, convert_units: bool = True) -> DataFrame:
+FLUX_PRODUCTS = ("co2", "alkalinity", "cation", "cation_total", "rock")
+
+
+def flux_postprocess(spark: SparkSession, folder: str, products: tuple[str, ...] = FLUX_PRODUCTS,
+                     feedstocks: tuple[str, ...] | None = None, convert_units: bool = True,
+                     applied_dust: bool = True) -> DataFrame:
     """Any subset of the flux budgets for all runs, stored as one partitioned result table.
 
     The lines are staged once (names parsed, repeated lines removed,
     partitioned by family) and every product reads only its family's part of
     that staging.  Without ``convert_units`` the CO2, alkalinity and cation
-    products are in g/m2 rather than t/ha (rock budgets stay in t/ha).
+    products are in g/m2 rather than t/ha (rock budgets stay in t/ha).  Rock
+    budgets take the applied dust from each run's dust file where it has one;
+    without ``applied_dust`` all take it from the flux file's rain.
     Returns a summary row per product.
     """
+    root = fresh_dir(spark, "flux_products")
+    return _summaries(spark, root, _store_flux_products(spark, folder, root, products, feedstocks, convert_units, applied_dust))
+
+
+def _store_flux_products(spark: SparkSession, folder: str, root: str, products: tuple[str, ...],
+                         feedstocks: tuple[str, ...] | None = None, convert_units: bool = True,
+                         applied_dust: bool = True) -> list[str]:
+    """Writes the chosen flux budgets below ``root`` and returns their names."""
+    unknown = set(products) - set(FLUX_PRODUCTS)
+    if unknown:
+        raise ValueError(f"unknown flux products: {sorted(unknown)}")
+    if not products:
+        return []
     staged = flux.stage_lines(_t(spark, folder, "flux_rows"), fresh_dir(spark, "flux_lines"))
     rows = spark.read.parquet(staged)
     props = _t(spark, folder, "species_props")
@@ -159,16 +192,17 @@ def flux_postprocess(spark: SparkSession, folder: str,
         out["alkalinity"] = budgets.alkalinity_budget(rows, convert_units)
     if "cation" in products or "cation_total" in products:
         per = budgets.cation_budget(rows, props, convert_units)
+        if "cation" in products and "cation_total" in products:
+            per = _stage(spark, per, "cation_budget", ["run_dir", "time"])  # computed once for both
         if "cation" in products:
             out["cation"] = per.select(*budgets.CATION_BUDGET_COLUMNS)
         if "cation_total" in products:
             out["cation_total"] = budgets.cation_total(per)
     if "rock" in products:
-        rock = budgets.rock_dissolution(rows, props)
+        rock = budgets.rock_dissolution(rows, props, _applied_dust(spark, folder, rows) if applied_dust else None)
         out["rock"] = rock if feedstocks is None else rock.filter(F.col("feedstock").isin(*feedstocks))
-    root = fresh_dir(spark, "flux_products")
     sinks.write_results(out, root)
-    return _summaries(spark, root, out)
+    return list(out)
 
 
 # ---------------------------------------------------------------- series tools
@@ -210,9 +244,9 @@ def align_dust_to_flux(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stitch_flux(spark: SparkSession, folder: str) -> DataFrame:
-    """Stitched composite series, written as a new table (never appended to an old one)."""
+    """Stitched composite series, written as a table that replaces the one of an earlier run for readers."""
     out = stitch.stitch_flux(_t(spark, folder, "flux_rows"))
-    path = fresh_dir(spark, "flux_composite")
+    path = next_version(spark, "flux_composite", table_path(folder, "flux_rows"))
     sinks.write_sorted(out, path, ["base", "domain", "flx_type", "family", "species", "row_no"])
     return spark.read.parquet(path)
 
@@ -289,25 +323,31 @@ def profile_postprocess(spark: SparkSession, folder: str, products: tuple[str, .
 
     Returns one summary row per stored product with its row and run counts.
     """
+    root = fresh_dir(spark, "profile_products")
+    return _summaries(spark, root, _store_profile_products(spark, folder, root, products))
+
+
+def _store_profile_products(spark: SparkSession, folder: str, root: str, products: tuple[str, ...]) -> list[str]:
+    """Writes the chosen profile products below ``root`` and returns their names."""
     rows = _t(spark, folder, "profile_rows")
     base = profiles.profile_products(rows, products, profiles.families_present(rows), with_means=False)
-    root = fresh_dir(spark, "profile_products")
     keys = ("run_dir", "time", "depth")
     sinks.write_results(base, root, keys)
     # depth means read the stored dense grids, so no grid is built twice
     means = {f"{name}_depth_mean": profiles.depth_running_mean(spark.read.parquet(f"{root}/product={name}"))
              for name in base if profiles.has_depth_mean(name)}
     sinks.write_results(means, root, keys)
-    return _summaries(spark, root, {**base, **means})
+    return [*base, *means]
 
 
-def _summaries(spark: SparkSession, root: str, products: dict[str, DataFrame]) -> DataFrame:
-    result = None
+def _summaries(spark: SparkSession, root: str, products: list[str]) -> DataFrame:
+    """``product``, ``n_rows`` and ``n_runs`` of each stored product."""
+    result = spark.range(0).selectExpr("'' as product", "id as n_rows", "id as n_runs")
     for name in products:
         df = spark.read.parquet(f"{root}/product={name}")
         s = df.groupBy().agg(F.lit(name).alias("product"), F.count(F.lit(1)).alias("n_rows"),
                              F.count_distinct("run_dir").alias("n_runs"))
-        result = s if result is None else result.unionByName(s)
+        result = result.unionByName(s)
     return result
 
 
@@ -425,15 +465,22 @@ def write_forcing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(stored)
 
 
-def write_results(spark: SparkSession, folder: str) -> DataFrame:
-    """CO2 budget, soil pH profile and stitched flux stored as partitioned files sorted by run and time."""
-    rows = _t(spark, folder, "flux_rows")
-    out = {"co2": budgets.co2_budget(rows),
-           "soil_ph": profiles.latest_profile(_t(spark, folder, "profile_rows")),
-           "composite": stitch.stitch_flux(rows).withColumnRenamed("base", "run_dir")}
-    root = fresh_dir(spark, "results")
-    sinks.write_results(out, root)
-    return _summaries(spark, root, out)
+def write_results(spark: SparkSession, folder: str, flux_products: tuple[str, ...] = FLUX_PRODUCTS,
+                  profile_products: tuple[str, ...] = ("all",), composites: bool = True, out: str | None = None) -> DataFrame:
+    """Flux budgets, profile products and stitched series stored as partitioned files sorted by run and time.
+
+    Each product goes to ``<out>/product=<name>``, by default in a new
+    folder; an existing product is never overwritten.  Returns a summary row
+    per product.
+    """
+    root = out or fresh_dir(spark, "results")
+    names = _store_flux_products(spark, folder, root, flux_products)
+    names += _store_profile_products(spark, folder, root, profile_products)
+    if composites:
+        stitched = {"flux_composite": stitch.stitch_flux(_t(spark, folder, "flux_rows")),
+                    "profile_composite": stitch.stitch_profiles(_t(spark, folder, "profile_rows"))}
+        names += sinks.write_results({k: v.withColumnRenamed("base", "run_dir") for k, v in stitched.items()}, root)
+    return _summaries(spark, root, names)
 
 
 # ---------------------------------------------------------------- design

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "regolith", master: str | None = None,
@@ -42,7 +43,7 @@ def build_session(app_name: str = "regolith", master: str | None = None,
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
-    if not shuffle_partitions and spark.conf.get("spark.sql.shuffle.partitions") == "200":
+    if not shuffle_partitions and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
         # Spark's default of 200 would give partitions of hundreds of GB on a large
         # ensemble; start from several per core and let adaptive execution coalesce
         cores = spark.sparkContext.defaultParallelism
@@ -86,6 +87,31 @@ def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/regolith/{name}/{digest}"
 
 
+def next_version(spark: SparkSession, name: str, source: str) -> str:
+    """A new folder for the table that a job derives from ``source``.
+
+    Once the table is written, :func:`current_version` returns it in place of
+    earlier ones, which stay for jobs that still read them.
+    """
+    return f"{lasting_dir(spark, name, source)}/{time.time_ns():020d}"
+
+
+def current_version(spark: SparkSession, name: str, source: str) -> str | None:
+    """The folder of the newest completely written table derived from ``source``; None if there is none."""
+    root = lasting_dir(spark, name, source)
+    for version in sorted(child_names(spark, root), reverse=True):
+        if "_SUCCESS" in child_names(spark, f"{root}/{version}"):
+            return f"{root}/{version}"
+    return None
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read back, so later plans read it once computed and know its size."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path is an existing directory, asked through Hadoop."""
     jvm = spark.sparkContext._jvm

@@ -108,13 +108,20 @@ def ingest(flux_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     term; ``rejects`` holds the lines whose file or directory name fits no
     known pattern, with a reason.
     """
-    parsed = parse_lines(flux_rows)
-    good = distinct_lines(parsed.filter("is_valid"))
-    long = explode_terms(good).select(*LONG_COLUMNS)
-    bad = parsed.filter(~F.col("is_valid")).select(
+    return long_rows(distinct_lines(flux_rows)), rejected_lines(flux_rows)
+
+
+def long_rows(flux_rows: DataFrame) -> DataFrame:
+    """One row per valid line and term; the lines must be distinct."""
+    return explode_terms(parse_lines(flux_rows).filter("is_valid")).select(*LONG_COLUMNS)
+
+
+def rejected_lines(flux_rows: DataFrame) -> DataFrame:
+    """Distinct lines whose file or directory name fits no known pattern, with the name at fault."""
+    bad = parse_lines(flux_rows).filter(~F.col("is_valid")).select(
         "run_dir", "file_name", "row_no", "time", "terms",
         F.when(F.col("flx_type").isNull(), F.lit("file_name")).otherwise(F.lit("run_dir")).alias("reason"))
-    return long, bad.dropDuplicates(list(LINE_KEY))
+    return bad.dropDuplicates(list(LINE_KEY))
 
 
 def stage_lines(flux_rows: DataFrame, path: str) -> str:
@@ -122,11 +129,11 @@ def stage_lines(flux_rows: DataFrame, path: str) -> str:
 
     Jobs that compute several products read this staging instead of the
     raw lines: each product then scans only its family's folder, and names
-    are parsed and repeated lines removed once.
+    are parsed and repeated lines removed once.  The range partitioning puts
+    equal lines into one task, so removing them needs no shuffle of its own.
     """
-    good = parse_lines(flux_rows).filter("is_valid")
-    staged = distinct_lines(good).select(*LINE_COLUMNS, "family")
-    staged.repartitionByRange("family", "run_dir", "file_name", "row_no") \
-        .sortWithinPartitions("family", "run_dir", "file_name", "row_no") \
+    keys = ["family", *LINE_KEY]
+    good = parse_lines(flux_rows).filter("is_valid").select(*LINE_COLUMNS, "family")
+    good.repartitionByRange(*keys).dropDuplicates(keys).sortWithinPartitions(*keys) \
         .write.mode("errorifexists").partitionBy("family").parquet(path)
     return path

@@ -84,7 +84,7 @@ def test_rock_dissolution_example_and_unknown_feedstock(spark):
     assert (r.frac_remaining_dissolved, r.frac_total_dissolved) == (approx(0.75), approx(0.6))
     assert out["cao"].known is False and out["cao"].dust_t_ha is None
     assert out["gbas"].dust_t_ha is None and out["gbas"].frac_advected is None
-    rep = budgets.unknown_feedstock_report(budgets.rock_dissolution(rows, h.species(spark))).collect()
+    rep = budgets.unknown_feedstock_report(rows, h.species(spark)).collect()
     assert [x.feedstock for x in rep] == ["cao"]
 
 
