@@ -124,16 +124,23 @@ def rejected_lines(flux_rows: DataFrame) -> DataFrame:
     return bad.dropDuplicates(list(LINE_KEY))
 
 
+def distinct_sorted(flux_rows: DataFrame) -> DataFrame:
+    """Each valid line once, sorted by family, run, file and number.
+
+    The range partitioning puts equal lines into one task, so removing them
+    needs no shuffle of its own.
+    """
+    keys = ["family", *LINE_KEY]
+    good = parse_lines(flux_rows).filter("is_valid").select(*LINE_COLUMNS, "family")
+    return good.repartitionByRange(*keys).dropDuplicates(keys).sortWithinPartitions(*keys)
+
+
 def stage_lines(flux_rows: DataFrame, path: str) -> str:
     """Write the distinct valid lines once, partitioned by family and sorted by run and file.
 
     Jobs that compute several products read this staging instead of the
     raw lines: each product then scans only its family's folder, and names
-    are parsed and repeated lines removed once.  The range partitioning puts
-    equal lines into one task, so removing them needs no shuffle of its own.
+    are parsed and repeated lines removed once.
     """
-    keys = ["family", *LINE_KEY]
-    good = parse_lines(flux_rows).filter("is_valid").select(*LINE_COLUMNS, "family")
-    good.repartitionByRange(*keys).dropDuplicates(keys).sortWithinPartitions(*keys) \
-        .write.mode("errorifexists").partitionBy("family").parquet(path)
+    distinct_sorted(flux_rows).write.mode("errorifexists").partitionBy("family").parquet(path)
     return path

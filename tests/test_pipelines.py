@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from regolith.operators import budgets
 from regolith.plans import jobs
-from regolith.session import fresh_dir
+from regolith.session import current_version, fresh_dir
 from regolith.sources import flux
 
 
@@ -20,7 +21,6 @@ def test_flux_products_match_single_jobs(spark, sf001):
 def test_staged_lines_prune_by_family(spark, sf001):
     path = flux.stage_lines(spark.read.parquet(f"{sf001}/flux_rows.parquet"), fresh_dir(spark, "stage_test"))
     staged = spark.read.parquet(path)
-    from regolith.operators import budgets
     df = budgets.co2_budget(staged)
     p = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(family" in p and "flx_gas" in p
@@ -68,3 +68,41 @@ def test_profile_postprocess_stores_the_same_products(spark, sf001):
     assert sorted(summary) == sorted(direct)
     for name, df in direct.items():
         assert summary[name] == df.count(), name
+
+
+def test_stored_tables_are_found_and_replaced(spark, sf001, scratch):
+    rows = spark.read.parquet(f"{sf001}/flux_rows.parquet")
+    run = rows.where("run_dir like '%startyear%' or file_name like '%flx_gas%'").limit(500)
+    run.write.parquet(f"{scratch}/flux_rows.parquet")
+    source = f"{scratch}/flux_rows.parquet"
+    assert current_version(spark, "flux_lines", source) is None
+    long = jobs.ingest_flux_files(spark, scratch)
+    first = current_version(spark, "flux_lines", source)
+    expected, _ = flux.ingest(spark.read.parquet(source))
+    assert sorted(map(str, long.collect())) == sorted(map(str, expected.collect()))
+    # a budget of the stored lines equals that of the raw ones
+    stored = budgets.co2_budget(jobs.parsed_flux(spark, scratch))
+    assert sorted(map(str, stored.collect())) == sorted(map(str, jobs.co2_budget(spark, scratch).collect()))
+    assert current_version(spark, "flux_lines", source) == first
+    jobs.stitch_flux(spark, scratch)
+    before = current_version(spark, "flux_composite", source)
+    jobs.stitch_flux(spark, scratch)
+    assert before and current_version(spark, "flux_composite", source) > before
+
+
+def test_results_hold_the_chosen_products(spark, sf001, scratch):
+    out = f"{scratch}/results"
+    chosen = jobs.write_results(spark, sf001, ("alkalinity",), ("soil_ph",), composites=False, out=out)
+    assert {r["product"]: r.n_rows for r in chosen.collect()} == {
+        "alkalinity": jobs.alkalinity_budget(spark, sf001).count(), "soil_ph": jobs.latest_profile(spark, sf001).count()}
+    with pytest.raises(Exception, match="(?i)exists"):
+        jobs.write_results(spark, sf001, ("alkalinity",), (), composites=False, out=out)
+    with pytest.raises(ValueError, match="no_such"):
+        jobs.write_results(spark, sf001, ("no_such",))
+
+
+def test_rock_product_takes_applied_dust(spark, sf001):
+    by_dust = jobs.rock_dissolution_dust(spark, sf001)
+    assert by_dust.where("dust_source = 'dust'").count() > 0
+    summary = jobs.flux_postprocess(spark, sf001, ("rock",)).first()
+    assert summary.n_rows == by_dust.count()

@@ -6,7 +6,7 @@ import pytest
 
 from regolith.operators import cdr, climate, design, series, stitch
 from regolith.plans import jobs
-from regolith.sources import manifests
+from regolith.sources import flux, manifests
 
 METRIC_JOBS = ["co2_budget", "alkalinity_budget", "cation_budget", "cation_total", "rock_dissolution", "cdr_estimate",
                "cdr_at_horizon", "dust_application", "align_dust_to_flux", "stitch_flux", "depth_running_mean",
@@ -60,3 +60,25 @@ def test_no_window_spans_a_whole_table(spark, sf001, build):
     # only the per-partition offsets and per-block carries (one row per partition or block) may be unpartitioned
     for order_col in unpartitioned_windows(plan(build(spark, sf001))):
         assert order_col in ("__pid", "__blk"), order_col
+
+
+def test_site_forcing_never_moves_the_grid_by_member(spark, sf001):
+    cells, sites = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("climate_cells", "sites"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(climate.site_cell_values(cells, sites))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\].*?PushedFilters: \[([^\n]*)", p)
+    grid = [filters for columns, filters in scans if "variable#" in columns]
+    assert len(grid) == 1 and "In(variable, [H2OSOI,QRUNOFF,TS])" in grid[0]
+    # the operators below the grid's join with the site cells hold its only exchange, by coordinates
+    grid_line = next(i for i, line in enumerate(p.splitlines()) if "FileScan" in line and "variable#" in line)
+    exchange = next(line for line in reversed(p.splitlines()[:grid_line]) if "Exchange" in line)
+    assert "lat#" in exchange and "member#" not in exchange
+
+
+def test_parsed_lines_are_shuffled_once(spark, sf001):
+    p = plan(flux.distinct_sorted(spark.read.parquet(f"{sf001}/flux_rows.parquet")))
+    assert p.count("Exchange") == 1
