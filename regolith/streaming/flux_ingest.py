@@ -5,12 +5,12 @@ micro-batch is parsed to the long layout and written below
 ``<target>/bucket=<b>/batch_id=<n>``, where ``b`` is a 256-way hash bucket of
 the run directory.  The write replaces only the folders of that batch
 (dynamic partition overwrite), so a batch replayed after a failure never
-doubles lines.  Lines already written by an earlier batch (a file delivered
-twice) are dropped with an anti-join against earlier batches, read only
-from the buckets the batch touches: a batch lists and reads a small slice
-of the table however many batches came before.  The stream's checkpoint
-records which files were taken, so a restarted job resumes where it
-stopped.  Lines whose file or directory name fits no pattern are kept in
+doubles lines.  ``<target>_files`` lists the flux files each batch brought.
+Only for files that an earlier batch also brought are earlier lines read,
+from those files' buckets, and lines already stored dropped; a batch of new
+files reads nothing of the table, however large it is.  The stream's
+checkpoint records which files were taken, so a restarted job resumes where
+it stopped.  Lines whose file or directory name fits no pattern are kept in
 ``<target>_rejects`` with the reason.
 """
 
@@ -19,10 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regolith.session import child_names, is_directory
+from regolith.session import is_directory
 from regolith.sources import flux
 
-LONG_KEY = ["run_dir", "flx_type", "family", "species", "row_no", "term"]
+SERIES_LINE = ["run_dir", "flx_type", "family", "species", "row_no"]
+FILES_DDL = "bucket int, run_dir string, file_name string, batch_id int"
 N_BUCKETS = 256
 
 
@@ -32,28 +33,31 @@ def _bucket() -> F.Column:
 
 def _batch_writer(spark: SparkSession, target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed, rejects = flux.ingest(batch)
-        # a replayed batch replaces its own rejects, like its lines below
-        rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{target}_rejects")
-        staged = parsed.withColumn("bucket", _bucket()).persist()
+        def put(df: DataFrame, path: str, *partitions: str) -> None:
+            # a replayed batch replaces what it wrote before, and nothing else
+            df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy(*partitions, "batch_id").parquet(path)
+
+        put(flux.rejected_lines(batch), f"{target}_rejects")
+        lines = flux.distinct_lines(flux.parse_lines(batch).filter("is_valid")).withColumn("bucket", _bucket()).persist()
         try:
-            # at most N_BUCKETS small integers: the hash buckets this batch touches
-            touched = {r.bucket for r in staged.select("bucket").distinct().collect()}
-            present = set(child_names(spark, target))
-            stored = [f"{target}/bucket={b}" for b in sorted(touched) if f"bucket={b}" in present]
-            new = staged
-            if stored:
-                done = spark.read.option("basePath", target).parquet(*stored) \
-                    .filter(F.col("batch_id") < batch_id).select("bucket", *LONG_KEY)
-                new = staged.join(done, ["bucket", *LONG_KEY], "left_anti")
+            files = lines.select("bucket", "run_dir", "file_name").distinct()
+            put(files, f"{target}_files")
+            earlier = spark.read.schema(FILES_DDL).parquet(f"{target}_files").filter(F.col("batch_id") < batch_id)
+            again = files.join(earlier, ["run_dir", "file_name"], "left_semi")
+            # at most N_BUCKETS small integers: the buckets that hold lines of files delivered before
+            touched = sorted(r.bucket for r in again.select("bucket").distinct().collect())
+            new = lines
+            if touched:
+                done = spark.read.parquet(target).filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id)) \
+                    .select("bucket", *SERIES_LINE).distinct()
+                new = lines.join(done, ["bucket", *SERIES_LINE], "left_anti")
             # one writer per bucket (split further only when a bucket is large), so a
             # batch writes about one file per touched bucket instead of one per task and bucket
-            new.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "bucket").write \
-                .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("bucket", "batch_id").parquet(target)
+            long = flux.explode_terms(new).select(*flux.LONG_COLUMNS).withColumn("bucket", _bucket())
+            put(long.hint("rebalance", "bucket"), target, "bucket")
         finally:
-            staged.unpersist()
+            lines.unpersist()
     return write
 
 

@@ -71,3 +71,22 @@ def test_ingest_job_resumes_and_chunks_refuse_to_overwrite(spark, sf001, scratch
     jobs.chunk_manifest(spark, sf001, f"{scratch}/chunks")
     with pytest.raises(AnalysisException):
         jobs.chunk_manifest(spark, sf001, f"{scratch}/chunks")
+
+
+def test_a_batch_of_new_files_reads_no_earlier_lines(spark, sf001, scratch):
+    rows = spark.read.parquet(os.path.join(sf001, "flux_rows.parquet")).limit(2000)
+    half = F.pmod(F.xxhash64("run_dir", "file_name"), F.lit(2))
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    target = os.path.join(scratch, "long")
+    write = flux_ingest._batch_writer(spark, target)
+    write(rows.where(half == 0), 0)
+    # no Parquet reader can open these any more
+    for folder, _, names in os.walk(target):
+        for name in names:
+            if name.endswith(".parquet"):
+                os.chmod(os.path.join(folder, name), 0o600)
+                with open(os.path.join(folder, name), "wb") as f:
+                    f.write(b"made unreadable for the test")
+    write(rows.where(half == 1), 1)
+    with pytest.raises(Exception):
+        write(rows, 2)  # brings files again, so their stored lines are needed
