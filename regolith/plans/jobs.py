@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from regolith.functions.names import flux_domain, run_dir_fields, segment_fields
 from regolith.operators import budgets, cdr, climate, design, profiles, quality, series, stitch, whole_runs
 from regolith.session import current_version, fresh_dir, lasting_dir, next_version
-from regolith.sources import catalog, flux, forcing, manifests, records, sinks
+from regolith.sources import catalog, flux, forcing, manifests, records, sinks, text_tables
 from regolith.sources import profiles as profile_source
 from regolith.sources.tables import read_table, table_path
 from regolith.streaming import flux_ingest
@@ -42,6 +42,13 @@ def _stage(spark: SparkSession, df: DataFrame, name: str, sort_keys: list[str])
 
 # ---------------------------------------------------------------- flux ingest
 
+def scan_text_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Flux files stored as raw text lines, parsed to the layout of flux_rows; lines that do not fit their header are kept aside."""
+    rows, rejects = text_tables.parse_text_lines(_t(spark, folder, "flux_text"))
+    rejects.write.parquet(next_version(spark, "text_rejects", table_path(folder, "flux_text")))
+    return text_tables.as_flux_rows(rows)
+
+
 def ingest_flux_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parse all flux lines into the table that later jobs share; unparseable names go to a quarantine.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
-    "sites", "species_props", "rock_oxides", "run_manifest", "dust_schedule", "flux_rows",
+    "sites", "species_props", "rock_oxides", "run_manifest", "dust_schedule", "flux_rows", "flux_text",
     "dust_series", "profile_rows", "climate_cells", "forcing_rows", "run_files", "download_list",
 )
 

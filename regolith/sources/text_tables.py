@@ -2,8 +2,9 @@
 
 Flux files (``<run>/flx/[int_]<family>-<species>.txt``) start with ``time``
 and one column per flux term; profile snapshots (``<run>/prof/<family>-NNN.txt``)
-hold ``z``, ``time`` and one column per variable.  Each file is read whole
-(``wholetext``), so its line order gives ``row_no``; headers stay data, as the
+hold ``z``, ``time`` and one column per variable.  Files are read whole
+(``wholetext``), so line order gives ``row_no``; texts stored as a table of
+numbered lines are spread over tasks line by line.  Headers stay data, as the
 keys of a map, because they differ from run to run; a name repeated in a
 header keeps its first column and the k-th repeat becomes ``name#k``.  Cells that do not parse
 as numbers (and 'nan') become NULL; rows whose cell count differs from the header's go to
@@ -51,24 +52,43 @@ def read_text_tables(spark: SparkSession, paths: str | list[str], layout: str =
     raw = spark.read.text(paths, wholetext=True) \
         .select(decode_path(F.col("_metadata.file_path")).alias("path"), "value")
     lines = F.filter(F.split(F.col("value"), "\n"), lambda s: F.trim(s) != "")
-    split_ws = r"[ \t]+"
 
     def part(i):
         # partition values are escaped in folder names: match first, then decode
         v = F.regexp_extract("path", layout, i)
         return decode_path(v) if partitioned else v
     f = raw.select(part(1).alias("run_dir"), part(2).alias("file_name"), lines.alias("lines"))
-    f = f.select("run_dir", "file_name",
-                 unique_header(F.split(F.trim(F.col("lines")[0]), split_ws)).alias("header"),
-                 F.posexplode(F.slice("lines", 2, 1 << 30)).alias("pos", "line"))
-    cells = F.split(F.regexp_replace(F.col("line"), r"^[ \t]+|[ \t]+$", ""), split_ws)
-    f = f.select("run_dir", "file_name", (F.col("pos") + 1).cast("long").alias("row_no"), "header", "line",
-                 cells.alias("texts"))
-    ok = F.size("texts") == F.size("header")
+    f = f.select("run_dir", "file_name", F.col("lines")[0].alias("head"),
+                 F.posexplode(F.slice("lines", F.lit(2), F.greatest(F.size("lines"), F.lit(0)))).alias("pos", "line"))
+    return _parse(f.withColumn("row_no", (F.col("pos") + 1).cast("long")))
+
+
+def parse_text_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects), as from :func:`read_text_tables`, of texts stored as ``run_dir, file_name, line_no, line``.
+
+    Line 1 of a file is its header; ``row_no`` counts from the line after it.
+    A line stored twice counts once and blank lines are skipped.  Lines of a
+    file without a header are rejected.
+    """
+    heads = lines.filter("line_no = 1").groupBy("run_dir", "file_name").agg(F.min("line").alias("head"))
+    # the join leaves equal lines in one task, so removing them needs no shuffle of its own
+    body = lines.filter((F.col("line_no") > 1) & F.col("line").rlike(r"\S")).join(heads, ["run_dir", "file_name"], "left") \
+        .dropDuplicates(["run_dir", "file_name", "line_no"])
+    return _parse(body.withColumn("row_no", (F.col("line_no") - 1).cast("long")))
+
+
+def _words(line: F.Column) -> F.Column:
+    return F.split(F.regexp_replace(line, r"^\s+|\s+$", ""), r"\s+")
+
+
+def _parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Data lines beside their file's header line ``head`` to rows of numbers, and the lines that do not fit the header."""
+    f = lines.select("run_dir", "file_name", "row_no", "line", unique_header(_words(F.col("head"))).alias("header"),
+                     _words(F.col("line")).alias("texts"))
+    ok = F.coalesce(F.size("texts") == F.size("header"), F.lit(False))
     rows = f.filter(ok).select("run_dir", "file_name", "row_no", "header",
                                F.transform("texts", lambda t: F.nanvl(t.try_cast("double"), F.lit(None))).alias("cells"))
-    rejects = f.filter(~ok).select("run_dir", "file_name", "row_no", "line")
-    return rows, rejects
+    return rows, f.filter(~ok).select("run_dir", "file_name", "row_no", "line")
 
 
 def as_flux_rows(rows: DataFrame) -> DataFrame:

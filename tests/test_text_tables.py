@@ -77,3 +77,49 @@ def test_repeated_header_names_keep_the_first_column(spark, scratch):
     ca = budgets.cation_budget(flux, species(spark)).first()
     assert (ca.noncarb_source, ca.carb_source) == (-4.0, -2.0)
     assert ca.co2pot_tot == pytest.approx(4.401)
+
+
+def test_stored_text_lines_parse_like_plain_python(spark, sf001):
+    from regolith.plans import jobs
+
+    def number(text):
+        try:
+            return None if text.lower() == "nan" else float(text)
+        except ValueError:
+            return None
+
+    texts = {}
+    for r in spark.read.parquet(os.path.join(sf001, "flux_text.parquet")).collect():
+        texts.setdefault((r.run_dir, r.file_name), {})[r.line_no] = r.line.split()
+    want = {}
+    for file, lines in texts.items():
+        header = lines.pop(1)
+        names = [n if header[:i].count(n) == 0 else f"{n}#{header[:i].count(n) + 1}" for i, n in enumerate(header)]
+        for no, cells in lines.items():
+            if len(cells) == len(names):
+                want[(*file, no - 1)] = (number(cells[0]), dict(zip(names[1:], map(number, cells[1:]))))
+    got = {(r.run_dir, r.file_name, r.row_no): (r.time, dict(r.terms)) for r in jobs.scan_text_tables(spark, sf001).collect()}
+    assert got == want and any("cc#2" in terms for _, terms in want.values())
+
+
+def test_odd_text_lines(spark):
+    lines = [("r", "f", 1, " time\tadv"), ("r", "f", 2, "1.0 2.0"), ("r", "f", 2, "1.0 2.0"), ("r", "f", 3, " \t"), ("r", "f", 4, "2.0"),
+             ("r", "f", 5, "3.0 ****"), ("r", "headless", 2, "1.0 2.0")]
+    rows, rejects = text_tables.parse_text_lines(spark.createDataFrame(lines, "run_dir string, file_name string, line_no long, line string"))
+    assert sorted((r.row_no, r.cells) for r in rows.collect()) == [(1, [1.0, 2.0]), (4, [3.0, None])]
+    assert sorted((r.file_name, r.row_no) for r in rejects.collect()) == [("f", 3), ("headless", 1)]
+
+
+def test_written_flux_lines_scan_back(spark, sf001, scratch):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    few = spark.read.parquet(os.path.join(sf001, "flux_rows.parquet")).where("file_name like '%pco2%'")
+    text_tables.write_flux_text(few, os.path.join(scratch, "text"))
+    rows, _ = text_tables.read_text_tables(spark, os.path.join(scratch, "text"), text_tables.PARTITIONED_LAYOUT, partitioned=True)
+    # text files number lines by position, so stored line numbers are compared by rank
+    few = few.dropDuplicates(["run_dir", "file_name", "row_no"]) \
+        .withColumn("row_no", F.row_number().over(Window.partitionBy("run_dir", "file_name").orderBy("row_no")))
+    flat = lambda df: df.select("run_dir", "file_name", "row_no", "time", F.explode("terms").alias("k", "v")).where("v is not null")
+    back = text_tables.as_flux_rows(rows)
+    assert back.count() == few.count() and flat(few).subtract(flat(back)).count() == 0 and flat(back).subtract(flat(few)).count() == 0
