@@ -152,14 +152,15 @@ def _batch(columns: list[list[np.ndarray]], frequent: np.ndarray | None = None)
     else:
         i = np.arange(0)
     if len(i):
-        i = i[np.lexsort((doc[i], around[i], name[i]))]
-        n, a, d = name[i], around[i], doc[i]
-        new = np.r_[True, (n[1:] != n[:-1]) | (a[1:] != a[:-1])]
-        settled = d > d[new][np.cumsum(new) - 1]
-        a = np.where(settled, row[i], a)
-        n = np.where(settled, at[i], n)
-        name[i] = _mix(n.view(np.uint64) + _mix(a.view(np.uint64))).view(np.int64)
-        around[i] = a
+        joined = _mix(name[i].view(np.uint64) + _mix(around[i].view(np.uint64)))
+        order = np.argsort(joined)
+        i, joined = i[order], joined[order]
+        a, d = around[i], doc[i]
+        new = np.r_[True, (joined[1:] != joined[:-1]) | (a[1:] != a[:-1])]
+        settled = d > np.minimum.reduceat(d, np.flatnonzero(new))[np.cumsum(new) - 1]
+        own = _mix(at[i].view(np.uint64) + _mix(row[i].view(np.uint64)))
+        name[i] = np.where(settled, own, joined).view(np.int64)
+        around[i] = np.where(settled, row[i], a)
         at[i] = ~(2 * at[i] + settled)
     return pa.RecordBatch.from_arrays([pa.array(c) for c in (name, around, doc, row, at)], ["name", "around", "doc", "row", "at"])
 
