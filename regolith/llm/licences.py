@@ -1,21 +1,29 @@
 """Finds licence notices and licence texts in documents.
 
-A document's lines, and the document as a whole, are compared with licence
-templates by the Dice coefficient of their sets of word pairs.  Texts whose
-length alone rules a template out are not compared with it.
+Templates are short notices, the standard headers of source files and full
+licence texts.  Each is compared, by the Dice coefficient of the sets of word
+pairs, with every stretch of a document that has as many words as the template,
+across line breaks, and with the document's lines and the document as a whole.
+Only documents that hold enough of a template's pairs are compared with it.
 """
 
 from __future__ import annotations
 
 import re
-from functools import reduce
+import zlib
+from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
 
-#: Notices and short licence texts by SPDX identifier.
+#: Words that tell little about whether a text holds a licence.
+EVERYDAY = frozenset("a all an and any are as at be but by for from has have if in is it its may no not of on or other such that the "
+                     "their this to under which will with work you your".split())
+
+#: Notices, headers and licence texts by SPDX identifier; full texts are files named after theirs.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -46,38 +54,130 @@ TEMPLATES = [
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                         "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+                         "or (at your option) any later version."),
+    ("GPL-2.0-only", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                     "General Public License version 2 as published by the Free Software Foundation."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                          "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+                          "License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                          "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                          "License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                          "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                          "License, or (at your option) any later version."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                   "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+                   "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+                   "permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    *[(path.stem, path.read_text()) for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))],
 ]
 
 
+def template_words(text: str) -> list[str]:
+    """The words of a template, normalised as documents are."""
+    return re.findall(r"[a-z0-9]+", text.lower())
+
+
 def template_pairs(text: str) -> list[str]:
-    """The distinct pairs of neighbouring words of a template, normalised as documents are."""
-    words = re.findall(r"[a-z0-9]+", text.lower())
+    """The distinct pairs of neighbouring words of a template."""
+    words = template_words(text)
     return sorted({" ".join(p) for p in zip(words, words[1:])})
 
 
-def telling_words(templates: list[list[str]], min_dice: float) -> list[str]:
-    """Words of which every text that reaches ``min_dice`` with some template holds at least one.
+def telling_words(pairs: list[str], spare: float) -> tuple[list[str], int]:
+    """Words of a template, and how many of them a text that lacks at most ``spare`` of its ``pairs`` has at least.
 
-    Such a text has at least the share d / (2 - d) of the template's pairs, so
-    it cannot do without all pairs of a set that makes up more than the rest.
-    Long words shared by many templates are taken first.
+    Each word stands for pairs that no other chosen word stands for, so the
+    text lacks all these pairs with the word.  Everyday words are taken last.
     """
-    words = [{w for pair in pairs for w in pair.split(" ")} for pairs in templates]
-    use = {w: sum(w in some for some in words) for some in words for w in some}
-    chosen: set[str] = set()
-    for pairs, some in zip(templates, words):
-        spare = len(pairs) * (1 - min_dice / (2 - min_dice)) + 1e-9
-        for word in sorted(some, key=lambda w: (w not in chosen, len(w) < 2, len(w) < 5, -use[w], w)):
-            if sum(not chosen.isdisjoint(pair.split(" ")) for pair in pairs) > spare:
-                break
-            chosen.add(word)
-    return sorted(chosen)
-
-
-def _pairs(words: Column) -> Column:
-    pairs = F.transform(F.sequence(F.lit(1), F.size(words) - 1),
-                        lambda i: F.concat(F.element_at(words, i), F.lit(" "), F.element_at(words, i + 1)))
-    return F.when(F.size(words) > 1, F.array_distinct(pairs)).otherwise(F.array().cast("array<string>"))
+    left: dict[str, set[str]] = {}
+    for pair in pairs:
+        for word in pair.split(" "):
+            left.setdefault(word, set()).add(pair)
+    chosen, weights, covered = [], [], set()
+    for word in sorted(left, key=lambda w: (w in EVERYDAY or len(w) < 2, -len(left[w]), w)):
+        if (word in EVERYDAY or len(word) < 2) and len(covered) > spare:
+            break
+        if new := left[word] - covered:
+            chosen.append(word)
+            weights.append(len(new))
+            covered |= new
+    least, weight = 0, 0
+    for heavy in sorted(weights, reverse=True):
+        if weight >= len(covered) - spare:
+            break
+        least, weight = least + 1, weight + heavy
+    return chosen, least
+
+
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _table(pairs: list[str]) -> Column:
+    """A constant array that :func:`_listed` looks pairs up in, each in the place that its CRC-32 gives."""
+    places = [","] * (4 * len(pairs))
+    for pair in pairs:
+        places[zlib.crc32(pair.encode()) % len(places)] += f"{pair},"
+    return F.split(F.lit("\n".join(places)), "\n")
+
+
+def _listed(table: Column, pair: Column) -> Column:
+    place = F.get(table, (F.crc32(pair.cast("binary")) % F.size(table)).cast("int"))
+    return F.contains(place, F.concat(F.lit(","), pair, F.lit(",")))
+
+
+def _pairs(text: Column) -> Column:
+    """All pairs of neighbouring words of a lower-case text, in order and with repeats."""
+    return _let(F.array_remove(F.split(text, "[^a-z0-9]+"), ""), lambda words: F.when(F.size(words) > 1, F.transform(
+        F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.concat(F.get(words, i), F.lit(" "), F.get(words, i + 1))))
+        .otherwise(F.array().cast("array<string>")))
+
+
+def _occurrences(pairs: Column) -> Column:
+    """Each pair with its place ``at`` and the places of the same pair before and after it, in text order."""
+    def link(ordered: Column) -> Column:
+        def same(x: Column, k: Column, none: int) -> Column:
+            other = F.get(ordered, k)
+            return F.when(other["pair"] == x["pair"], other["at"]).otherwise(F.lit(none))
+        return F.transform(ordered, lambda x, k: F.struct(
+            x["at"].alias("at"), same(x, k - 1, -2**30).alias("before"), same(x, k + 1, 2**30).alias("after"), x["pair"].alias("pair")))
+    return F.array_sort(_let(F.array_sort(F.transform(pairs, lambda p, i: F.struct(p.alias("pair"), i.alias("at")))), link))
+
+
+def _best_window(occurrences: Column, template: Column) -> Column:
+    """The highest coefficient of ``template`` with any stretch of as many pairs, or with the whole of a shorter text.
+
+    The stretch moves on by one pair at a time.  A pair that enters or leaves
+    changes the counts of distinct pairs only if the stretch holds no other like it.
+    """
+    length, size = template["length"], F.size(template["pairs"])
+
+    def dice(state: Column) -> Column:
+        return 2.0 * state["shared"] / (size + state["distinct"])
+
+    def slide(places: Column) -> Column:
+        def move(state: Column, new: Column) -> Column:
+            old = F.get(places, new["at"] - length)
+            enters = F.when(new["before"] <= new["at"] - length, 1).otherwise(0)
+            leaves = F.when(old["after"] >= new["at"], 1).otherwise(0)
+            return F.struct(
+                (state["shared"] + enters * new["known"] - leaves * F.coalesce(old["known"], F.lit(0))).alias("shared"),
+                (state["distinct"] + enters - leaves).alias("distinct"),
+                F.when(new["at"] >= length, F.greatest(state["best"], dice(state))).otherwise(state["best"]).alias("best"))
+        start = F.struct(F.lit(0).alias("shared"), F.lit(0).alias("distinct"), F.lit(0.0).alias("best"))
+        return F.aggregate(places, start, move, lambda state: F.greatest(state["best"], dice(state)))
+    return _let(F.transform(occurrences, lambda o: F.struct(
+        o["at"].alias("at"), o["before"].alias("before"), o["after"].alias("after"),
+        _listed(template["table"], o["pair"]).cast("int").alias("known"))), slide)
 
 
 def find_licences(docs: DataFrame, min_dice: float = MIN_DICE, templates: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -88,40 +188,47 @@ def find_licences(docs: DataFrame, min_dice: float = MIN_DICE, templates: list[t
     none reaches ``min_dice``.  Texts are lower-cased and cut at everything but
     a-z and 0-9.  NULL and empty texts have no licence.  Nothing is shuffled.
     """
-    known = [(name, template_pairs(text)) for name, text in (TEMPLATES if templates is None else templates)]
-    known = [(name, pairs) for name, pairs in known if pairs]
+    known = [(name, template_pairs(text), len(template_words(text)) - 1)
+             for name, text in (TEMPLATES if templates is None else templates)]
+    known = [t for t in known if t[1]]
     kind = "array<struct<licence:string,dice:double>>"
     if not known:
         return docs.select("doc_id", F.lit(None).cast("string").alias("licence"), F.lit(None).cast("double").alias("dice"),
                            F.array().cast(kind).alias("licences"))
-    # a coefficient of d needs sizes within a factor of d / (2 - d) of each other
-    ratio = min_dice / (2 - min_dice)
-    sizes = [len(pairs) for _, pairs in known]
-    templates_column = F.array(*[F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs"))
-                                 for name, pairs in known])
-    # words of at least one letter, so a text with few characters has few pairs
-    least_length = int(min(sizes) * ratio) * 2 + 1
-    longest = max(sizes) / ratio + 1
-    words = lambda text: F.array_remove(F.split(text, "[^a-z0-9]+"), "")
+    # a coefficient of d needs the share d / (2 - d) of either text's pairs in the other
+    ratio = min_dice / (2 - min_dice) - 1e-9
+    telling = [telling_words(pairs, len(pairs) * (1 - ratio)) for _, pairs, _ in known]
+    constant = lambda values: F.split(F.lit("\n".join(values)), "\n")
+    templates_column = F.array(*[
+        F.struct(F.lit(name).alias("licence"), constant(pairs).alias("pairs"), F.lit(length).alias("length"),
+                 _table(pairs).alias("table"), constant(words).alias("telling"), F.lit(least).alias("least"))
+        for (name, pairs, length), (words, least) in zip(known, telling)])
+    any_telling = constant(sorted({word for words, _ in telling for word in words}))
+
+    def possible(words: Column) -> Column:
+        return F.filter(templates_column, lambda t: (F.size(words) >= t["least"])
+                        & (F.size(F.array_intersect(t["telling"], words)) >= t["least"]))
+
+    def held(pairs: Column) -> Column:
+        return F.filter("near", lambda t: (F.size(pairs) >= F.size(t["pairs"]) * ratio)
+                        & (F.size(F.array_intersect(t["pairs"], pairs)) >= F.size(t["pairs"]) * ratio))
 
     def compare(pairs: Column) -> Column:
-        fits = F.filter(templates_column, lambda t: (F.size(t["pairs"]) >= F.size(pairs) * ratio)
+        fits = F.filter("near", lambda t: (F.size(t["pairs"]) >= F.size(pairs) * ratio)
                         & (F.size(t["pairs"]) * ratio <= F.size(pairs)))
-        scored = F.transform(fits, lambda t: F.struct(t["licence"].alias("licence"), (
+        return F.transform(fits, lambda t: F.struct(t["licence"].alias("licence"), (
             2.0 * F.size(F.array_intersect(t["pairs"], pairs)) / (F.size(t["pairs"]) + F.size(pairs))).alias("dice")))
-        return F.filter(scored, lambda s: s["dice"] >= min_dice)
-
-    def telling(text: Column) -> Column:
-        return reduce(lambda a, b: a | b, [F.contains(text, F.lit(w)) for w in telling_words([p for _, p in known], min_dice)])
 
     lowered = docs.select("doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"))
-    lines = F.filter(F.split("text", r"[\r\n]+"), lambda line: (F.length(line) >= least_length) & telling(line))
-    # the whole text counts beside its lines, since a licence may run over several
-    listed = F.concat(F.transform(lines, words), F.array(words(F.col("text"))))
-    near = F.filter(listed, lambda w: (F.size(w) > min(sizes) * ratio) & (F.size(w) <= 2 * longest))
-    # pairs are made once per text, as an array that the comparison then only refers to
-    matches = F.flatten(F.transform(F.transform(near, _pairs), compare))
-    found = lowered.select("doc_id", F.when(telling(F.col("text")), matches).otherwise(F.array().cast(kind)).alias("found"))
+    near = lowered.select("doc_id", "text", _let(F.array_intersect(F.split("text", "[^a-z0-9]+"), any_telling), possible).alias("near"))
+    near = near.select("doc_id", "text", F.when(F.size("near") > 0, _let(F.array_distinct(_pairs(F.col("text"))), held))
+                       .otherwise(F.col("near")).alias("near"))
+    # lines and the whole text count beside the windows, since their wording may be longer or shorter than the template's
+    parts = F.transform(F.concat(F.split("text", r"[\r\n]+"), F.array("text")), lambda part: F.array_distinct(_pairs(part)))
+    windows = _let(_occurrences(_pairs(F.col("text"))), lambda o: F.transform("near", lambda t: F.struct(
+        t["licence"].alias("licence"), _best_window(o, t).alias("dice"))))
+    matches = F.filter(F.concat(F.flatten(F.transform(parts, compare)), windows), lambda s: s["dice"] >= min_dice)
+    found = near.select("doc_id", F.when(F.size("near") > 0, matches).otherwise(F.array().cast(kind)).alias("found"))
     names = F.array_sort(F.array_distinct(F.transform("found", lambda s: s["licence"])))
     best = F.transform(names, lambda name: F.struct(name.alias("licence"), F.array_max(F.transform(
         F.filter("found", lambda s: s["licence"] == name), lambda s: s["dice"])).alias("dice")))

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -233,14 +234,17 @@ def test_broken_framing_is_told():
 def test_licences_equal_a_comparison_without_pruning(spark):
     texts = ["Some text.\nReleased under the MIT License.\nMore.", "licensed under the apache license, version 2", None, "", "MIT",
              licences.TEMPLATES[3][1].replace(" ", "\n"), "This work is licensed under the GNU General Public License, version 3!",
-             "Licensed under CC BY-NC 4.0", "the license of the river is under the stone"]
+             "Licensed under CC BY-NC 4.0", "the license of the river is under the stone",
+             "the mit the mit license under the\nMIT license the MIT. Released under the the MIT License released under the stone"]
     got = {r.doc_id: r for r in licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     for i, text in enumerate(texts):
         best = {}
-        for part in [*(text or "").splitlines(), text or ""]:
-            pairs = set(licences.template_pairs(part))
-            for name, template in licences.TEMPLATES:
-                other = set(licences.template_pairs(template))
+        words = licences.template_words(text or "")
+        for name, template in licences.TEMPLATES:
+            size = len(licences.template_words(template))
+            windows = [" ".join(words[k:k + size]) for k in range(max(1, len(words) - size + 1))]
+            for part in [*(text or "").splitlines(), text or "", *windows]:
+                pairs, other = set(licences.template_pairs(part)), set(licences.template_pairs(template))
                 dice = 2 * len(pairs & other) / (len(pairs) + len(other))
                 if dice >= 0.8:
                     best[name] = max(dice, best.get(name, 0))
@@ -248,6 +252,21 @@ def test_licences_equal_a_comparison_without_pruning(spark):
         assert got[i].licence == min(best, key=lambda n: (-best[n], n), default=None)
 
 
+def test_licence_texts_and_headers_are_found_across_lines(spark):
+    texts = dict(licences.TEMPLATES)
+    header = next(t for name, t in licences.TEMPLATES if name == "GPL-3.0-or-later")
+    code = "\n".join(f"x{i} = f(x{i - 1}, {i})" for i in range(300))
+    full = ["MIT", "GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "GFDL-1.3-only", "CC0-1.0",
+            "Artistic-1.0-Perl", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0"]
+    cases = [(name, f"Copyright (c) 2020 Foo Bar\n\n{texts[name]}\n{code}") for name in full]
+    cases += [("GPL-3.0-or-later", "# " + "\n# ".join(textwrap.wrap(header, 70)) + "\n" + code),
+              ("MIT", "Copyright 2020 Foo Bar. Released under the MIT License."), (None, code)]
+    rows = [(i, text) for i, (_, text) in enumerate(cases)]
+    got = {r.doc_id: r for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, (name, _) in enumerate(cases):
+        assert {x.licence: x.dice for x in got[i].licences}.get(name) == (name and 1.0), name
+
+
 def test_only_longest_conversations_stay(spark):
     log = {1: "ab", 2: "abc", 3: "abc", 4: "abd", 5: "b", 6: "abcd", 7: "a"}
     rows = [(c, i, "user" if i % 2 == 0 else "assistant", t) for c, turns in log.items() for i, t in enumerate(turns)]
