@@ -149,15 +149,15 @@ def cdr_vs_potential(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_difference(spark: SparkSession, folder: str) -> DataFrame:
-    """CDR under each fertiliser rate minus CDR under the lowest, for otherwise equal runs."""
+    """CDR under each fertiliser rate minus CDR under the lowest, for otherwise equal runs over their whole length."""
     rows, manifest = _t(spark, folder, "flux_rows"), _manifest(spark, folder)
-    # the run list comes from a narrow scan of the soil CO2 lines, so the estimate is computed once
-    run_dirs = flux.lines(rows, "flx_gas", ["pco2"]).select("run_dir")
-    runs = series.manifest_for_runs(run_dirs, manifest).select(
+    soil_co2 = rows.filter(F.col("file_name").contains("flx_gas-pco2"))
+    lines = _stage(spark, whole_runs.run_lines(soil_co2), "run_lines", ["run_dir", "row_no"])
+    runs = series.manifest_for_runs(lines, manifest).select(
         "run_dir", "batch", "row_no", "dustrate", "dustsp", F.col("dustrate_2nd").alias("fert_rate")) \
         .join(manifest.select("batch", "row_no", "site", "dustrad").dropDuplicates(["batch", "row_no"]), ["batch", "row_no"]) \
         .withColumn("domain", run_dir_fields(F.col("run_dir"))["domain"])
-    return cdr.scenario_difference(_stage(spark, cdr.cdr_estimate(rows), "cdr", ["run_dir", "time"]), runs)
+    return cdr.scenario_difference(_stage(spark, whole_runs.whole_run_removal(lines), "cdr", ["run_dir", "time"]), runs)
 
 
 FLUX_PRODUCTS = ("co2", "alkalinity", "cation", "cation_total", "rock")

@@ -274,6 +274,18 @@ def test_scenario_difference_interpolates_and_never_mixes_runs(spark):
     assert got == [(2.0, 50.0, 20.0, 30.0)]
 
 
+def test_scenario_difference_keeps_repeated_runs_over_their_whole_length(spark):
+    from regolith.operators import whole_runs
+    names = {"low": 0.0, "low2": 0.0, "high": 5.0, "high2": 5.0}
+    rows = h.flux(spark, [(f"{n}_1_gbas_startyear-{year}p0_iter-{i}_field", "int_flx_gas-pco2.txt", k, float(k), {"dif": -1.0 * k, "adv": 0.0})
+                          for n in names for i, year in enumerate((0, 2), 1) for k in (1, 2)])
+    removal = whole_runs.whole_run_removal(whole_runs.run_lines(rows))
+    runs = [(f"{n}_1_gbas_startyear-0_iter-0_field", "s", 100.0, "gbas", 10, "field", rate) for n, rate in names.items()]
+    runs = spark.createDataFrame(runs, "run_dir string, site string, dustrate double, dustsp string, dustrad bigint, domain string, fert_rate double")
+    got = sorted((x.run_dir.split("_")[0], x.base_run.split("_")[0], x.time) for x in cdr.scenario_difference(removal, runs).collect())
+    assert got == [(a, b, t) for a in ("high", "high2") for b in ("low", "low2") for t in (1.0, 2.0, 3.0, 4.0)]
+
+
 def test_manifest_booleans_resolve_to_booleans(spark):
     m = spark.createDataFrame([("b", 1, True)], "batch string, row_no bigint, add_secondary boolean")
     row = design.resolve_params(m, {"add_secondary": "False"}).first()
