@@ -11,15 +11,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Units per direction, bytes seen on either side of a segment, and bytes labelled per segment.
 UNITS, MARGIN, SEGMENT = 8, 16, 256
 #: Bound of the training sample: documents per language, and segments of each of them.
 SAMPLE_DOCUMENTS, SAMPLE_SEGMENTS = 800, 6
-#: Labels with fewer documents than this share of the labelled ones are taken for errors, not languages.
-LEAST_SHARE = 0.001
+#: A label is learned if it has so many documents, or in small tables this share of the labelled ones; others are taken for errors.
+LEAST_DOCUMENTS, LEAST_SHARE = 20, 0.001
 TRAIN_BYTES, BATCH, STEPS, RATE = 96, 256, 350, 0.02
 
 
@@ -181,8 +181,9 @@ def fit(docs: DataFrame, may_learn: Column) -> Model | None:
     """
     usable = docs.where(may_learn & F.col("lang").isNotNull() & (F.octet_length("text") > 0)) \
         .select("lang", F.col("text").cast("binary").alias("text"))
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().orderBy(F.desc("count")).limit(500).collect()}
-    counts = {k: n for k, n in counts.items() if n >= LEAST_SHARE * sum(counts.values())}
+    labels = usable.groupBy("lang").count().withColumn("total", F.sum("count").over(Window.partitionBy()))
+    counts = {r["lang"]: r["count"] for r in labels.where(
+        F.col("count") >= F.least(F.lit(LEAST_DOCUMENTS), LEAST_SHARE * F.col("total"))).collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, SAMPLE_DOCUMENTS / n)])

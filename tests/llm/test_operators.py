@@ -288,6 +288,13 @@ def test_language_of_held_out_documents(spark, sf001):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "train", lambda languages, texts, labels: languages)
+    label = F.when(F.col("id") < 25, "cy").when(F.col("id") < 28, "typo").otherwise("en")
+    docs = spark.range(40_000).select(F.concat(F.lit("text "), "id").alias("text"), label.alias("lang"))
+    assert language_id.fit(docs, F.lit(True)) == ["cy", "en"]
+
+
 def test_empty_tables(spark, nothing):
     tokens = os.environ["TOKENIZER_DIR"]
     for out in (exact_copies.exact_copies(nothing), simhash.near_copies(nothing), repeated_passages.without_repeats(nothing),
