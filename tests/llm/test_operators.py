@@ -267,6 +267,12 @@ def test_licence_texts_and_headers_are_found_across_lines(spark):
         assert {x.licence: x.dice for x in got[i].licences}.get(name) == (name and 1.0), name
 
 
+def test_repeated_notices_count_once(spark):
+    notice = "\n".join(textwrap.wrap(licences.TEMPLATES[3][1], 70))
+    found = licences.find_licences(spark.createDataFrame([(1, "\n".join([notice] * 4))], "doc_id long, text string"))
+    assert found.first().licence == "MIT"
+
+
 def test_only_longest_conversations_stay(spark):
     log = {1: "ab", 2: "abc", 3: "abc", 4: "abd", 5: "b", 6: "abcd", 7: "a"}
     rows = [(c, i, "user" if i % 2 == 0 else "assistant", t) for c, turns in log.items() for i, t in enumerate(turns)]
