@@ -200,7 +200,8 @@ def fit(docs: DataFrame, may_learn: Column) -> Model | None:
                     parts.append(text[at:at + TRAIN_BYTES].ljust(TRAIN_BYTES, b"\0"))
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(parts, pa.binary())], ["lang", "part"])
 
-    sample = drawn.mapInArrow(cut, "lang string, part binary").orderBy("lang", "part").toArrow()
+    # copies of a text are drawn together and cut alike, so one of each stretch stays
+    sample = drawn.mapInArrow(cut, "lang string, part binary").distinct().orderBy("lang", "part").toArrow()
     languages = sorted(set(sample["lang"].to_pylist()))
     if not languages:
         return None

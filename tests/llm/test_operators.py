@@ -301,6 +301,13 @@ def test_rare_languages_are_learned(spark, monkeypatch):
     assert language_id.fit(docs, F.lit(True)) == ["cy", "en"]
 
 
+def test_copies_of_a_text_are_learned_once(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "train", lambda languages, texts, labels: len(texts))
+    docs = spark.range(700).select(F.when(F.col("id") < 690, "the same text").otherwise(F.concat(F.lit("text "), "id")).alias("text"),
+                                   F.lit("en").alias("lang"))
+    assert language_id.fit(docs, F.lit(True)) == 11
+
+
 def test_empty_tables(spark, nothing):
     tokens = os.environ["TOKENIZER_DIR"]
     for out in (exact_copies.exact_copies(nothing), simhash.near_copies(nothing), repeated_passages.without_repeats(nothing),
