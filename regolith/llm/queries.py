@@ -1,7 +1,7 @@
 """Jobs over the training-data tables of a folder: each takes (spark, folder) and returns a DataFrame.
 
-The tables are documents, embeddings, pages and conversations, one Parquet
-dataset each.  Tokenizer files are read from the folder that the environment
+The tables are documents, embeddings, pages, conversations and benchmark, one
+Parquet dataset each.  Tokenizer files are read from the folder that the environment
 variable TOKENIZER_DIR names.
 """
 
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regolith.llm import (byte_bpe, conversations, embedding_copies, exact_copies, language_id, licences, packing,
-                          repeated_passages, simhash, warc)
+from regolith.llm import (byte_bpe, conversations, embedding_copies, exact_copies, language_id, lexical_search, licences,
+                          packing, repeated_passages, simhash, warc)
 from regolith.sources.tables import read_table
 
 
@@ -74,3 +74,8 @@ def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenised document lies in training sequences of 1024 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def best_matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by the words they share."""
+    return lexical_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from regolith.session import fresh_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: When ``join_groups`` takes a key as frequent.
+FREQUENT_ROWS, FREQUENT_KEYS = 1_000, 10_000
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -49,6 +51,19 @@ def only_rows(df: DataFrame, rows: DataFrame, row: str) -> DataFrame:
     return numbered(df, name).join(rows.select(F.col(row).alias(name)), name, "left_semi").drop(name)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of ``rows`` with the one row that ``groups`` has per key, both stored tables.
+
+    Rows of a very frequent key are matched where they are, in place of
+    meeting in one task: a key is frequent above FREQUENT_ROWS rows and one in
+    FREQUENT_KEYS of all, so at most FREQUENT_KEYS rows are broadcast.
+    """
+    most = max(FREQUENT_ROWS, rows.count() / FREQUENT_KEYS)
+    often = F.broadcast(rows.groupBy(*keys).count().where(F.col("count") > most).select(*keys))
+    frequent = rows.join(F.broadcast(groups.join(often, keys, "left_semi")), keys)
+    return rows.join(often, keys, "left_anti").join(groups, keys).select(frequent.columns).union(frequent)
+
+
 def smallest(key: Column, *rest: Column) -> Column:
     """Aggregate: the struct (missing, key, ...) with the smallest key, NULL keys last."""
     return F.min(F.struct(key.isNull().alias("missing"), key.alias("key"), *rest))
