@@ -42,6 +42,7 @@ def encoder(path: str) -> Callable[[str], list[int]]:
     tiktoken, which gives the same ids several times faster; any other file is
     run by the tokenizers library.
     """
+    whole = lru_cache(lambda: Tokenizer.from_file(path))
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     model, special = spec["model"], {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -53,9 +54,14 @@ def encoder(path: str) -> Callable[[str], list[int]]:
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in model["vocab"].items() if t not in special}
         fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        return lambda text: fast.encode(text, allowed_special="all")
-    tokenizer = Tokenizer.from_file(path)
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+        def encode(text: str) -> list[int]:
+            try:
+                return fast.encode(text, allowed_special="all")
+            except ValueError:  # its splitter gives up on a very long run of white space
+                return whole().encode(text, add_special_tokens=False).ids
+        return encode
+    return lambda text: whole().encode(text, add_special_tokens=False).ids
 
 
 class Packer:

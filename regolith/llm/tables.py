@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regolith.session import fresh_dir
@@ -25,13 +25,18 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df`` with a number per row.
+    """``df``, a table read from Parquet files, with a number per row.
 
     Keys such as doc_id may be NULL or stand on several rows, so rows are told
-    apart by this number.  It repeats from one reading to the next because
-    ``df`` is a stored table, whose partitions and row order stay the same.
+    apart by this number.  It is made of the file's place among the table's
+    files and the row's place in the file, so every reading gives the same
+    numbers, however Spark cuts the files.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    file, index = free_name(df, "file"), free_name(df, "index_in_file")
+    path = F.col("_metadata.file_path").alias(file)
+    files = df.select(path).distinct().select(file, F.row_number().over(Window.orderBy(file)).cast("long").alias(name))
+    return df.select("*", path, F.col("_metadata.row_index").alias(index)).join(F.broadcast(files), file) \
+        .withColumn(name, F.shiftleft(name, 40) + F.col(index)).drop(file, index)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -51,15 +56,17 @@ def only_rows(df: DataFrame, rows: DataFrame, row: str) -> DataFrame:
     return numbered(df, name).join(rows.select(F.col(row).alias(name)), name, "left_semi").drop(name)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str | None = None) -> DataFrame:
     """Inner join of ``rows`` with the one row that ``groups`` has per key, both stored tables.
 
     Rows of a very frequent key are matched where they are, in place of
     meeting in one task: a key is frequent above FREQUENT_ROWS rows and one in
-    FREQUENT_KEYS of all, so at most FREQUENT_KEYS rows are broadcast.
+    FREQUENT_KEYS of all, so at most FREQUENT_KEYS rows are broadcast.  ``size``
+    names a column of ``groups`` that counts the rows of each key, if it has one.
     """
     most = max(FREQUENT_ROWS, rows.count() / FREQUENT_KEYS)
-    often = F.broadcast(rows.groupBy(*keys).count().where(F.col("count") > most).select(*keys))
+    counts = groups.select(*keys, F.col(size).alias("count")) if size else rows.groupBy(*keys).count()
+    often = F.broadcast(counts.where(F.col("count") > most).select(*keys))
     frequent = rows.join(F.broadcast(groups.join(often, keys, "left_semi")), keys)
     return rows.join(often, keys, "left_anti").join(groups, keys).select(frequent.columns).union(frequent)
 
