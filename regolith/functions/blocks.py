@@ -40,22 +40,29 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def prefix_sum(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], value: Column,
-               block: str, out: str) -> DataFrame:
-    """Running sum of ``value`` in ``order`` within ``group``.
+def prefix_sums(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], values: dict[str, Column],
+                block: str) -> DataFrame:
+    """Adds a column per entry of ``values``: its running sum in ``order`` within ``group``.
 
     ``block`` must be a column of ``df`` that never decreases along the order
     within a group.  NULL values add nothing.
     """
     w_local = Window.partitionBy(*group, block).orderBy(*_cols(order)).rowsBetween(UNBOUNDED, 0)
-    local = df.withColumn("__local", F.sum(value).over(w_local))
-    totals = df.groupBy(*group, block).agg(F.sum(value).alias("__btotal"))
+    local = df.select("*", *[F.sum(v).over(w_local).alias(f"__local_{out}") for out, v in values.items()])
+    totals = df.groupBy(*group, block).agg(*[F.sum(v).alias(f"__total_{out}") for out, v in values.items()])
     w_blocks = Window.partitionBy(*group).orderBy(block).rowsBetween(UNBOUNDED, -1)
-    offsets = totals.select(*group, block,
-                            F.coalesce(F.sum("__btotal").over(w_blocks), F.lit(0)).alias("__offset"))
+    offsets = totals.select(*group, block, *[
+        F.coalesce(F.sum(f"__total_{out}").over(w_blocks), F.lit(0)).alias(f"__offset_{out}") for out in values])
     joined = join_null_safe(local, offsets, [*group, block])
-    return joined.withColumn(out, F.coalesce(F.col("__local"), F.lit(0)) + F.col("__offset")) \
-        .drop("__local", "__offset")
+    for out in values:
+        joined = joined.withColumn(out, F.coalesce(F.col(f"__local_{out}"), F.lit(0)) + F.col(f"__offset_{out}"))
+    return joined.drop(*[f"__{kind}_{out}" for out in values for kind in ("local", "offset")])
+
+
+def prefix_sum(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], value: Column,
+               block: str, out: str) -> DataFrame:
+    """Running sum of one ``value``; see :func:`prefix_sums`."""
+    return prefix_sums(df, group, order, {out: value}, block)
 
 
 def position(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], block: str, out: str) -> DataFrame:

@@ -27,6 +27,11 @@ def p_number(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]+(p[0-9]+)?$"), F.translate(text, "p", ".").try_cast("double"))
 
 
+def number(text: Column) -> Column:
+    """The value of a text that is written as a number; NULL for any other, names such as ``nan`` included."""
+    return F.when(text.rlike("^[-+0-9.eE]+$"), text.try_cast("double"))
+
+
 def _group(col: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(col, pattern, idx)
 

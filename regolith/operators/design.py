@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regolith.functions import blocks
 from regolith.functions.constants import CO2_G_PER_MOL_ROCK
-from regolith.functions.names import p_text
+from regolith.functions.names import number, p_text
 
 POTENTIAL_CATIONS = ("ca", "mg", "na", "k")
 
@@ -186,9 +186,6 @@ def equal_potential_rates(potentials: DataFrame, targets: Sequence[float] = (1.0
     return e.select("rock", "target", rate.alias("rate_t_ha"), (rate * 100.0).alias("rate_g_m2"))
 
 
-NUMBER_RE = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
-
-
 def resolve_schedule(manifest_clean: DataFrame, schedule: DataFrame) -> DataFrame:
     """Each run's application schedule with numeric cells overriding and others inheriting.
 
@@ -199,11 +196,7 @@ def resolve_schedule(manifest_clean: DataFrame, schedule: DataFrame) -> DataFram
     m = manifest_clean.filter(F.col("dust_ts_fn").isNotNull()) \
         .select("batch", "row_no", "dust_ts_fn", F.col("dustrate").alias("m_rate"), F.col("dustrad").alias("m_rad"))
     j = m.join(sch.withColumnRenamed("row_no", "interval"), m["dust_ts_fn"] == sch["schedule_fn"])
-
-    def numeric(cell):
-        t = F.trim(cell)
-        return F.when(t.rlike(NUMBER_RE), t.try_cast("double"))
-    rate_cell, rad_cell = numeric(F.col("dustrate")), numeric(F.col("dustrad"))
+    rate_cell, rad_cell = number(F.trim("dustrate")), number(F.trim("dustrad"))
     return j.select(
         "batch", "row_no", F.col("interval").cast("long").alias("interval"), "yr_start", "dustsp",
         F.coalesce(rate_cell, F.col("m_rate").cast("double")).alias("dustrate"),
@@ -241,9 +234,6 @@ DEFAULT_PARAMS = {
     "include_psd_bulk": "False", "climatedir": "default", "climatefiles": "default",
 }
 
-NUMBER_TEXT_RE = r"^[-+]?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?$"
-TRAILING_POINT_RE = r"^[0-9]+\.$"
-
 
 def resolve_params(manifest_clean: DataFrame, defaults: Mapping[str, str] | None = None) -> DataFrame:
     """Every run's parameters: manifest overrides on the defaults, typed.
@@ -266,9 +256,9 @@ def resolve_params(manifest_clean: DataFrame, defaults: Mapping[str, str] | None
     v = F.coalesce(given, default)
     # a manifest's boolean columns read as true and false, parameter files write True and False
     is_bool = F.lower(v).isin("true", "false")
-    is_num = v.rlike(NUMBER_TEXT_RE) | v.rlike(TRAILING_POINT_RE)
+    is_num = number(v).isNotNull()
     kind = F.when(is_bool, F.lit("bool")).when(is_num, F.lit("number")).otherwise(F.lit("text"))
     return e.select("batch", "row_no", F.col("kv.key").alias("key"), v.alias("value"), kind.alias("kind"),
                     given.isNotNull().alias("is_override"),
                     F.when(is_bool, F.lower(v) == "true").alias("as_bool"),
-                    F.when(is_num, v.try_cast("double")).alias("as_number"))
+                    number(v).alias("as_number"))

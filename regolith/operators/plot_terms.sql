@@ -7,7 +7,7 @@ e AS (SELECT run_dir, flx_type, family, species, unnest(map_entries(terms)) AS k
 t AS (SELECT run_dir, flx_type, family, species, kv.key AS term, count(kv.value) AS n_values,
         count(*) FILTER (WHERE kv.value = 0) AS n_zero FROM e GROUP BY ALL),
 f AS (SELECT t.*, n_values = 0 AS all_null, n_zero = n_series_lines AS all_zero,
-        regexp_matches(term, '^[-+]?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?$') AS number_named, contains(term, '#') AS repeated
+        regexp_matches(term, '^[-+0-9.eE]+$') AND TRY_CAST(term AS DOUBLE) IS NOT NULL AS number_named, contains(term, '#') AS repeated
       FROM t JOIN n USING (run_dir, flx_type, family, species))
 SELECT run_dir, flx_type, family, species, term, all_null, all_zero, number_named, repeated,
        NOT (all_null OR all_zero OR number_named OR repeated) AS plotted

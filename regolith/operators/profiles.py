@@ -91,6 +91,40 @@ def depth_running_mean(dense: DataFrame) -> DataFrame:
                     F.concat("variable", suffix).alias("name"), mean.alias("core_mean"))
 
 
+COMMON_LAYER_M = 0.05
+LEAST_OVERLAP_M = 1e-6
+
+
+def common_depth_profiles(profile_rows: DataFrame, thickness: float = COMMON_LAYER_M) -> DataFrame:
+    """Profiles on common layers of ``thickness``, so that runs with different depth layers can be compared.
+
+    A run's layers have their borders halfway between its depths; a value
+    holds throughout its layer and counts in each common layer by how far they
+    overlap, so a column keeps its total.  ``core_mean`` is the mean from the
+    surface down.  Layers are cut once per run and family, not per snapshot.
+    """
+    lines = profile_lines(profile_rows).filter(~F.col("family").isin(*NO_DEPTH_MEAN) & (F.col("depth") > 0))
+    grid, snapshot = ["run_dir", "family"], ["run_dir", "family", "snapshot"]
+    down = Window.partitionBy(*grid).orderBy("depth")
+    cut = lines.select(*grid, "depth").distinct().withColumn("above", F.lag("depth").over(down)).withColumn("below", F.lead("depth").over(down)) \
+        .withColumn("top", F.coalesce((F.col("above") + F.col("depth")) / 2, F.lit(0.0))) \
+        .withColumn("bottom", F.coalesce((F.col("below") + F.col("depth")) / 2, 2 * F.col("depth") - F.col("top")))
+    # one layer more on either side, as a border may lie a rounding error beside a common one
+    reached = F.sequence(F.greatest(F.floor(F.col("top") / thickness), F.lit(1)), F.floor(F.col("bottom") / thickness) + 2)
+    shared = cut.select(*grid, "depth", "top", "bottom", F.explode(reached.cast("array<int>")).alias("layer")) \
+        .withColumn("overlap", F.least("bottom", F.col("layer") * thickness) - F.greatest("top", (F.col("layer") - 1) * thickness)) \
+        .filter(F.col("overlap") >= LEAST_OVERLAP_M).select(*grid, "depth", "layer", "overlap")
+    first = lines.groupBy(*snapshot, "depth").agg(F.min_by("vals", "row_no").alias("vals"))
+    times = lines.groupBy(*snapshot).agg(F.min("time").alias("time"))
+    values = first.select(*snapshot, "depth", F.explode("vals").alias("variable", "value")).filter("value is not null")
+    sums = values.join(shared, [*grid, "depth"]).groupBy(*snapshot, "variable", "layer").agg(
+        F.sum("overlap").alias("covered_m"), F.sum(F.col("value") * F.col("overlap")).alias("amount"))
+    core = Window.partitionBy(*snapshot, "variable").orderBy("layer").rowsBetween(Window.unboundedPreceding, 0)
+    return sums.join(times, snapshot).select(
+        *snapshot, "variable", "layer", "time", "covered_m", "amount", (F.col("amount") / F.col("covered_m")).alias("mean"),
+        (F.sum("amount").over(core) / F.sum("covered_m").over(core)).alias("core_mean"))
+
+
 def base_saturation(profile_rows: DataFrame) -> DataFrame:
     """Sum of exchangeable ca, mg, k, na as % of exchange capacity per line."""
     p = profile_lines(profile_rows, [PERCENT_CEC_FAMILY])

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from regolith.functions import blocks
 from regolith.functions.constants import ALWAYS_KEPT_TERMS, K_CO2_T_HA, NEAR_ZERO_FLUX, NEGLIGIBLE_FLUX
+from regolith.functions.names import number
+from regolith.session import stored
 from regolith.sources import flux
 
 SERIES = ("run_dir", "flx_type", "family", "species")
@@ -78,9 +80,6 @@ def prune_terms(flux_rows: DataFrame, threshold: float = NEGLIGIBLE_FLUX) -> Dat
     return m.select(*SERIES, "term", "max_abs", kept_flag(F.col("term"), F.col("max_abs"), threshold).alias("kept"))
 
 
-NUMBER_NAME_RE = r"^[-+]?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?$"
-
-
 def plot_terms(flux_rows: DataFrame) -> DataFrame:
     """Which terms of each series an overview plot shows, and why the others are left out.
 
@@ -99,7 +98,7 @@ def plot_terms(flux_rows: DataFrame) -> DataFrame:
     j = per_term.join(n_series, list(SERIES))
     all_null = F.col("n_values") == 0
     all_zero = F.col("n_zero") == F.col("n_series_lines")
-    number_named = F.col("term").rlike(NUMBER_NAME_RE)
+    number_named = number(F.col("term")).isNotNull()
     repeated = F.col("term").contains("#")
     return j.select(*SERIES, "term", all_null.alias("all_null"), all_zero.alias("all_zero"),
                     number_named.alias("number_named"), repeated.alias("repeated"),
@@ -123,6 +122,66 @@ def first_per_time(flux_rows: DataFrame) -> DataFrame:
         F.min("row_no").alias("row_no"), F.count_distinct("row_no").alias("n_lines"))
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """The terms of the first line of each time in every series, one row per term that has a value."""
+    first = lines.groupBy(*SERIES, "time").agg(F.min("row_no").alias("row_no"), F.min_by("terms", "row_no").alias("terms"))
+    return first.select(*SERIES, "time", "row_no", F.explode("terms").alias("term", "value")).filter("value is not null")
+
+
+OVERVIEW_SECTIONS = 47
+
+
+def overview_curves(flux_rows: DataFrame, sections: int = OVERVIEW_SECTIONS) -> DataFrame:
+    """At most four points per section of each curve, for plots on a logarithmic time axis.
+
+    The time span of a series and term is cut into ``sections`` of equal width
+    in the logarithm of time.  Each keeps its first and last point and those
+    with the smallest and the largest value, so a thinned curve has the ends and
+    peaks of the full one.  Running means are plotted as totals.  Both steps are
+    grouped aggregates; no window holds a series.
+    """
+    curve = [*SERIES, "term"]
+    points = _first_lines(flux.lines(flux_rows).filter("time > 0")).withColumn("value", F.col("value") * integral_factor())
+    spans = points.groupBy(*curve).agg(F.log(F.min("time")).alias("start"), F.log(F.max("time")).alias("end"))
+    share = (F.log("time") - F.col("start")) / (F.col("end") - F.col("start"))
+    section = F.when(F.col("end") > F.col("start"), F.least(F.floor(share * sections), F.lit(sections - 1))).otherwise(0)
+    point = F.struct("row_no", "time", "value")
+    kept = points.join(spans, curve).withColumn("section", section).groupBy(*curve, "section").agg(
+        F.min_by(point, "time").alias("first"), F.max_by(point, "time").alias("last"),
+        F.min_by(point, F.struct("value", "time")).alias("least"), F.max_by(point, F.struct(F.col("value"), -F.col("time"))).alias("most"))
+    return kept.select(*curve, F.explode(F.array_distinct(F.array("first", "last", "least", "most"))).alias("p")).select(*curve, "p.*")
+
+
+def undisturbed_level(flux_rows: DataFrame, terms: Sequence[str] = ("dif", "adv"), block_years: float = 1.0) -> DataFrame:
+    """The level of each run's soil CO2 flux before its first lasting shift, the level after it and the time of the shift.
+
+    The shift is where two constant levels fit a series best.  How well a cut
+    fits follows from how many values precede it and their sum, which are
+    running sums over time blocks, so a very long run is spread over many tasks.
+    Cuts that fit equally well give the earliest.  A series without a shift has one level.
+    """
+    key = ["run_dir", "term"]
+    points = stored(_first_lines(flux.lines(flux_rows, "flx_gas", ["pco2"], ["flx"])).filter(F.col("term").isin(*terms))
+                    .select(*key, "time", "value"), "soil_flux_points")
+    whole = points.groupBy(*key).agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("spread"),
+                                     (F.min("value") < F.max("value")).alias("varies"))
+    off = points.join(whole, key).withColumn("off", F.col("value") - F.col("mean")).withColumn("block", F.floor(F.col("time") / block_years))
+    summed = blocks.prefix_sums(off.filter("varies"), key, ["time"], {"place": F.lit(1).cast("long"), "sum": F.col("off")}, "block")
+    before, total = F.col("sum") - F.col("off"), F.col("n") * F.col("spread")
+    # squared deviations left when the series is cut before this value
+    left = total - before * before * F.col("n") / (F.col("n_before") * (F.col("n") - F.col("n_before")))
+    cuts = summed.withColumn("n_before", F.col("place") - 1).filter("n_before > 0").select(
+        *key, "n_before", left.alias("left"), (F.col("mean") + before / F.col("n_before")).alias("level_before"),
+        (F.col("mean") - before / (F.col("n") - F.col("n_before"))).alias("level_after"), F.col("time").alias("shift_time"), total.alias("total"))
+    cuts = stored(cuts, "flux_cuts")
+    # beside the one part in 10^9, rounding errors of the sums count as equal
+    bound = F.min("left") * (1 + 1e-9) + F.max("total") * 1e-15
+    shift = F.struct("n_before", "level_before", "level_after", "shift_time")
+    best = cuts.join(cuts.groupBy(*key).agg(bound.alias("bound")), key).filter("left <= bound").groupBy(*key).agg(F.min(shift).alias("s"))
+    level = whole.filter("not varies").select(*key, F.col("n").alias("n_before"), F.col("mean").alias("level_before"))
+    return best.select(*key, "s.*").unionByName(level, allowMissingColumns=True)
+
+
 def series_overview(flux_rows: DataFrame, near_zero: float = NEAR_ZERO_FLUX) -> DataFrame:
     """Time range, counts, maximum and an effectively-zero flag per series and term."""
     long = flux.explode_terms(flux.distinct_lines(flux.lines(flux_rows)))

@@ -8,11 +8,13 @@ session's shared checkpoint folder and returns what it wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regolith.functions.names import flux_domain, run_dir_fields, segment_fields
-from regolith.operators import budgets, cdr, climate, design, profiles, quality, series, stitch, whole_runs
+from regolith.operators import budgets, cdr, climate, design, grid, profiles, quality, responses, series, stitch, whole_runs
 from regolith.session import current_version, fresh_dir, lasting_dir, next_version
 from regolith.sources import catalog, flux, forcing, manifests, records, sinks, text_tables
 from regolith.sources import profiles as profile_source
@@ -37,7 +39,7 @@ def _stage(spark: SparkSession, df: DataFrame, name: str, sort_keys: list[str])
     """
     path = fresh_dir(spark, name)
     sinks.write_sorted(df, path, sort_keys)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- flux ingest
@@ -57,22 +59,23 @@ def ingest_flux_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows, source = _t(spark, folder, "flux_rows"), table_path(folder, "flux_rows")
     flux.rejected_lines(rows).write.parquet(next_version(spark, "flux_rejects", source))
-    return flux.long_rows(spark.read.parquet(flux.stage_lines(rows, next_version(spark, "flux_lines", source))))
+    return flux.long_rows(flux.read_staged(spark, flux.stage_lines(rows, next_version(spark, "flux_lines", source))))
 
 
 def parsed_flux(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines that :func:`ingest_flux_files` stored last, in the layout budgets read; parses them if it never ran."""
+    """The lines that :func:`ingest_flux_files` stored, in the layout budgets read; parses them if it never ran on them as they are."""
     source = table_path(folder, "flux_rows")
     if current_version(spark, "flux_lines", source) is None:
         ingest_flux_files(spark, folder)
-    return spark.read.parquet(current_version(spark, "flux_lines", source))
+    return flux.read_staged(spark, current_version(spark, "flux_lines", source))
 
 
 def incremental_flux_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the stored flux files into the long table and return it once drained.
 
     Table and progress stay in ``out``, by default one folder per source, so
-    a later call takes only files that have arrived since.
+    a later call takes only files that have arrived since.  A table of one
+    file that has been rewritten is ingested anew.
     """
     source = table_path(folder, "flux_rows")
     target = out or lasting_dir(spark, "flux_stream", source)
@@ -168,9 +171,8 @@ def flux_postprocess(spark: SparkSession, folder: str, products: tuple[str, ...]
                      applied_dust: bool = True) -> DataFrame:
     """Any subset of the flux budgets for all runs, stored as one partitioned result table.
 
-    The lines are staged once (names parsed, repeated lines removed,
-    partitioned by family) and every product reads only its family's part of
-    that staging.  Without ``convert_units`` the CO2, alkalinity and cation
+    Every product reads only its family's part of the parsed lines, which
+    jobs share.  Without ``convert_units`` the CO2, alkalinity and cation
     products are in g/m2 rather than t/ha (rock budgets stay in t/ha).  Rock
     budgets take the applied dust from each run's dust file where it has one;
     without ``applied_dust`` all take it from the flux file's rain.
@@ -189,8 +191,7 @@ def _store_flux_products(spark: SparkSession, folder: str, root: str, products:
         raise ValueError(f"unknown flux products: {sorted(unknown)}")
     if not products:
         return []
-    staged = flux.stage_lines(_t(spark, folder, "flux_rows"), fresh_dir(spark, "flux_lines"))
-    rows = spark.read.parquet(staged)
+    rows = parsed_flux(spark, folder)
     props = _t(spark, folder, "species_props")
     out: dict[str, DataFrame] = {}
     if "co2" in products:
@@ -238,6 +239,16 @@ def series_overview(spark: SparkSession, folder: str) -> DataFrame:
     return series.series_overview(_t(spark, folder, "flux_rows"))
 
 
+def overview_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Flux series thinned for overview plots on a logarithmic time axis."""
+    return series.overview_curves(_t(spark, folder, "flux_rows"))
+
+
+def undisturbed_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Level of each run's soil CO2 flux before it shifts, and when it does."""
+    return series.undisturbed_level(_t(spark, folder, "flux_rows"))
+
+
 def dust_application(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched dust table (applied rates and cumulative totals), written for the rock budgets."""
     out = series.dust_application(_t(spark, folder, "dust_series"), _manifest(spark, folder))
@@ -267,31 +278,63 @@ def stitch_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return stitch.stitch_profiles(_t(spark, folder, "profile_rows"))
 
 
-def _whole_run_budgets(spark: SparkSession, folder: str, single: bool) -> DataFrame:
-    """Budgets of whole runs, stored per product and read back."""
-    lines = _stage(spark, whole_runs.run_lines(_t(spark, folder, "flux_rows"), single), "run_lines", ["family", "run_dir", "row_no"])
+def _whole_run_budgets(spark: SparkSession, rows: DataFrame, props: DataFrame | None, single: bool,
+                       wanted: dict = whole_runs.MEASURES) -> tuple[DataFrame, DataFrame]:
+    """The lines of whole runs and the wanted budgets over them, each stored and read back."""
+    families = sorted({whole_runs.FAMILIES[product] for product in wanted})
+    of_family = reduce(lambda a, b: a | b, [F.col("file_name").contains(f"{family}-") for family in families])
+    lines = _stage(spark, whole_runs.run_lines(rows.filter(of_family), single), "run_lines", ["family", "run_dir", "row_no"])
     root = fresh_dir(spark, "whole_run_budgets")
-    sinks.write_results(whole_runs.whole_run_budgets(lines, _t(spark, folder, "species_props")), root)
-    return spark.read.parquet(root)
+    found = whole_runs.whole_run_budgets(lines, props, wanted)
+    sinks.write_results(found, root)
+    return lines, spark.read.schema(next(iter(found.values())).schema.add("product", "string")).parquet(root)
 
 
 def composite_budgets(spark: SparkSession, folder: str) -> DataFrame:
     """Carbon, alkalinity, cation and rock budgets and removal of multi-year runs over their whole length."""
     seg = segment_fields(F.col("run_dir"))
-    return _whole_run_budgets(spark, folder, single=False).select(
+    _, found = _whole_run_budgets(spark, _t(spark, folder, "flux_rows"), _t(spark, folder, "species_props"), single=False)
+    return found.select(
         seg["base"].alias("base"), flux_domain(F.col("run_dir")).alias("domain"), "flx_type", "product", "species",
         "row_no", "time", "measure", "value")
 
 
-def batch_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Every field run's design and what it achieved after 15 years."""
-    return whole_runs.batch_results(_whole_run_budgets(spark, folder, single=True), _t(spark, folder, "flux_rows"),
-                                    _manifest(spark, folder))
+def batch_results(spark: SparkSession, folder: str, wanted: dict = whole_runs.RESULT_MEASURES) -> DataFrame:
+    """Every field run's design and what it achieved after 15 years; totals that are not wanted stay NULL."""
+    rows = _t(spark, folder, "flux_rows")
+    _, found = _whole_run_budgets(spark, rows, _t(spark, folder, "species_props"), single=True, wanted=wanted)
+    return whole_runs.batch_results(found, rows, _manifest(spark, folder))
+
+
+REMOVAL_ONLY = {"removal": ("cdr",)}
 
 
 def feedstock_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Removal by basalt beside removal by calcite under the same conditions."""
-    return whole_runs.feedstock_comparison(batch_results(spark, folder))
+    return whole_runs.feedstock_comparison(batch_results(spark, folder, REMOVAL_ONLY))
+
+
+def _sweep(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The cleaned manifest of the factorial sweeps and the design, removal and last year of each of their runs."""
+    manifest, rows = manifests.clean_manifest(_t(spark, folder, "sweep_manifest")), _t(spark, folder, "sweep_flux")
+    lines, found = _whole_run_budgets(spark, rows, None, single=True, wanted=REMOVAL_ONLY)
+    results = whole_runs.batch_results(found, rows, manifest).join(whole_runs.last_times(lines), "run", "left")
+    return manifest, _stage(spark, results, "sweep_results", ["site", "run"])
+
+
+def target_removal_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The rock rate that reaches each target removal, judged by the simulated sweep."""
+    return responses.target_removal_rates(_sweep(spark, folder)[1])
+
+
+def counterfactual_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Removal of each sweep run beyond that of the usual liming."""
+    return responses.counterfactual_removal(_sweep(spark, folder)[1])
+
+
+def one_factor_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Sweep runs that differ in exactly one setting, with their removal."""
+    return responses.one_factor_runs(*_sweep(spark, folder))
 
 
 # ---------------------------------------------------------------- profiles
@@ -313,6 +356,11 @@ def depth_running_mean(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.depth_running_mean(profiles.densify_profiles(_t(spark, folder, "profile_rows")))
 
 
+def common_depth_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles of all runs on common depth layers, with soil-core means."""
+    return profiles.common_depth_profiles(_t(spark, folder, "profile_rows"))
+
+
 def profile_units(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_units(_t(spark, folder, "profile_rows"))
 
@@ -341,7 +389,7 @@ def _store_profile_products(spark: SparkSession, folder: str, root: str, product
     keys = ("run_dir", "time", "depth")
     sinks.write_results(base, root, keys)
     # depth means read the stored dense grids, so no grid is built twice
-    means = {f"{name}_depth_mean": profiles.depth_running_mean(spark.read.parquet(f"{root}/product={name}"))
+    means = {f"{name}_depth_mean": profiles.depth_running_mean(spark.read.schema(base[name].schema).parquet(f"{root}/product={name}"))
              for name in base if profiles.has_depth_mean(name)}
     sinks.write_results(means, root, keys)
     return [*base, *means]
@@ -351,7 +399,7 @@ def _summaries(spark: SparkSession, root: str, products: list[str]) -> DataFrame
     """``product``, ``n_rows`` and ``n_runs`` of each stored product."""
     result = spark.range(0).selectExpr("'' as product", "id as n_rows", "id as n_runs")
     for name in products:
-        df = spark.read.parquet(f"{root}/product={name}")
+        df = spark.read.schema("run_dir string").parquet(f"{root}/product={name}")
         s = df.groupBy().agg(F.lit(name).alias("product"), F.count(F.lit(1)).alias("n_rows"),
                              F.count_distinct("run_dir").alias("n_runs"))
         result = result.unionByName(s)
@@ -380,6 +428,21 @@ def nearest_cell(spark: SparkSession, folder: str) -> DataFrame:
     return climate.nearest_cell(_t(spark, folder, "sites"), _t(spark, folder, "climate_cells"))
 
 
+def nearest_data_cell(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest grid cell with climate data of every site."""
+    return grid.nearest_data_cell(_t(spark, folder, "sites"), _t(spark, folder, "climate_cells"))
+
+
+def grid_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Months that downloaded climate pieces lack or hold more than once, per cell."""
+    return grid.grid_coverage(_t(spark, folder, "climate_pieces"))
+
+
+def seasonal_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, amplitude and phase of the seasonal course of every grid cell."""
+    return grid.seasonal_cycle(_t(spark, folder, "climate_cells"))
+
+
 def monthly_climatology(spark: SparkSession, folder: str) -> DataFrame:
     return climate.monthly_climatology(climate.grid_derive(_t(spark, folder, "climate_cells")))
 
@@ -455,7 +518,7 @@ def scan_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """The converted grid stored partitioned by variable and decade, sorted by cell; read back."""
+    """The converted grid stored in chunks of neighbouring cells and years; read back."""
     path = fresh_dir(spark, "grid")
     sinks.write_grid(climate.grid_derive(_t(spark, folder, "climate_cells")), path)
     return spark.read.parquet(path)
@@ -484,7 +547,7 @@ def write_results(spark: SparkSession, folder: str, flux_products: tuple[str, ..
     names = _store_flux_products(spark, folder, root, flux_products)
     names += _store_profile_products(spark, folder, root, profile_products)
     if composites:
-        stitched = {"flux_composite": stitch.stitch_flux(_t(spark, folder, "flux_rows")),
+        stitched = {"flux_composite": stitch.stitch_flux(parsed_flux(spark, folder)),
                     "profile_composite": stitch.stitch_profiles(_t(spark, folder, "profile_rows"))}
         names += sinks.write_results({k: v.withColumnRenamed("base", "run_dir") for k, v in stitched.items()}, root)
     return _summaries(spark, root, names)
@@ -634,6 +697,18 @@ def match_manifest_runs(spark: SparkSession, folder: str) -> DataFrame:
     return quality.match_manifest_runs(_manifest(spark, folder), _t(spark, folder, "run_files"))
 
 
+def rerun_manifest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Runs that are missing, unfinished or faulty; each chunk is written as a manifest CSV ready to submit.
+
+    The files go to ``out``, which must not exist yet, by default to a new folder.
+    """
+    again = quality.rerun_manifest(_manifest(spark, folder), _t(spark, folder, "run_files"), _t(spark, folder, "flux_rows"))
+    stored = _stage(spark, again, "rerun_manifest", ["batch", "new_row_no"])
+    rows = stored.drop("row_no", "reason", "n_dirs").withColumnRenamed("new_row_no", "row_no")
+    sinks.write_manifests(rows, out or fresh_dir(spark, "rerun_manifests"))
+    return stored.select("batch", "row_no", "newrun_id", "reason", "n_dirs", "new_row_no", "label")
+
+
 def verify_files(spark: SparkSession, folder: str) -> DataFrame:
     return quality.verify_files(_t(spark, folder, "download_list"), _t(spark, folder, "run_files"))
 

@@ -78,12 +78,27 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/regolith/{name}/{uuid.uuid4().hex}"
 
 
-def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
+def _state(spark: SparkSession, path: str, folders: bool) -> str:
+    """Size and time of a stored file, and of a folder with ``folders``; nothing for other paths."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return ""
+    status = fs.getFileStatus(jpath)
+    if status.isDirectory() and not folders:
+        return ""
+    return f"|{fs.getContentSummary(jpath).getLength()}|{status.getModificationTime()}"
+
+
+def lasting_dir(spark: SparkSession, name: str, source: str, folders: bool = False) -> str:
     """The folder where a job keeps what it derives from ``source``; the same on every call.
 
-    For jobs that continue where an earlier run stopped.
+    For jobs that continue where an earlier run stopped.  A folder ``source``
+    may get further files; a single file that is rewritten is another source,
+    and so is a changed folder with ``folders``.
     """
-    digest = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    path = source.rstrip("/")
+    digest = hashlib.sha256((path + _state(spark, path, folders)).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark).rstrip('/')}/regolith/{name}/{digest}"
 
 
@@ -93,12 +108,12 @@ def next_version(spark: SparkSession, name: str, source: str) -> str:
     Once the table is written, :func:`current_version` returns it in place of
     earlier ones, which stay for jobs that still read them.
     """
-    return f"{lasting_dir(spark, name, source)}/{time.time_ns():020d}"
+    return f"{lasting_dir(spark, name, source, folders=True)}/{time.time_ns():020d}"
 
 
 def current_version(spark: SparkSession, name: str, source: str) -> str | None:
-    """The folder of the newest completely written table derived from ``source``; None if there is none."""
-    root = lasting_dir(spark, name, source)
+    """The folder of the newest completely written table derived from ``source`` as it is now; None if there is none."""
+    root = lasting_dir(spark, name, source, folders=True)
     for version in sorted(child_names(spark, root), reverse=True):
         if "_SUCCESS" in child_names(spark, f"{root}/{version}"):
             return f"{root}/{version}"

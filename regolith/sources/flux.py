@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regolith.functions.names import flux_domain, flux_file_fields, iter_of, start_year_of
@@ -24,6 +24,8 @@ from regolith.functions.names import flux_domain, flux_file_fields, iter_of, sta
 LINE_KEY = ("run_dir", "file_name", "row_no")
 LONG_COLUMNS = ("run_dir", "domain", "start_year", "iter", "flx_type", "family", "species",
                 "row_no", "time", "term", "value")
+LONG_DDL = ("run_dir string, domain string, start_year double, iter int, flx_type string, family string, species string, "
+            "row_no bigint, time double, term string, value double")
 FLUX_ROWS_DDL = "run_dir string, file_name string, row_no bigint, time double, terms map<string,double>"
 LINE_COLUMNS = ("run_dir", "file_name", "row_no", "time", "terms")
 
@@ -144,3 +146,8 @@ def stage_lines(flux_rows: DataFrame, path: str) -> str:
     """
     distinct_sorted(flux_rows).write.mode("errorifexists").partitionBy("family").parquet(path)
     return path
+
+
+def read_staged(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that :func:`stage_lines` wrote, if any."""
+    return spark.read.schema(f"{FLUX_ROWS_DDL}, family string").parquet(path)

@@ -8,13 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regolith.functions.names import plain_number
+from regolith.functions.names import number, plain_number
 from regolith.sources.sinks import one_task_per_key
 
 SECTIONED_FILE = "_calc_inputs.res"
 FLAT_FILE = "vars.res"
 SPECIES_LIST_FILE = "sld_list.in"
-NUMBER_RE = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def run_settings(manifest_clean: DataFrame) -> DataFrame:
             return F.concat(c.cast("string"), F.lit(".0"))
         if field.dataType.simpleString() != "string":
             return plain_number(c.cast("double"))
-        return F.when(c.rlike(NUMBER_RE), plain_number(c.try_cast("double"))).otherwise(c)
+        return F.coalesce(plain_number(number(c)), c)
 
     fields = [f for f in manifest_clean.schema.fields if f.name not in ("batch", "row_no")]
     entries = F.array(*[F.struct(F.lit(f.name).alias("key"), text(f).alias("value")) for f in fields])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,13 +62,30 @@ def write_results(products: dict[str, DataFrame], path: str, sort_keys: Sequence
         return dict(pool.map(one, items))
 
 
-def write_grid(derived: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Converted grid partitioned by variable and decade, sorted by cell then time.
+def curve_position(places: Sequence[F.Column], bits: int = 8) -> F.Column:
+    """Where a chunk lies on a space-filling curve: the bits of its ``places`` (0 to 2^bits - 1) in turns.
 
-    A site's series for a period is then read from few, small row groups.
+    Chunks that follow each other on the curve are close in every dimension.
     """
-    g = derived.withColumn("decade", (F.floor(F.col("year") / 10) * 10).cast("int"))
-    return write_sorted(g, path, ["lat", "lon", "level", "year", "month"], ["variable", "decade"], mode)
+    turns = [F.shiftleft(F.shiftright(place.cast("long"), i).bitwiseAND(F.lit(1)), i * len(places) + k)
+             for k, place in enumerate(places) for i in range(bits)]
+    return reduce(lambda a, b: a.bitwiseOR(b), turns)
+
+
+def write_grid(derived: DataFrame, path: str, mode: str = "errorifexists", n_files: int | None = None) -> str:
+    """Converted grid partitioned by variable, in chunks of neighbouring cells and years.
+
+    Chunks of 5 years, 0.7 degrees of latitude and 1.4 of longitude follow a
+    space-filling curve, so each file covers a compact region and period, and
+    a read of one region and period skips the other files by their statistics.
+    """
+    span = F.lit(256)
+    chunk = curve_position([F.pmod(F.floor(F.col("year") / 5), span), F.pmod(F.floor((F.col("lat") + 90) / 180 * 255), span),
+                            F.pmod(F.floor(F.pmod("lon", F.lit(360.0)) / 360 * 256), span)])
+    keys = ["variable", chunk]
+    ranged = derived.repartitionByRange(n_files, *keys) if n_files else derived.repartitionByRange(*keys)
+    ranged.sortWithinPartitions(*keys, "lat", "lon", "level", "year", "month").write.mode(mode).partitionBy("variable").parquet(path)
+    return path
 
 
 def forcing_lines(forcing: DataFrame, labels: DataFrame | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "sites", "species_props", "rock_oxides", "run_manifest", "dust_schedule", "flux_rows", "flux_text",
     "dust_series", "profile_rows", "climate_cells", "forcing_rows", "run_files", "download_list",
+    "sweep_manifest", "sweep_flux", "climate_pieces",
 )
 
 

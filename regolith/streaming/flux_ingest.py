@@ -49,7 +49,7 @@ def _batch_writer(spark: SparkSession, target: str):
             touched = sorted(r.bucket for r in again.select("bucket").distinct().collect())
             new = lines
             if touched:
-                done = spark.read.parquet(target).filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id)) \
+                done = spark.read.schema(f"{flux.LONG_DDL}, bucket int, batch_id int").parquet(target).filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id)) \
                     .select("bucket", *SERIES_LINE).distinct()
                 new = lines.join(done, ["bucket", *SERIES_LINE], "left_anti")
             # one writer per bucket (split further only when a bucket is large), so a
@@ -83,5 +83,7 @@ def start_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    """The ingested long flux table, one row per line and term."""
-    return spark.read.parquet(target).select(*flux.LONG_COLUMNS)
+    """The ingested long flux table, one row per line and term; empty where nothing has arrived."""
+    if not is_directory(spark, target):
+        return spark.createDataFrame([], flux.LONG_DDL)
+    return spark.read.schema(flux.LONG_DDL).parquet(target).select(*flux.LONG_COLUMNS)

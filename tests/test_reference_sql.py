@@ -11,7 +11,7 @@ from regolith.functions.reference_sql import jobs_with_reference_sql, reference_
 from regolith.plans import jobs
 
 TABLES = ("sites", "species_props", "rock_oxides", "run_manifest", "dust_schedule", "flux_rows", "dust_series",
-          "profile_rows", "climate_cells", "forcing_rows", "run_files", "download_list")
+          "profile_rows", "climate_cells", "climate_pieces", "forcing_rows", "run_files", "download_list")
 
 
 def duck(folder: str):

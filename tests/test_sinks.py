@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from regolith.operators import climate
 from regolith.sources import records, sinks
 
 
@@ -43,17 +42,6 @@ def test_manifest_chunks_refuse_overwrite(spark, scratch):
         sinks.write_manifests(df, path)
 
 
-def test_grid_written_by_variable_and_decade(spark, scratch):
-    cells = spark.createDataFrame([("m", "TS", y, 1, 0.0, 10.0, None, 280.0) for y in (1995, 2005)],
-                                  "member string, variable string, year int, month int, lat double, lon double, "
-                                  "level int, value double")
-    path = os.path.join(scratch, "grid")
-    sinks.write_grid(climate.grid_derive(cells), path)
-    back = spark.read.parquet(path)
-    assert sorted((r.decade, r.value) for r in back.collect()) == [(1990, pytest.approx(6.85)), (2000, pytest.approx(6.85))]
-    assert os.path.isdir(os.path.join(path, "variable=TS", "decade=1990"))
-
-
 def test_manifest_csvs_with_their_own_headers(spark, scratch):
     from regolith.sources import manifests
 

@@ -90,3 +90,26 @@ def test_a_batch_of_new_files_reads_no_earlier_lines(spark, sf001, scratch):
     write(rows.where(half == 1), 1)
     with pytest.raises(Exception):
         write(rows, 2)  # brings files again, so their stored lines are needed
+
+
+def test_a_rewritten_file_is_ingested_anew(spark, sf001, scratch):
+    rows = spark.read.parquet(os.path.join(sf001, "flux_rows.parquet"))
+    for n in (100, 1500):
+        rows.limit(n).coalesce(1).write.parquet(os.path.join(scratch, f"written_{n}"))
+        written = next(f for f in os.listdir(os.path.join(scratch, f"written_{n}")) if f.endswith(".parquet"))
+        os.replace(os.path.join(scratch, f"written_{n}", written), os.path.join(scratch, "flux_rows.parquet"))
+        want = flux.ingest(spark.read.parquet(os.path.join(scratch, "flux_rows.parquet")))[0].count()
+        assert jobs.incremental_flux_ingest(spark, scratch).count() == want
+        assert flux.long_rows(jobs.parsed_flux(spark, scratch)).count() == want
+
+
+def test_jobs_over_an_empty_flux_table(spark, sf001, scratch):
+    for name in ("flux_rows", "profile_rows", "dust_series", "run_manifest", "species_props"):
+        table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+        table = table.limit(0) if name in ("flux_rows", "profile_rows") else table
+        table.coalesce(1).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    assert jobs.ingest_flux_files(spark, scratch).count() == 0
+    assert jobs.incremental_flux_ingest(spark, scratch).count() == 0
+    assert {r.n_rows for r in jobs.flux_postprocess(spark, scratch).collect()} == {0}
+    assert {r.n_rows for r in jobs.write_results(spark, scratch).collect()} == {0}
+    assert jobs.batch_results(spark, scratch).count() == 0
