@@ -19,38 +19,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 SAMPLES = 128
-#: Words drawn at once.
-SLICE = 8192
-_NONE = np.iinfo(np.int64).max
+#: Words drawn at once, and texts' words compared at once.
+ROWS, SLICE = 256, 8192
+ROWS_AT_ONCE = 100
 _STEPS = (np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[None, :]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    return x
 
 
-def _draws(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A number per word and sample; over the words of a text, the smallest one is the sample.
+def _odd(x: np.ndarray, first: int, bits: int) -> np.ndarray:
+    """An odd number below 2^bits from ``bits`` bits of ``x``, that is a uniform number times 2^bits."""
+    part = x >> np.uint64(first)
+    part &= np.uint64((1 << bits) - 1)
+    part |= np.uint64(1)
+    return part
+
+
+def _minus_log(x: np.ndarray, bits: int) -> np.ndarray:
+    """``-ln(x / 2^bits)``"""
+    out = np.log(x.view(np.int64))
+    np.subtract(bits * np.log(2), out, out=out)
+    return out
 
-    Each word has two gamma numbers ``r``, ``c`` and a uniform ``b`` per
-    sample.  Its weight is rounded down to a step ``t`` on a logarithmic scale
-    that ``r`` and ``b`` set.  The upper bits of the result order the draws,
-    the lower 16 name the word and its step.
+
+def _draws(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A positive number per word and sample; over the words of a text, the smallest one is the sample.
+
+    Per word and sample there are two gamma numbers, ``r`` and ``c``, and a
+    uniform ``b``.  A count ``w`` is rounded down to a step ``t = floor(ln w / r + b)``
+    and the draw is ``c exp(-r (t - b + 1))``.  ``r`` is the sum of two
+    exponential numbers and ``b`` the share of the second, which gives both
+    their distribution and makes the draw of a word that occurs once
+    ``c exp(-first)``: it needs one logarithm.
     """
-    one, two = np.uint64(25), np.uint64(14)
     x = _mixed(words[:, None] + _STEPS)
-    y = _mixed(x + np.uint64(0xD1B54A32D192ED03))
-    low = np.uint64((1 << 25) - 1)
-    uniform = [((v + 0.5) / (1 << 25)) for v in (x >> (one + two), (x >> two) & low, y >> (one + two), (y >> two) & low)]
-    r, c = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3])
-    last = np.uint64((1 << 14) - 1)
-    b = (((x & last) << two) + (y & last) + 0.5) / (1 << 28)
-    t = np.floor(np.log(counts)[:, None] / r + b)
-    order = np.log(c) - r * (t - b + 1) + 1000  # positive, so its bits sort like the number
-    name = _mixed(y + t.astype(np.int64).view(np.uint64)) >> np.uint64(48)
-    return (order.view(np.int64) & ~np.int64(0xFFFF)) | name.view(np.int64)
+    first = _odd(x, 44, 20).view(np.int64) * 0.5 ** 20  # exp(-first exponential number)
+    pair = _odd(x, 0, 22)
+    pair *= _odd(x, 22, 22)
+    drawn = _minus_log(pair, 44)
+    drawn *= first
+    again = np.flatnonzero(counts > 1)
+    if len(again):
+        second = _minus_log(_odd(_mixed(x[again] + np.uint64(1)), 0, 52), 52)
+        r = second - np.log(first[again])
+        t = np.floor((np.log(counts[again])[:, None] + second) / r)
+        drawn[again] *= np.exp(-r * t)
+    return drawn.astype(np.float32)
 
 
 def signatures(texts: list[str | None]) -> list[str]:
@@ -59,41 +80,37 @@ def signatures(texts: list[str | None]) -> list[str]:
     Words are runs without white space, with A-Z in lower case.  All texts
     without words, NULL included, have the same fingerprint.
     """
-    words, counts, text_of = [], [], []
-    for i, text in enumerate(texts):
+    words, counts, sizes = [], [], []
+    for text in texts:
         found = Counter((text or "").encode().lower().split())
-        words += map(xxhash.xxh64_intdigest, found)
+        words += map(xxhash.xxh3_64_intdigest, found)
         counts += found.values()
-        text_of.append(np.full(len(found), i))
-    least = np.full((len(texts), SAMPLES), _NONE)
-    if words:
-        words, counts, text_of = np.array(words, np.uint64), np.array(counts, np.int64), np.concatenate(text_of)
+        sizes.append(len(found))
+    least = np.full((len(texts), SAMPLES), np.inf, np.float32)
+    words, counts, text_of = np.array(words, np.uint64), np.array(counts, np.int64), np.repeat(np.arange(len(texts)), sizes)
     for at in range(0, len(words), SLICE):
         here = slice(at, at + SLICE)
-        pairs = np.stack([words[here], counts[here].view(np.uint64)], axis=1).view("u8,u8")[:, 0]
-        distinct, place = np.unique(pairs, return_inverse=True)
-        drawn = np.concatenate([_draws(distinct["f0"][k:k + 256], distinct["f1"][k:k + 256]) for k in range(0, len(distinct), 256)])
+        # words of one text are likely to stand in the next one too, so each word and count is drawn once
+        _, chosen, place = np.unique(words[here] + counts[here].view(np.uint64), return_index=True, return_inverse=True)
+        drawn = np.concatenate([_draws(words[here][chosen[k:k + ROWS]], counts[here][chosen[k:k + ROWS]]) for k in range(0, len(chosen), ROWS)])
         starts = np.flatnonzero(np.r_[True, text_of[here][1:] != text_of[here][:-1]])
         owner = text_of[here][starts]
         least[owner] = np.minimum(least[owner], np.minimum.reduceat(drawn[place], starts, axis=0))
-    return [row.tobytes().hex() for row in (least & 0xFFFF).astype(">u2")]
+    # the draw tells the word and its step, so 16 bits of its hash stand for them
+    names = (least.view(np.uint32) * np.uint32(0x9E3779B1)) >> np.uint32(16)
+    return [row.tobytes().hex() for row in names.astype(">u2")]
 
 
 @F.arrow_udf(ArrayType(StringType()))
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    all_texts = texts.flatten().to_pylist()
-    place: dict[str | None, int] = {}  # a text that stands on several rows is sampled once
-    at = [place.setdefault(t, len(place)) for t in all_texts]
-    found: list[str] = []
-    held, size = [], 0
-    for text in place:
-        held.append(text)
-        size += len(text or "")
-        if size > 1 << 20:
-            found += signatures(held)
-            held, size = [], 0
-    found += signatures(held)
-    return pa.ListArray.from_arrays(texts.offsets, pa.array([found[i] for i in at], pa.string()))
+    found: list[list[str]] = []
+    for first in range(0, len(texts), ROWS_AT_ONCE):
+        rows = texts.slice(first, ROWS_AT_ONCE).to_pylist()
+        place: dict[str | None, int] = {}  # a text that stands in several places is sampled once
+        at = [[place.setdefault(t, len(place)) for t in row] for row in rows]
+        prints = signatures(list(place))
+        found += [[prints[i] for i in row] for row in at]
+    return pa.array(found, pa.list_(pa.string()))
 
 
 def fingerprints(*texts: Column) -> Column:
@@ -103,9 +120,9 @@ def fingerprints(*texts: Column) -> Column:
 
 @F.arrow_udf(DoubleType())
 def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Estimated similarity, 0 to 1, of the texts of two fingerprints; NULL if one is missing."""
+    """Estimated similarity, 0 to 1, of the texts of two fingerprints: the share of equal samples; NULL if one is missing."""
     known = np.array(a.is_valid()) & np.array(b.is_valid())
-    left, right = (np.frombuffer("".join(x.filter(pa.array(known)).to_pylist()).encode(), "S4").reshape(-1, SAMPLES) for x in (a, b))
+    left, right = (np.frombuffer("".join(x.filter(pa.array(known)).to_pylist()).encode(), "u4").reshape(-1, SAMPLES) for x in (a, b))
     out = np.zeros(len(known))
     out[known] = (left == right).mean(axis=1)
     return pa.array(out, mask=~known)
