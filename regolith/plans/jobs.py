@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regolith.functions.names import flux_domain, run_dir_fields, segment_fields
-from regolith.operators import budgets, cdr, climate, design, grid, profiles, quality, responses, series, stitch, whole_runs
+from regolith.operators import balance, budgets, cdr, climate, design, grid, profiles, quality, responses, series, stitch, whole_runs
 from regolith.session import current_version, fresh_dir, lasting_dir, next_version
 from regolith.sources import catalog, flux, forcing, manifests, records, sinks, text_tables
 from regolith.sources import profiles as profile_source
@@ -152,8 +152,9 @@ def cdr_vs_potential(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_difference(spark: SparkSession, folder: str) -> DataFrame:
-    """CDR under each fertiliser rate minus CDR under the lowest, for otherwise equal runs over their whole length."""
-    rows, manifest = _t(spark, folder, "flux_rows"), _manifest(spark, folder)
+    """CDR under each fertiliser rate minus CDR under the lowest, for otherwise equal runs, those of the sweeps included."""
+    rows = _t(spark, folder, "flux_rows").select(*flux.LINE_COLUMNS).unionByName(_t(spark, folder, "sweep_flux").select(*flux.LINE_COLUMNS))
+    manifest = _manifest(spark, folder).unionByName(manifests.clean_manifest(_t(spark, folder, "sweep_manifest")), allowMissingColumns=True)
     soil_co2 = rows.filter(F.col("file_name").contains("flx_gas-pco2"))
     lines = _stage(spark, whole_runs.run_lines(soil_co2), "run_lines", ["run_dir", "row_no"])
     runs = series.manifest_for_runs(lines, manifest).select(
@@ -249,6 +250,16 @@ def undisturbed_level(spark: SparkSession, folder: str) -> DataFrame:
     return series.undisturbed_level(_t(spark, folder, "flux_rows"))
 
 
+def flux_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the terms of each flux series balance, and where they do worst."""
+    return balance.flux_balance(_t(spark, folder, "flux_rows"))
+
+
+def missing_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable flux cells whose value follows from the balance of their line."""
+    return balance.missing_terms(_t(spark, folder, "flux_rows"))
+
+
 def dust_application(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched dust table (applied rates and cumulative totals), written for the rock budgets."""
     out = series.dust_application(_t(spark, folder, "dust_series"), _manifest(spark, folder))

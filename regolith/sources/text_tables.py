@@ -71,9 +71,9 @@ def parse_text_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     file without a header are rejected.
     """
     heads = lines.filter("line_no = 1").groupBy("run_dir", "file_name").agg(F.min("line").alias("head"))
-    # the join leaves equal lines in one task, so removing them needs no shuffle of its own
-    body = lines.filter((F.col("line_no") > 1) & F.col("line").rlike(r"\S")).join(heads, ["run_dir", "file_name"], "left") \
-        .dropDuplicates(["run_dir", "file_name", "line_no"])
+    # repeated lines go first, line by line, so that a very long file is spread over tasks; then each line meets the one header
+    body = lines.filter((F.col("line_no") > 1) & F.col("line").rlike(r"\S")).dropDuplicates(["run_dir", "file_name", "line_no"]) \
+        .join(heads, ["run_dir", "file_name"], "left")
     return _parse(body.withColumn("row_no", (F.col("line_no") - 1).cast("long")))
 
 

@@ -269,7 +269,7 @@ def test_scenario_difference_interpolates_and_never_mixes_runs(spark):
         [("low", "s", 100.0, "gbas", 10, "field", 0.0), ("high", "s", 100.0, "gbas", 10, "field", 5.0),
          ("coarse", "s", 100.0, "gbas", 99, "field", 5.0), ("lab", "s", 100.0, "gbas", 10, "lab", 5.0)],
         "run_dir string, site string, dustrate double, dustsp string, dustrad bigint, domain string, fert_rate double")
-    got = [(x.time, x.value_a, x.value_b, x.difference) for x in cdr.scenario_difference(e, r).collect()]
+    got = [(x.time, x.value_a, round(x.value_b, 9), round(x.difference, 9)) for x in cdr.scenario_difference(e, r).collect()]
     # 20 lies half way between the lower run's 10 and 30; year 4 is outside its range
     assert got == [(2.0, 50.0, 20.0, 30.0)]
 
@@ -282,8 +282,19 @@ def test_scenario_difference_keeps_repeated_runs_over_their_whole_length(spark):
     removal = whole_runs.whole_run_removal(whole_runs.run_lines(rows))
     runs = [(f"{n}_1_gbas_startyear-0_iter-0_field", "s", 100.0, "gbas", 10, "field", rate) for n, rate in names.items()]
     runs = spark.createDataFrame(runs, "run_dir string, site string, dustrate double, dustsp string, dustrad bigint, domain string, fert_rate double")
-    got = sorted((x.run_dir.split("_")[0], x.base_run.split("_")[0], x.time) for x in cdr.scenario_difference(removal, runs).collect())
-    assert got == [(a, b, t) for a in ("high", "high2") for b in ("low", "low2") for t in (1.0, 2.0, 3.0, 4.0)]
+    got = sorted((x.run_dir.split("_")[0], round(x.time, 6), x.n_base) for x in cdr.scenario_difference(removal, runs).collect())
+    assert got == [(a, t, 2) for a in ("high", "high2") for t in (1.0, 2.0, 3.0, 4.0)]
+
+
+def test_scenario_difference_averages_repeats_at_the_lowest_rate(spark):
+    # the repeats write their output at different times
+    e = spark.createDataFrame(
+        [("low", "int_flx", 1, 1.0, 10.0), ("low", "int_flx", 2, 3.0, 30.0), ("low2", "int_flx", 1, 0.5, 9.0), ("low2", "int_flx", 2, 3.5, 69.0),
+         ("high", "int_flx", 1, 2.0, 50.0)], "run_dir string, flx_type string, row_no bigint, time double, cdr double")
+    r = spark.createDataFrame([(n, "s", 100.0, "gbas", 10, "field", f) for n, f in (("low", 0.0), ("low2", 0.0), ("high", 5.0))],
+                              "run_dir string, site string, dustrate double, dustsp string, dustrad bigint, domain string, fert_rate double")
+    (got,) = cdr.scenario_difference(e, r).collect()
+    assert (got.value_b, got.difference) == (pytest.approx((20 + 39) / 2), pytest.approx(50 - 29.5))
 
 
 def test_manifest_booleans_resolve_to_booleans(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import helpers as h
 from regolith.functions.constants import PROFILE_PRODUCTS
-from regolith.operators import cdr, climate, design, profiles, quality, series, stitch
+from regolith.operators import balance, cdr, climate, design, profiles, quality, series, stitch
 from regolith.sources import catalog, flux, records
 from regolith.sources import profiles as profile_source
 
@@ -191,3 +191,45 @@ def test_schedules_fill_in_from_the_manifest(spark):
                                  "schedule_fn string, row_no bigint, yr_start double, duration double, dustsp string, dustrate string, dustrad string")
     assert tuples(design.resolve_schedule(m, plan), "interval", "dustsp", "dustrate", "dustrad", "inherited_rate", "inherited_rad") == [
         (1, "cc", 100.0, 50.0, False, True), (2, "gbas", 300.0, 20.0, True, False)]
+
+
+def test_removal_at_the_end_beside_the_most_that_the_rock_can_remove(spark):
+    rows = h.flux(spark, [
+        (GOOD, "int_flx_gas-pco2.txt", 1, 1.0, {"dif": -1.0, "adv": 0.0}), (GOOD, "int_flx_gas-pco2.txt", 2, 10.0, {"dif": -3.0, "adv": 1.0}),
+        (GOOD, "int_flx_gas-pco2.txt", 3, 10.0, {"dif": -4.0, "adv": 0.5}),  # the later of two lines for the last time counts
+        (SHORT, "int_flx_gas-pco2.txt", 1, 2.0, {"dif": 0.0, "adv": 1.0}), (SHORT, "int_flx_gas-pco2.txt", 2, 4.0, {"dif": -1.0, "adv": 2.0}),
+        (SHORT, "flx_gas-pco2.txt", 9, 15.0, {"dif": -9.0, "adv": 9.0})])
+    m = h.manifest(spark, [dict(newrun_id="a_1", dustrate=250.0)])
+    got = {r.run_dir: tuple(r)[1:] for r in cdr.cdr_vs_potential(rows, m).collect()}
+    k = 44.01 / 100  # mol CO2/m2 to t/ha
+    # basalt: diffusion fell by 3 and advection rose by 0.5, times 10 years; 2.5 t/ha/yr of it can remove 0.3 of its mass
+    assert got[GOOD] == pytest.approx((10.0, 3.5 * 10 * k, 0.5 * 10 * k, 2.5, 0.75))
+    # calcite counts half; a run without a manifest row has no rate
+    assert got[SHORT][:3] == pytest.approx((4.0, 2.0 * 4 * k / 2, 1.0 * 4 * k / 2)) and got[SHORT][3:] == (None, None)
+
+
+def test_runs_to_repeat_with_reasons_and_new_manifests(spark, scratch):
+    def run(name, *without, batch="b1"):
+        root = f"runs/{batch}/{name}/"
+        parts = [root, root + "flx/", root + "prof/", (root + "flx/x.txt", "1"), (root + "prof/x.txt", "1"), (root + "completed.res", "")]
+        return [p for p in parts if not any(w in (p if isinstance(p, str) else p[0]) for w in without)]
+    lab, field = "_gbas_lab_tau15p0", "_gbas_field_tau15p0"
+    tree = files(spark, *run("ok" + field), *run("ok" + lab), *run("only" + lab), *run("stopped" + field), *run("stopped" + lab, "completed"),
+                 *run("short" + field), *run("bare" + field, "prof/x"), *run("other" + field, batch="b2"), *run("ok_1" + field, "completed"))
+    rows = h.flux(spark, [(n + field, "flx_aq-ca.txt", 1, t, {}) for n, t in (("ok", 15.0), ("stopped", 15.0), ("short", 3.0), ("bare", 15.0), ("other", 15.0))])
+    names = ["ok", "only", "stopped", "short", "bare", "other", "ok"]
+    m = h.manifest(spark, [dict(newrun_id=n, row_no=10 + i, site=f"s{i}") for i, n in enumerate(names)])
+    got = [tuple(r) for r in quality.rerun_manifest(m, tree, rows).orderBy("new_row_no").select("newrun_id", "reason", "n_dirs", "new_row_no", "label", "site").collect()]
+    assert got == [("only", "missing", 1, 1, "_set1of1", "s1"), ("stopped", "unfinished", 2, 2, "_set1of1", "s2"), ("short", "failed", 1, 3, "_set1of1", "s3"),
+                   ("bare", "failed", 1, 4, "_set1of1", "s4"), ("other", "missing", 0, 5, "_set1of1", "s5")]
+
+
+def test_unreadable_cells_follow_from_the_balance_of_their_line(spark):
+    full = {"dif": -3.0, "adv": 2.0, "cc": -0.5, "tflx": 1.75, "res": 0.25, "cc#2": 9.0}
+    rows = [(GOOD, "flx_gas-pco2.txt", i, float(i), full | {k: None}) for i, k in enumerate(full)]
+    rows += [(GOOD, "flx_gas-pco2.txt", 8, 8.0, full | {"dif": None, "adv": None}), (GOOD, "flx_gas-pco2.txt", 9, 9.0, full | {"dif": -2.0}),
+             (GOOD, "flx_gas-pco2.txt", 10, 10.0, full | {"adv": 3.0})]
+    rows = h.flux(spark, rows + rows[:2])
+    assert {r.term: r.value for r in balance.missing_terms(rows).collect()} == {k: v for k, v in full.items() if k != "cc#2"}
+    (got,) = balance.flux_balance(rows).collect()
+    assert tuple(got)[4:] == (9, 2, 5, 1, 0.5, 9.0)
