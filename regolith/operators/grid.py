@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regolith.operators.climate import grid_derive, wrapped_lon
+from regolith.functions.constants import FORCING_VARIABLES, GRID_FLOOR
+from regolith.operators.climate import grid_derive, nearest_soil_level, tile_monthly_means, wrapped_lon
 from regolith.session import stored
 
 EARTH_RADIUS_KM = 6371.0
@@ -47,6 +48,15 @@ def grid_coverage(pieces: DataFrame) -> DataFrame:
         month("to").alias("last_month"), (F.col("to") - F.col("from") + 1).alias("n_months"), "conflict")
 
 
+DAYS = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+
+
+def _month_angle() -> Column:
+    """The middle of ``month`` in a year of 365 days, as an angle."""
+    middles = [sum(DAYS[:k]) + 1 + DAYS[k] / 2 - 0.5 for k in range(12)]
+    return F.lit(2 * math.pi / 365) * F.element_at(F.array(*[F.lit(d) for d in middles]), F.col("month"))
+
+
 def seasonal_cycle(cells: DataFrame) -> DataFrame:
     """Mean, amplitude and phase of the yearly sine that fits each cell's monthly values best.
 
@@ -59,9 +69,7 @@ def seasonal_cycle(cells: DataFrame) -> DataFrame:
     cell = ["member", "variable", "level", "lat", "lon"]
     monthly = grid_derive(known).groupBy(*cell, "month").agg(
         F.count("value").alias("n"), F.avg("value").alias("y"), F.var_pop("value").alias("spread"), F.max(F.abs("value")).alias("largest"))
-    days = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
-    middles = [sum(days[:k]) + 1 + days[k] / 2 - 0.5 for k in range(12)]
-    angle = F.lit(2 * math.pi / 365) * F.element_at(F.array(*[F.lit(d) for d in middles]), F.col("month"))
+    angle = _month_angle()
     point = F.struct(F.col("n").cast("double").alias("n"), "y", "spread", F.sin(angle).alias("s"), F.cos(angle).alias("c"))
     g = monthly.groupBy(*cell).agg(F.collect_list(point).alias("p"), F.sum("n").alias("n"), F.max("largest").alias("largest"))
 
@@ -139,3 +147,28 @@ def nearest_data_cell(sites: DataFrame, cells: DataFrame) -> DataFrame:
     for more in found[1:]:
         cells_found = cells_found.union(more)
     return out.join(cells_found, "site", "left")
+
+
+def site_forcing_fitted(cells: DataFrame, sites: DataFrame, n_years: int = 100) -> DataFrame:
+    """Climatological forcing of every site from the seasonal course fitted to its nearest cell with data.
+
+    The smooth course needs no complete months, and no site is left out while
+    any cell has data.  Several ensemble members are averaged as curves; soil
+    moisture is that of the layer nearest the forcing depth.  Runoff and
+    moisture stay above zero.
+    """
+    names = dict(FORCING_VARIABLES)
+    near = stored(nearest_data_cell(sites, cells).filter("cell_lat is not null").drop("distance_km"), "site_data_cells")
+    layer = stored(nearest_soil_level(cells).select("member", F.col("level").alias("layer")), "soil_levels")
+    cycle = seasonal_cycle(cells.filter(F.col("variable").isin(*names))).join(layer, "member", "left") \
+        .filter((F.col("variable") != "H2OSOI") | (F.col("level") == F.col("layer"))) \
+        .select("variable", F.col("lat").alias("cell_lat"), wrapped_lon().alias("cell_lon"), "mean", "amplitude",
+                (F.coalesce("phase_day", F.lit(0.0)) * (2 * math.pi / 365)).alias("phase"))
+    rising, leading = F.col("amplitude") * F.cos("phase"), -F.col("amplitude") * F.sin("phase")
+    curves = cycle.join(near, ["cell_lat", "cell_lon"]).groupBy("site", "variable").agg(
+        F.avg("mean").alias("m"), F.avg(rising).alias("a"), F.avg(leading).alias("b"))
+    monthly = curves.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    value = F.col("m") + F.col("a") * F.sin(_month_angle()) + F.col("b") * F.cos(_month_angle())
+    value = F.when(F.col("variable") == "TS", value).otherwise(F.greatest(value, F.lit(GRID_FLOOR)))
+    forcing = F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), F.col("variable"))
+    return tile_monthly_means(monthly.select("site", forcing.alias("variable"), "month", value.alias("mean")), ["site", "variable"], n_years)

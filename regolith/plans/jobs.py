@@ -509,6 +509,14 @@ def site_forcing_seasonal(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def site_forcing_fitted(spark: SparkSession, folder: str) -> DataFrame:
+    """Forcing of every site from the seasonal course fitted to its nearest cell with data, also written as forcing files."""
+    out = grid.site_forcing_fitted(_t(spark, folder, "climate_cells"), _t(spark, folder, "sites"))
+    stored = _stage(spark, out, "site_forcing_fitted", ["site", "variable", "step"])
+    _write_site_forcing_files(spark, stored, "fitted", "site_forcing_fitted_files")
+    return stored
+
+
 def merge_forcing(spark: SparkSession, folder: str) -> DataFrame:
     return climate.merge_forcing(_t(spark, folder, "forcing_rows"))
 

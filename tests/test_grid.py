@@ -90,3 +90,22 @@ def test_a_region_and_period_lies_in_few_files(spark, scratch):
             files += 1
             read += all(columns[c].min <= high and columns[c].max >= low for c, (low, high) in box.items())
     assert files > 50 and read <= 6
+
+
+def test_every_site_gets_the_course_fitted_to_its_nearest_cell(spark):
+    def course(mean, amplitude, k):
+        return mean + amplitude * math.sin(2 * math.pi * (DAYS[k - 1] - 100) / 365)
+    rows = []
+    for k in range(1, 13):
+        if k != 6:  # a month without data
+            rows += [("m", "TS", 2000, k, 10.0, 350.0, None, course(20, 5, k) + 273.15), ("n", "TS", 2000, k, 10.0, 350.0, None, course(22, 7, k) + 273.15)]
+        rows += [("m", "QRUNOFF", 2000, k, 10.0, 350.0, None, course(10, 20, k) / 86400 / 30), ("m", "H2OSOI", 2000, k, 10.0, 350.0, 3, 0.2),
+                 ("m", "H2OSOI", 2000, k, 10.0, 350.0, 9, 0.9)]
+    cells = spark.createDataFrame(rows, CELLS).selectExpr("*", "CASE level WHEN 3 THEN 0.2D WHEN 9 THEN 5.0D END AS level_depth")
+    sites = spark.createDataFrame([("near", 11.0, -9.0), ("far", -50.0, 100.0)], "site string, lat double, lon double")
+    got = {(r.site, r.variable, r.step): r.value for r in grid.site_forcing_fitted(cells, sites, n_years=2).collect()}
+    assert len(got) == 2 * 3 * 24
+    for site in ("near", "far"):
+        assert got[site, "T_temp", 5] == pytest.approx(course(21, 6, 6))  # both members' mean, also in the month without data
+        assert got[site, "Wet_temp", 17] == pytest.approx(200)
+        assert min(v for (s, name, _), v in got.items() if (s, name) == (site, "q_temp")) > 0
