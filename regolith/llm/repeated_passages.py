@@ -27,8 +27,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from regolith.llm.tables import free_name, numbered, stored
 
@@ -257,12 +258,20 @@ def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch(out)
 
 
+def _whole_characters(text: np.ndarray, gone: np.ndarray) -> bytes:
+    """UTF-8 ``text`` without the bytes ``gone`` and without what is left of characters that a cut splits."""
+    character = np.cumsum((text & 0xC0) != 0x80)
+    lost = np.zeros(character[-1] + 1, bool)
+    lost[character[gone]] = True
+    return text[~lost[character]].tobytes()
+
+
 def _without(keep_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, marks, strings in zip(batch["text"], batch["marks"], batch["strings"]):
-                text = text.as_py()
+                kept = text = text.as_py()
                 size, removed, spans = len(text), 0, 0
                 repeated = np.zeros(max(0, size - SPAN + 1), bool)
                 if marks.is_valid:
@@ -279,33 +288,42 @@ def _without(keep_text: bool):
                     gone = np.cumsum(edges[:-1]) > 0
                     removed = int(gone.sum())
                     spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                    text = np.frombuffer(text, np.uint8)[~gone].tobytes()
-                rows.append((size, removed, spans, hashlib.sha256(text).hexdigest(), text if keep_text else None))
+                    read = np.frombuffer(text, np.uint8)
+                    text = read[~gone].tobytes()
+                    kept = _whole_characters(read, gone) if keep_text else None
+                rows.append((size, removed, spans, hashlib.sha256(text).hexdigest(), kept if keep_text else None))
             n, removed, spans, digest, kept = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["doc"], pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                 pa.array(digest), pa.array(kept, pa.binary())],
-                ["row", "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                 pa.array(digest), pa.array(kept, pa.binary()), batch["others"]],
+                ["row", "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "others"])
     return run
 
 
-def without_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
+def without_repeats(docs: DataFrame, keep_text: bool = True, carried: Column | None = None) -> DataFrame:
     """What is left of each text of the stored table ``docs`` and how much went.
 
     ``row``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs),
-    ``kept_sha256`` and ``kept`` (the remaining bytes, NULL without
-    ``keep_text``).  Texts are UTF-8 bytes and NULL is empty.  Strings are
-    judged on the input, not on what is left.  A NULL doc_id counts as greater than any
-    other; documents with the same doc_id take nothing from each other.
+    ``kept_sha256`` (of the remaining bytes), ``kept`` (the remaining bytes
+    without characters that a cut splits, NULL without ``keep_text``) and
+    ``others``, the column ``carried`` of each document.  Texts are UTF-8 bytes
+    and NULL is empty.  Strings are judged on the input, not on what is left.
+    A NULL doc_id counts as greater than any other; documents with the same
+    doc_id take nothing from each other.
     """
-    texts = numbered(docs.select("doc_id", "text"), "row").select(
-        "row", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
-        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    marks = stored(_marks(texts.mapInArrow(_sampled(_frequent_names(texts)), POSITIONS), True, "marks"), "repeat_marks")
+    row = free_name(docs, "row")
+    others = F.lit(None).cast("boolean") if carried is None else carried
+    texts = numbered(docs, row).select(
+        F.col(row).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
+        F.coalesce("text", F.lit("")).cast("binary").alias("text"), others.alias("others"))
+    narrow = texts.select("row", "doc", "text")
+    marks = stored(_marks(narrow.mapInArrow(_sampled(_frequent_names(narrow)), POSITIONS), True, "marks"), "repeat_marks")
+    # both joins take the same columns, so the texts are shuffled once
     strings = _marks(texts.join(marks, "row").mapInArrow(_undecided, POSITIONS), False, "strings")
-    joined = texts.join(marks, "row", "left").join(strings, "row", "left").select("row", "doc", "text", "marks", "strings")
-    left = joined.mapInArrow(_without(keep_text), "row long, doc_id long, n_bytes long, n_removed long, n_spans long, "
-                                                  "kept_sha256 string, kept binary")
+    joined = texts.join(marks, "row", "left").join(strings, "row", "left").select("row", "doc", "text", "marks", "strings", "others")
+    left = joined.mapInArrow(_without(keep_text), StructType([
+        *[StructField(c, LongType()) for c in ("row", "doc_id", "n_bytes", "n_removed", "n_spans")],
+        StructField("kept_sha256", StringType()), StructField("kept", BinaryType()), joined.schema["others"]]))
     return left.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
 
 
@@ -316,11 +334,10 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     and keep nothing but white space are dropped; documents that lose nothing
     stay as they are.
     """
-    row, left = free_name(docs, "row_number"), free_name(docs, "left_over")
-    kept = without_repeats(docs).select(F.col("row").alias(row), F.struct("n_removed", "kept").alias(left))
-    whole = F.make_valid_utf8(F.col(left)["kept"].cast("string"))
-    text = F.when(F.col(left)["n_removed"] > 0, F.replace(whole, F.lit("\ufffd"), F.lit(""))).otherwise(F.col("text"))
-    cut = numbered(docs, row).join(kept, row).withColumn("text", text)
-    cut = cut.where((F.col(left)["n_removed"] == 0) | F.col("text").rlike(r"\S"))
-    count = F.when(F.col(left)["n_removed"] > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return cut.withColumn("n_chars", count).select(docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    left = without_repeats(docs, carried=F.struct(F.struct(*others).alias("columns"), F.col("text").isNull().alias("missing")))
+    cut, text = F.col("n_removed") > 0, F.col("kept").cast("string")
+    columns = {c: F.col("others.columns")[c] for c in others}
+    columns["text"] = F.when(cut | ~F.col("others.missing"), text)
+    columns["n_chars"] = F.when(cut, F.length(text)).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return left.where(~cut | text.rlike(r"\S")).select(*[columns[c].alias(c) for c in docs.columns])
