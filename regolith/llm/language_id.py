@@ -213,9 +213,11 @@ def fit(docs: DataFrame, may_learn: Column) -> Model | None:
 def predict(docs: DataFrame, model: Model | None) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``lang_bytes`` (bytes labelled with each language).
 
-    ``docs`` needs a column ``text``; all its columns return.  Texts that are
-    NULL or hold no letter get ``und`` with score 0, as do all without a model.
+    ``docs`` needs a column ``text``; all its columns return but those with
+    the names of the new ones.  Texts that are NULL or hold no letter get
+    ``und`` with score 0, as do all without a model.
     """
+    docs = docs.select(*[c for c in docs.columns if c.lower() not in ("lang_pred", "score", "lang_bytes", "has_letter")])
     schema = docs.schema.simpleString()[7:-1]
     extra = "lang_pred string, score double, lang_bytes map<string,bigint>"
 

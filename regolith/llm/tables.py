@@ -36,7 +36,7 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
     path = F.col("_metadata.file_path").alias(file)
     files = df.select(path).distinct().select(file, F.row_number().over(Window.orderBy(file)).cast("long").alias(name))
     return df.select("*", path, F.col("_metadata.row_index").alias(index)).join(F.broadcast(files), file) \
-        .withColumn(name, F.shiftleft(name, 40) + F.col(index)).drop(file, index)
+        .withColumn(name, F.coalesce(F.shiftleft(name, 40) + F.col(index), F.lit(-1).cast("long"))).drop(file, index)  # never NULL
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

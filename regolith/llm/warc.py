@@ -201,7 +201,9 @@ def archived_pages(pages: DataFrame, path: str | None = None) -> DataFrame:
     responses = records.where("type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("bytes").alias("full_bytes"),
                                                           F.col("read_digest").alias("full_digest"), F.col("complete").alias("found"))
     revisit = F.col("type") == "revisit"
-    return records.join(responses, "refers_to", "left").select(
+    # only revisits look for a response; the others name none
+    known = records.where(revisit).join(responses, "refers_to", "left").unionByName(records.where(~revisit), allowMissingColumns=True)
+    return known.select(
         number("record_id").alias("page_id"), F.when(revisit, F.col("full_bytes")).otherwise(F.col("bytes")).alias("payload_bytes"),
         F.when(revisit, F.col("full_digest")).otherwise(F.col("read_digest")).alias("payload_digest"),
         F.col("type").alias("record_type"), number("refers_to").alias("refers_to"),
