@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regolith.llm.tables import WHITE_SPACE, numbered, only_rows, smallest, stored
+from regolith.llm.tables import WHITE_SPACE, join_groups, numbered, only_rows, smallest, stored
 
 BLOCK_BYTES = 8192
 #: A block is split over several tasks when it makes up more than one in so many of all blocks.
@@ -101,9 +101,9 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     smallest doc_id, one is kept.  An empty table gives an empty result.
     """
     named = named_texts(docs, block_bytes)
-    groups = named.groupBy("level", "name").agg(F.count("*").alias("group_size"),
-                                                smallest(F.col("doc_id"), F.col("row")).alias("first"))
-    return named.join(groups, ["level", "name"]).select(
+    groups = stored(named.groupBy("level", "name").agg(
+        F.count("*").alias("group_size"), smallest(F.col("doc_id"), F.col("row")).alias("first")), "text_groups")
+    return join_groups(named, groups, ["level", "name"], "group_size").select(
         "row", "doc_id", F.col("first.key").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")
 
