@@ -298,7 +298,7 @@ def _whole_run_budgets(spark: SparkSession, rows: DataFrame, props: DataFrame |
     root = fresh_dir(spark, "whole_run_budgets")
     found = whole_runs.whole_run_budgets(lines, props, wanted)
     sinks.write_results(found, root)
-    return lines, spark.read.schema(next(iter(found.values())).schema.add("product", "string")).parquet(root)
+    return lines, spark.read.schema(f"{whole_runs.BUDGET_DDL}, product string").parquet(root)
 
 
 def composite_budgets(spark: SparkSession, folder: str) -> DataFrame:
