@@ -1,9 +1,12 @@
 """Groups of vectors that point almost the same way.
 
 Random hyperplanes give each vector a sign per plane.  Vectors that agree on
-all signs of a table of planes share a bucket and are compared by exact
-cosine.  Several independent tables bring a pair at the threshold together
-with high probability.
+all signs of a table of planes share a bucket.  Several independent tables
+bring a pair at the threshold together with high probability.
+
+Buckets are first searched with sketches, the signs of further planes in 16
+bytes.  Only vectors whose sketch is near that of another one in the bucket
+travel there as a whole, to be compared by exact cosine.
 """
 
 from __future__ import annotations
@@ -20,10 +23,12 @@ from regolith.llm.components import connected_components
 from regolith.llm.tables import compare_cells, in_cells, merge_labels, stored, whole_groups
 
 MIN_COSINE = 0.9
-#: Chance that a pair exactly at the threshold shares no bucket.
-MISS = 0.002
-BUCKET_ROWS = 256
-CELL_ROWS = 1024
+#: Chance that a pair exactly at the threshold shares no bucket, and that its sketches look too different.
+MISS, SKETCH_MISS = 0.002, 1e-5
+SKETCH_BITS = 128
+BUCKET_ROWS = 2048
+#: Sketches and whole vectors that are compared with each other at once.
+SKETCH_ROWS, CELL_ROWS = 4096, 1024
 
 
 def tables_for(rows: int, min_cosine: float = MIN_COSINE, miss: float = MISS) -> tuple[int, int]:
@@ -33,7 +38,37 @@ def tables_for(rows: int, min_cosine: float = MIN_COSINE, miss: float = MISS) ->
     return planes, math.ceil(math.log(miss) / math.log1p(-together))
 
 
+def sketch_radius(min_cosine: float = MIN_COSINE, miss: float = SKETCH_MISS) -> int:
+    """The most differing bits that sketches of a pair at the threshold have, but for a share ``miss`` of such pairs."""
+    p, left = math.acos(min_cosine) / math.pi, 1.0
+    for bits in range(SKETCH_BITS):
+        left -= math.comb(SKETCH_BITS, bits) * p ** bits * (1 - p) ** (SKETCH_BITS - bits)
+        if left < miss:
+            return bits
+    return SKETCH_BITS
+
+
+def _near_sketches(radius: int):
+    """The rows of a cell whose sketch is within ``radius`` bits of another one, by class and table."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, at in whole_groups(batches, ["size", "tab", "sign", "cell_a", "cell_b"]):
+            a, b = (table[c].to_numpy().view(np.uint64) for c in ("sketch_a", "sketch_b"))
+            near = np.zeros(len(a), bool)
+            for first, end in zip(at[:-1], at[1:]):
+                for i in range(first, end - 1, 64):
+                    rows, others = slice(i, min(i + 64, end)), slice(i, end)
+                    bits = np.bitwise_count(a[rows, None] ^ a[None, others])
+                    bits += np.bitwise_count(b[rows, None] ^ b[None, others])
+                    close = np.triu(bits <= radius, 1)  # each pair once, none with itself
+                    near[rows] |= close.any(axis=1)
+                    near[others] |= close.any(axis=0)
+            yield pa.RecordBatch.from_arrays([table["class"].filter(near).combine_chunks(), table["tab"].filter(near).combine_chunks()],
+                                             ["class", "tab"])
+    return search
+
+
 def _signed(planes: int, tables: int):
+    """Adds ``signs``, a number per table, and the sketch of each vector in two halves."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn: dict[int, np.ndarray] = {}
         weights = 1 << np.arange(planes, dtype=np.int64)
@@ -41,16 +76,20 @@ def _signed(planes: int, tables: int):
             sizes = np.diff(batch["embedding"].offsets.to_numpy())
             values = batch["embedding"].flatten().to_numpy().astype(np.float64)
             starts, signs = np.cumsum(sizes) - sizes, np.zeros((batch.num_rows, tables), np.int64)
+            sketches = np.zeros((batch.num_rows, 2), np.int64)
             for size in np.unique(sizes).tolist():
                 if size not in drawn:
-                    drawn[size] = np.random.default_rng(size).standard_normal((size, tables * planes))
+                    drawn[size] = np.random.default_rng(size).standard_normal((size, tables * planes + SKETCH_BITS))
                 at = np.flatnonzero(sizes == size)
                 vectors = values[starts[at][:, None] + np.arange(size)]
-                signs[at] = (vectors @ drawn[size] > 0).reshape(len(at), tables, planes) @ weights
+                side = vectors @ drawn[size] > 0
+                signs[at] = side[:, SKETCH_BITS:].reshape(len(at), tables, planes) @ weights
+                sketches[at] = np.packbits(side[:, :SKETCH_BITS], axis=1).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, signs.size + 1, tables, dtype=np.int32)),
                                              pa.array(signs.ravel()))
-            yield pa.RecordBatch.from_arrays([batch[c] for c in batch.schema.names] + [lists],
-                                             [*batch.schema.names, "signs"])
+            halves = [pa.array(np.ascontiguousarray(sketches[:, k])) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch[c] for c in batch.schema.names] + [lists, *halves],
+                                             [*batch.schema.names, "signs", "sketch_a", "sketch_b"])
     return sign
 
 
@@ -113,11 +152,15 @@ def embedding_copies(vectors: DataFrame, min_cosine: float = MIN_COSINE, miss: f
                                                                    F.count("*").alias("copies"))
                      .withColumn("class", F.monotonically_increasing_id()), "vector_classes")
     planes, tables = tables_for(classes.count(), min_cosine, miss)
-    signed = classes.select("class", "copies", F.size("embedding").alias("size"), "embedding") \
-        .mapInArrow(_signed(planes, tables), "class long, copies long, size int, embedding array<double>, signs array<long>")
-    rows = signed.select("*", F.posexplode("signs").alias("tab", "sign"))
-    cells = in_cells(rows, ["size", "tab", "sign"], "class", CELL_ROWS)
-    found = stored(compare_cells(cells, ["size", "tab", "sign"], _links(min_cosine), "a long, b long, n long"), "vector_links")
+    bucket = ["size", "tab", "sign"]
+    signed = classes.select("class", "copies", F.size("embedding").alias("size"), "embedding").mapInArrow(
+        _signed(planes, tables), "class long, copies long, size int, embedding array<double>, signs array<long>, sketch_a long, sketch_b long")
+    sketches = signed.select("class", "size", "sketch_a", "sketch_b", F.posexplode("signs").alias("tab", "sign"))
+    near = compare_cells(in_cells(sketches, bucket, "class", SKETCH_ROWS), bucket, _near_sketches(sketch_radius(min_cosine)), "class long, tab int")
+    near = stored(near.groupBy("class").agg(F.collect_set("tab").alias("tabs")), "near_sketches")  # at most one entry per table
+    rows = signed.drop("sketch_a", "sketch_b").join(near, "class").select(
+        "class", "copies", "size", "embedding", "signs", F.explode("tabs").alias("tab")).withColumn("sign", F.get("signs", "tab"))
+    found = stored(compare_cells(in_cells(rows, bucket, "class", CELL_ROWS), bucket, _links(min_cosine), "a long, b long, n long"), "vector_links")
     counts = found.where("b is null").groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("n"))
     roots = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "class")
     member = classes.join(counts, "class", "left").join(roots, "class", "left") \
