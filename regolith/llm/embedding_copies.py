@@ -4,7 +4,7 @@ Random hyperplanes give each vector a sign per plane.  Vectors that agree on
 all signs of a table of planes share a bucket.  Several independent tables
 bring a pair at the threshold together with high probability.
 
-Buckets are first searched with sketches, the signs of further planes in 16
+Buckets are first searched with sketches, the signs of further planes in 32
 bytes.  Only vectors whose sketch is near that of another one in the bucket
 travel there as a whole, to be compared by exact cosine.
 """
@@ -25,7 +25,8 @@ from regolith.llm.tables import compare_cells, in_cells, merge_labels, stored, w
 MIN_COSINE = 0.9
 #: Chance that a pair exactly at the threshold shares no bucket, and that its sketches look too different.
 MISS, SKETCH_MISS = 0.002, 1e-5
-SKETCH_BITS = 128
+SKETCH_BITS = 256
+SKETCH = [f"sketch_{k}" for k in range(SKETCH_BITS // 64)]
 BUCKET_ROWS = 2048
 #: Sketches and whole vectors that are compared with each other at once.
 SKETCH_ROWS, CELL_ROWS = 4096, 1024
@@ -52,13 +53,12 @@ def _near_sketches(radius: int):
     """The rows of a cell whose sketch is within ``radius`` bits of another one, by class and table."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, at in whole_groups(batches, ["size", "tab", "sign", "cell_a", "cell_b"]):
-            a, b = (table[c].to_numpy().view(np.uint64) for c in ("sketch_a", "sketch_b"))
-            near = np.zeros(len(a), bool)
+            parts = [table[c].to_numpy().view(np.uint64) for c in SKETCH]
+            near = np.zeros(table.num_rows, bool)
             for first, end in zip(at[:-1], at[1:]):
                 for i in range(first, end - 1, 64):
                     rows, others = slice(i, min(i + 64, end)), slice(i, end)
-                    bits = np.bitwise_count(a[rows, None] ^ a[None, others])
-                    bits += np.bitwise_count(b[rows, None] ^ b[None, others])
+                    bits = sum(np.bitwise_count(p[rows, None] ^ p[None, others]).astype(np.uint16) for p in parts)
                     close = np.triu(bits <= radius, 1)  # each pair once, none with itself
                     near[rows] |= close.any(axis=1)
                     near[others] |= close.any(axis=0)
@@ -68,7 +68,7 @@ def _near_sketches(radius: int):
 
 
 def _signed(planes: int, tables: int):
-    """Adds ``signs``, a number per table, and the sketch of each vector in two halves."""
+    """Adds ``signs``, a number per table, and the sketch of each vector."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn: dict[int, np.ndarray] = {}
         weights = 1 << np.arange(planes, dtype=np.int64)
@@ -76,7 +76,7 @@ def _signed(planes: int, tables: int):
             sizes = np.diff(batch["embedding"].offsets.to_numpy())
             values = batch["embedding"].flatten().to_numpy().astype(np.float64)
             starts, signs = np.cumsum(sizes) - sizes, np.zeros((batch.num_rows, tables), np.int64)
-            sketches = np.zeros((batch.num_rows, 2), np.int64)
+            sketches = np.zeros((batch.num_rows, len(SKETCH)), np.int64)
             for size in np.unique(sizes).tolist():
                 if size not in drawn:
                     drawn[size] = np.random.default_rng(size).standard_normal((size, tables * planes + SKETCH_BITS))
@@ -87,9 +87,9 @@ def _signed(planes: int, tables: int):
                 sketches[at] = np.packbits(side[:, :SKETCH_BITS], axis=1).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, signs.size + 1, tables, dtype=np.int32)),
                                              pa.array(signs.ravel()))
-            halves = [pa.array(np.ascontiguousarray(sketches[:, k])) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch[c] for c in batch.schema.names] + [lists, *halves],
-                                             [*batch.schema.names, "signs", "sketch_a", "sketch_b"])
+            parts = [pa.array(np.ascontiguousarray(part)) for part in sketches.T]
+            yield pa.RecordBatch.from_arrays([batch[c] for c in batch.schema.names] + [lists, *parts],
+                                             [*batch.schema.names, "signs", *SKETCH])
     return sign
 
 
@@ -145,30 +145,37 @@ def embedding_copies(vectors: DataFrame, min_cosine: float = MIN_COSINE, miss: f
     non-finite components link with nothing, nor do vectors of different
     length.  Equal vectors form one class, compared once.
     """
-    narrow = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    # single-precision numbers travel as they are and are compared in double precision
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    vector = F.col("embedding").cast(kind)
+    narrow = vectors.select("vec_id", vector.alias("embedding"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = F.coalesce(finite & F.exists("embedding", lambda v: v != 0), F.lit(False))
-    classes = stored(narrow.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("least"),
-                                                                   F.count("*").alias("copies"))
-                     .withColumn("class", F.monotonically_increasing_id()), "vector_classes")
+    # equal vectors have equal hashes, 128 bits in all, which stand for them in joins
+    name = [F.xxhash64("embedding").alias("name_a"), F.xxhash64(F.lit(1), "embedding").alias("name_b")]
+    classes = stored(narrow.where(usable).groupBy(*name).agg(
+        F.min("vec_id").alias("least"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+        .withColumn("class", F.monotonically_increasing_id()), "vector_classes")
     planes, tables = tables_for(classes.count(), min_cosine, miss)
     bucket = ["size", "tab", "sign"]
     signed = classes.select("class", "copies", F.size("embedding").alias("size"), "embedding").mapInArrow(
-        _signed(planes, tables), "class long, copies long, size int, embedding array<double>, signs array<long>, sketch_a long, sketch_b long")
-    sketches = signed.select("class", "size", "sketch_a", "sketch_b", F.posexplode("signs").alias("tab", "sign"))
+        _signed(planes, tables), f"class long, copies long, size int, embedding {kind}, signs array<long>, "
+        + ", ".join(f"{c} long" for c in SKETCH))
+    sketches = signed.select("class", "size", *SKETCH, F.posexplode("signs").alias("tab", "sign"))
     near = compare_cells(in_cells(sketches, bucket, "class", SKETCH_ROWS), bucket, _near_sketches(sketch_radius(min_cosine)), "class long, tab int")
     near = stored(near.groupBy("class").agg(F.collect_set("tab").alias("tabs")), "near_sketches")  # at most one entry per table
-    rows = signed.drop("sketch_a", "sketch_b").join(near, "class").select(
+    rows = signed.drop(*SKETCH).join(near, "class").select(
         "class", "copies", "size", "embedding", "signs", F.explode("tabs").alias("tab")).withColumn("sign", F.get("signs", "tab"))
     found = stored(compare_cells(in_cells(rows, bucket, "class", CELL_ROWS), bucket, _links(min_cosine), "a long, b long, n long"), "vector_links")
     counts = found.where("b is null").groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("n"))
     roots = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "class")
-    member = classes.join(counts, "class", "left").join(roots, "class", "left") \
+    member = classes.drop("embedding").join(counts, "class", "left").join(roots, "class", "left") \
         .withColumn("root", F.coalesce("root", "class"))
     least = member.groupBy("root").agg(F.min("least").alias("component"))
-    member = member.join(least, "root").select("embedding", "component",
+    member = member.join(least, "root").select("name_a", "name_b", "component",
                                                (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))
-    return narrow.join(member, "embedding", "left").select(
+    named = narrow.select("vec_id", *[F.when(usable, n).alias(f"name_{k}") for k, n in zip("ab", name)])
+    return named.join(member, ["name_a", "name_b"], "left").select(
         "vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
         F.coalesce(F.col("vec_id") == F.coalesce("component", "vec_id"), F.lit(True)).alias("kept"))

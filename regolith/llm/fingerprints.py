@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 SAMPLES = 128
 #: Words drawn at once, and texts' words compared at once.
-ROWS, SLICE = 256, 8192
+ROWS, SLICE = 256, 32_768
 ROWS_AT_ONCE = 100
 _STEPS = (np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[None, :]
 
