@@ -2,9 +2,11 @@
 
 import re
 
+import helpers
 import pytest
+from pyspark.sql import functions as F
 
-from regolith.operators import cdr, climate, design, series, stitch
+from regolith.operators import budgets, cdr, climate, design, series, stitch, whole_runs
 from regolith.plans import jobs
 from regolith.sources import flux, manifests
 
@@ -82,3 +84,19 @@ def test_site_forcing_never_moves_the_grid_by_member(spark, sf001):
 def test_parsed_lines_are_shuffled_once(spark, sf001):
     p = plan(flux.distinct_sorted(spark.read.parquet(f"{sf001}/flux_rows.parquet")))
     assert p.count("Exchange") == 1
+
+
+def shuffles(df) -> int:
+    return plan(df).count("Exchange hashpartitioning")
+
+
+def test_budgets_of_staged_lines_need_no_shuffle_against_copies(spark):
+    rows = helpers.flux(spark, [])
+    assert shuffles(budgets.co2_budget(rows)) == 1
+    assert shuffles(budgets.co2_budget(rows.withColumn("family", F.lit("flx_gas")))) == 0
+
+
+def test_earlier_segments_are_added_without_a_second_look_at_the_lines(spark):
+    lines = whole_runs.run_lines(helpers.flux(spark, [])).localCheckpoint()
+    budget = whole_runs.whole_run_budgets(lines, None, {"co2": ("co2flx_adv",)})["co2"]
+    assert plan(budget).count("Join") == 1
