@@ -54,21 +54,22 @@ def densify(lines: DataFrame) -> DataFrame:
     """Every depth x time x variable cell of each (run_dir, family); absent cells NULL.
 
     The grid is built from the distinct depths, times and variables of the
-    group and joined to the observed cells; its size is the output itself.
-    When two snapshots share a time, the cell of the earlier snapshot wins.
+    group.  It meets the stored lines before either is spread over variables,
+    so only whole lines are moved.  When two snapshots share a time, the cell
+    of the earlier snapshot wins.
     """
-    obs = lines.select("run_dir", "family", "time", "depth", "snapshot", "row_no",
-                       F.explode("vals").alias("variable", "value")) \
-        .groupBy("run_dir", "family", "time", "depth", "variable") \
-        .agg(F.min_by("value", F.struct("snapshot", "row_no")).alias("value"))
     keys = ["run_dir", "family"]
-    depths = lines.select(*keys, "depth").distinct()
-    times = lines.select(*keys, "time").distinct()
-    variables = obs.select(*keys, "variable").distinct()
-    grid = depths.join(times, keys).join(variables, keys)
-    dense = grid.join(obs.withColumn("present", F.lit(True)), [*keys, "time", "depth", "variable"], "left")
-    return dense.select(*keys, "time", "depth", "variable", "value",
-                        F.coalesce("present", F.lit(False)).alias("present"))
+    place = [*keys, "time", "depth"]
+    variables = lines.groupBy(*keys).agg(F.array_distinct(F.flatten(F.collect_set(F.map_keys("vals")))).alias("variables"))
+    grid = lines.select(*keys, "depth").distinct().join(lines.select(*keys, "time").distinct(), keys).join(variables, keys)
+    stored = lines.select(*place, F.struct("snapshot", "row_no", "vals").alias("line"))
+    met = grid.unionByName(stored, allowMissingColumns=True).groupBy(*place).agg(
+        F.first("variables", ignorenulls=True).alias("variables"), F.collect_list("line").alias("lines"))
+    holding = F.filter("lines", lambda line: F.map_contains_key(line["vals"], F.col("variable")))
+    cell = F.array_min(F.transform(holding, lambda line: F.struct(
+        line["snapshot"], line["row_no"], F.try_element_at(line["vals"], F.col("variable")).alias("value"))))
+    return met.select(*place, "lines", F.explode("variables").alias("variable")).select(*place, "variable", cell.alias("cell")) \
+        .select(*place, "variable", "cell.value", F.col("cell").isNotNull().alias("present"))
 
 
 def densify_profiles(profile_rows: DataFrame) -> DataFrame:

@@ -100,3 +100,9 @@ def test_earlier_segments_are_added_without_a_second_look_at_the_lines(spark):
     lines = whole_runs.run_lines(helpers.flux(spark, [])).localCheckpoint()
     budget = whole_runs.whole_run_budgets(lines, None, {"co2": ("co2flx_adv",)})["co2"]
     assert plan(budget).count("Join") == 1
+
+
+def test_lines_of_staged_segments_are_moved_once(spark):
+    # lines, block sizes, their running sums and the join to them
+    staged = helpers.flux(spark, []).withColumn("family", F.lit("flx_gas"))
+    assert shuffles(stitch.stitched_lines(staged)) <= 4
