@@ -106,3 +106,9 @@ def test_lines_of_staged_segments_are_moved_once(spark):
     # lines, block sizes, their running sums and the join to them
     staged = helpers.flux(spark, []).withColumn("family", F.lit("flx_gas"))
     assert shuffles(stitch.stitched_lines(staged)) <= 4
+
+
+def test_overview_curves_move_the_lines_of_a_series_once(spark):
+    # both uses of the lines share one shuffle when the plan runs
+    found = re.findall(r"Exchange (hashpartitioning\([^)]*\))", re.sub(r"#\d+", "", plan(series.overview_curves(helpers.flux(spark, [])))))
+    assert len(set(found)) == 1 and len(found) == 2
