@@ -112,3 +112,7 @@ def test_overview_curves_move_the_lines_of_a_series_once(spark):
     # both uses of the lines share one shuffle when the plan runs
     found = re.findall(r"Exchange (hashpartitioning\([^)]*\))", re.sub(r"#\d+", "", plan(series.overview_curves(helpers.flux(spark, [])))))
     assert len(set(found)) == 1 and len(found) == 2
+
+
+def test_repeated_times_are_found_with_one_shuffle_of_narrow_lines(spark):
+    assert shuffles(series.first_per_time(helpers.flux(spark, []))) == 1
